@@ -32,6 +32,15 @@ def topic_kpis(spark: SparkSession, root: str) -> DataFrame:
     return reports.kpis(metrics.daily_metrics(events.decode_events(_records(spark, root))))
 
 
+def publish_records(spark: SparkSession, root: str) -> DataFrame:
+    """The records a publish of the landed events hands to the topic: no key,
+    the JSON payload, the topic name (see ``vidlake.sources.kafka``)."""
+    from vidlake.sources.kafka import topic_records
+    from vidlake.sources.tables import read_view_events
+
+    return topic_records(read_view_events(spark, root))
+
+
 def late_event_audit(records: DataFrame, late_after_seconds: int = 3600) -> DataFrame:
     """Per event day: events that reached the broker more than
     ``late_after_seconds`` after their event time, and the worst delay."""
