@@ -18,12 +18,25 @@ from vidlake.sources.workspace import new_work_dir, remove_own_dir
 MAX_RECORDS_PER_FILE = 5_000_000
 
 
-def _writer(metrics: DataFrame):
+def _by_directory(metrics: DataFrame) -> DataFrame:
+    """Hash-partition rows by lake directory into the session's shuffle
+    partition count.
+
+    The count is explicit on purpose: the cost of a lake write is per file,
+    not per byte, so adaptive execution must not merge the partitions of
+    many small directories into a few tasks that then write every file one
+    after another.  Each directory still lands in exactly one task.
+    """
+    n = int(metrics.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return metrics.repartition(n, *LAKE_PARTITIONS)
+
+
+def _writer(metrics: DataFrame, max_records: int = MAX_RECORDS_PER_FILE):
     return (
-        metrics.repartition(*LAKE_PARTITIONS)
+        _by_directory(metrics)
         .write.partitionBy(*LAKE_PARTITIONS)
         .option("compression", "snappy")
-        .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+        .option("maxRecordsPerFile", max_records)
     )
 
 
@@ -32,14 +45,14 @@ def write_metrics(metrics: DataFrame, path: str) -> None:
     _writer(metrics).mode("append").parquet(path)
 
 
-def replace_metrics_partitions(metrics: DataFrame, path: str) -> None:
+def replace_metrics_partitions(metrics: DataFrame, path: str, max_records: int = MAX_RECORDS_PER_FILE) -> None:
     """Write metrics, replacing only the directories the frame has rows for.
 
     This is Spark's dynamic partition overwrite: a rerun over the same input
     replaces its own output instead of adding a second copy, and directories
     the frame does not touch keep their files.
     """
-    _writer(metrics).option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(path)
+    _writer(metrics, max_records).option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(path)
 
 
 def read_metrics(spark: SparkSession, path: str, schema=METRICS_SCHEMA) -> DataFrame:
@@ -68,16 +81,16 @@ def compact_lake(spark: SparkSession, path: str, schema=METRICS_SCHEMA) -> None:
     """
     staging = new_work_dir(spark, "compaction-staging")
     current = read_metrics(spark, path, schema)
-    current.repartition(*LAKE_PARTITIONS).write.partitionBy(*LAKE_PARTITIONS).option(
-        "compression", "snappy"
-    ).parquet(staging)
-    staged = read_metrics(spark, staging, schema)
-    staged.repartition(*LAKE_PARTITIONS).write.partitionBy(*LAKE_PARTITIONS).option("compression", "snappy").option(
-        "partitionOverwriteMode", "dynamic"
-    ).mode("overwrite").parquet(path)
+    _writer(current, max_records=0).mode("errorifexists").parquet(staging)
+    replace_metrics_partitions(read_metrics(spark, staging, schema), path, max_records=0)
     remove_own_dir(spark, staging)
 
 
+def partition_keys(metrics: DataFrame) -> DataFrame:
+    """Distinct directory keys a metrics frame writes to."""
+    return metrics.select(*LAKE_PARTITIONS).distinct()
+
+
 def restrict_to_partitions(lake: DataFrame, keys: DataFrame) -> DataFrame:
     """Lake rows whose directory is one of ``keys`` (NULL equal to NULL).
 
