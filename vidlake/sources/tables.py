@@ -39,9 +39,10 @@ def read_metrics_archive(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a landing folder as a file stream, picking up ``<name>.parquet``
-    files only; every new matching file is a new arrival."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("pathGlobFilter", f"{name}.parquet")
+    """Read a landing folder as a file stream of ``<name>*.parquet`` files
+    (``view_events.parquet``, ``view_events-000042.parquet``, ...); every new
+    matching file is a new arrival."""
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(root)
