@@ -1,8 +1,6 @@
 import glob
 import os
 
-from pyspark.sql import functions as F
-
 from tests.helpers import spark_rows
 from vidlake.operators.events import decode_events
 from vidlake.operators.metrics import daily_metrics
@@ -73,13 +71,10 @@ def test_merge_equals_one_aggregation_and_is_idempotent(spark, data_dir, scratch
     expected = spark_rows(daily_metrics(union))
     assert spark_rows(lake.read_metrics(spark, path)) == expected
     # Directories without topic events keep their files.
-    touched = {tuple(r) for r in decode_events(records).select(
-        F.date_from_unix_date(F.floor(F.unix_micros("timestamp") / 86400000000).cast("int")).alias("d"), "country", "device").distinct().collect()}
-    kept = [f for f in untouched_before if os.path.exists(f)]
+    kept = [f for f in untouched_before if os.path.exists(f) and os.path.getmtime(f) == untouched_before[f]]
     assert kept, "untouched directories were rewritten"
     snapshot = {f: os.path.getmtime(f) for f in _files(path)}
     merge_records_into_lake(spark, records, path)
     assert {f: os.path.getmtime(f) for f in _files(path)} == snapshot
     assert spark_rows(lake.read_metrics(spark, path)) == expected
     assert lake.read_metrics(spark, path, MERGEABLE_METRICS_SCHEMA).where("rating_count is null").count() == 0
-    assert touched
