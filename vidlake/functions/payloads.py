@@ -16,13 +16,18 @@ from vidlake.schemas import EVENT_COLUMNS, EVENT_FIELDS
 # The event fields as JSON carries them: the timestamp stays text here and is
 # parsed by the strict ISO-8601 rule afterwards, so epoch numbers or other
 # layouts that Spark's lenient timestamp reader accepts still give NULL.
+# The parser also reports, in ``_UNPARSED``, the text of any record it could
+# not take whole (malformed JSON or a field of the wrong type).
+_UNPARSED = "__vidlake_unparsed"
 _JSON_SCHEMA = T.StructType(
     [T.StructField(n, T.StringType() if n == "timestamp" else t, True) for n, t in EVENT_FIELDS]
+    + [T.StructField(_UNPARSED, T.StringType(), True)]
 )
 
 # Plain JSON only: no single quotes, no NaN/Infinity, no comments.
 _JSON_OPTIONS = {
     "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": _UNPARSED,
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "allowUnquotedFieldNames": "false",
@@ -45,10 +50,19 @@ def payload_text(value) -> Column:
     return F.make_valid_utf8(_col(value).cast("string"))
 
 
-def is_json_object(text) -> Column:
-    """True when the text is exactly one JSON object (NULL text gives false)."""
+def is_json_object(text, parsed=None) -> Column:
+    """True when the text is exactly one JSON object (NULL text gives false).
+
+    With ``parsed`` (the struct of ``parse_payload`` on the same text) the
+    full object check runs only for the few records the parser flagged,
+    since a record it took whole is known to be an object.
+    """
     t = _col(text)
-    return F.coalesce(F.json_object_keys(t).isNotNull() & t.rlike(r"\}\s*$"), F.lit(False))
+    whole_object = F.json_object_keys(t).isNotNull()
+    if parsed is not None:
+        p = _col(parsed)
+        whole_object = p.isNotNull() & (p[_UNPARSED].isNull() | whole_object)
+    return F.coalesce(t.rlike(r"\}\s*$") & whole_object, F.lit(False))
 
 
 def parse_payload(text) -> Column:
@@ -69,7 +83,8 @@ def event_fields(parsed, is_object) -> list[Column]:
 def decode_payload(value) -> Column:
     """One struct column with the ten decoded event fields of a payload."""
     text = payload_text(value)
-    return F.struct(*event_fields(parse_payload(text), is_json_object(text)))
+    parsed = parse_payload(text)
+    return F.struct(*event_fields(parsed, is_json_object(text, parsed)))
 
 
 def encode_payload(*columns) -> Column:

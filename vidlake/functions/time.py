@@ -33,9 +33,10 @@ def utc_hour(ts) -> Column:
 # ISO-8601 local date-time with an optional offset: date, 'T', hours and
 # minutes, optional seconds and fraction, then 'Z', '+HH:MM', '+HHMM' or '+HH'.
 _ISO = (
-    r"^(\d{4}-\d{2}-\d{2})T(\d{2}):(\d{2})(?::(\d{2})(?:\.(\d{1,9}))?)?"
-    r"(Z|[+-]\d{2}(?::?\d{2})?)?$"
+    r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(?::\d{2}(?:\.\d{1,9})?)?"
+    r"(?:Z|[+-]\d{2}(?::?\d{2})?)?$"
 )
+_ZONE = r"(Z|[+-]\d{2}(?::?\d{2})?)$"
 
 
 def parse_iso_timestamp(text) -> Column:
@@ -44,23 +45,21 @@ def parse_iso_timestamp(text) -> Column:
     Text without an offset is read as UTC, an offset or ``Z`` is applied, and
     microseconds are kept (longer fractions are cut to microseconds).  Anything
     else -- other layouts, epoch numbers, impossible dates -- gives NULL.
+
+    One regular expression checks the layout and one finds the zone; the
+    date-time part is then brought to ``yyyy-MM-ddTHH:mm:ss[.ffffff]`` with
+    plain string functions and parsed with an explicit offset, so the result
+    does not depend on the session time zone.
     """
     t = _col(text)
-    ok = t.rlike(_ISO)
-
-    def part(i):
-        return F.regexp_extract(t, _ISO, i)
-
-    seconds = F.when(part(4) == "", F.lit("00")).otherwise(part(4))
-    fraction = F.substring(F.rpad(part(5), 6, "0"), 1, 6)
-    zone = part(6)
+    zone = F.regexp_extract(t, _ZONE, 1)
+    body = F.substring(t, F.lit(1), F.length(t) - F.length(zone))
+    body = F.when(F.length(body) == 16, F.concat(body, F.lit(":00"))).otherwise(F.substring(body, 1, 26))
     offset = (
         F.when((zone == "") | (zone == "Z"), F.lit("+00:00"))
         .when(F.length(zone) == 3, F.concat(zone, F.lit(":00")))
         .when(F.length(zone) == 5, F.concat(F.substring(zone, 1, 3), F.lit(":"), F.substring(zone, 4, 2)))
         .otherwise(zone)
     )
-    normal = F.concat(
-        part(1), F.lit(" "), part(2), F.lit(":"), part(3), F.lit(":"), seconds, F.lit("."), fraction, offset
-    )
-    return F.when(ok, F.try_to_timestamp(normal, F.lit("yyyy-MM-dd HH:mm:ss.SSSSSSXXX")))
+    parsed = F.try_to_timestamp(F.concat(body, offset), F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"))
+    return F.when(t.rlike(_ISO), parsed)

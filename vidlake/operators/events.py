@@ -21,13 +21,11 @@ def decode_events(records: DataFrame, column: str = "value", keep: tuple[str, ..
     The JSON is parsed once per record: the parse and the object test are
     materialised in one projection and the fields are read from it in the next.
     """
-    text = payload_text(column)
     staged = records.select(
-        *[F.col(c) for c in keep],
-        parse_payload(text).alias("_payload"),
-        is_json_object(text).alias("_is_object"),
-    )
-    return staged.select(*[F.col(c) for c in keep], *event_fields("_payload", "_is_object"))
+        *[F.col(c) for c in keep], payload_text(column).alias("_text")
+    ).select(*[F.col(c) for c in keep], "_text", parse_payload("_text").alias("_payload"))
+    typed = staged.select(*[F.col(c) for c in keep], "_payload", is_json_object("_text", "_payload").alias("_is_object"))
+    return typed.select(*[F.col(c) for c in keep], *event_fields("_payload", "_is_object"))
 
 
 def encode_events(events: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

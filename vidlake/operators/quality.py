@@ -53,11 +53,11 @@ def classify_records(records: DataFrame, keep=("partition", "offset")) -> DataFr
     The decoded event fields are returned next to it, so good records flow on
     without parsing the payload again.
     """
-    text = payload_text("value")
-    staged = records.select(
-        *keep, "value", parse_payload(text).alias("_payload"), is_json_object(text).alias("_is_object")
+    staged = records.select(*keep, "value", payload_text("value").alias("_text")).select(
+        *keep, "value", "_text", parse_payload("_text").alias("_payload")
     )
-    decoded = staged.select(*keep, "value", "_is_object", *event_fields("_payload", "_is_object"))
+    typed = staged.select(*keep, "value", "_payload", is_json_object("_text", "_payload").alias("_is_object"))
+    decoded = typed.select(*keep, "value", "_is_object", *event_fields("_payload", "_is_object"))
     reason = (
         F.when(~F.col("_is_object"), F.lit("not_json"))
         .when(F.col("timestamp").isNull(), F.lit("no_timestamp"))

@@ -52,7 +52,13 @@ def with_running_play_count(
     coarse_micros: int = MICROS_PER_HOUR,
     fine_micros: int = MICROS_PER_SECOND,
 ) -> DataFrame:
-    """Append ``output`` = plays of the same key at or before each row's time."""
+    """Append ``output`` = plays of the same key at or before each row's time.
+
+    Offsets of a level are handed to the level below by a union rather than a
+    join: one marker row per window partition carries the offset, sorts
+    first, and is dropped afterwards.  Each level is then a single exchange
+    and sort, with no join sort on top.
+    """
     key_cols, k = _null_safe_keys(keys)
     micros = F.unix_micros(F.col("timestamp"))
     base = events.select(
@@ -62,28 +68,44 @@ def with_running_play_count(
         micros.alias("_t"),
         F.coalesce(F.floor(micros / F.lit(coarse_micros)), F.lit(_EARLIEST)).alias("_g1"),
         F.coalesce(F.floor(micros / F.lit(fine_micros)), F.lit(_EARLIEST)).alias("_g2"),
+        F.lit(False).alias("_marker"),
     )
     fine = base.groupBy(*k, "_g1", "_g2").agg(F.sum("_play").alias("_p2"))
     coarse = fine.groupBy(*k, "_g1").agg(F.sum("_p2").alias("_p1"))
 
     before = Window.unboundedPreceding
     w_coarse = Window.partitionBy(*k).orderBy("_g1").rowsBetween(before, -1)
-    coarse_offsets = coarse.select(*k, "_g1", F.coalesce(F.sum("_p1").over(w_coarse), F.lit(0)).alias("_o1"))
-
-    w_fine = Window.partitionBy(*k, "_g1").orderBy("_g2").rowsBetween(before, -1)
-    fine_offsets = fine.join(coarse_offsets, [*k, "_g1"]).select(
-        *k, "_g1", "_g2", (F.col("_o1") + F.coalesce(F.sum("_p2").over(w_fine), F.lit(0))).alias("_o2")
+    coarse_offsets = coarse.select(
+        *k, "_g1", F.coalesce(F.sum("_p1").over(w_coarse), F.lit(0)).alias("_o1"), F.lit(True).alias("_marker")
     )
 
-    w_exact = (
-        Window.partitionBy(*k, "_g1", "_g2")
-        .orderBy(F.col("_t").asc_nulls_first())
-        .rangeBetween(before, Window.currentRow)
+    # Level 2: seconds of one key and hour, after the hour's offset marker.
+    fine_rows = fine.select(*k, "_g1", "_g2", "_p2", F.lit(False).alias("_marker"))
+    level2 = fine_rows.unionByName(coarse_offsets, allowMissingColumns=True)
+    order2 = [F.col("_marker").desc(), F.col("_g2")]
+    w2 = Window.partitionBy(*k, "_g1").orderBy(*order2)
+    fine_offsets = (
+        level2.select(
+            "*",
+            F.max("_o1").over(w2.rowsBetween(before, Window.unboundedFollowing)).alias("_hour_offset"),
+            F.coalesce(F.sum("_p2").over(w2.rowsBetween(before, -1)), F.lit(0)).alias("_prefix"),
+        )
+        .where(~F.col("_marker"))
+        .select(*k, "_g1", "_g2", (F.col("_hour_offset") + F.col("_prefix")).alias("_o2"), F.lit(True).alias("_marker"))
     )
-    numbered = base.join(fine_offsets, [*k, "_g1", "_g2"]).withColumn(
-        output, (F.col("_o2") + F.sum("_play").over(w_exact)).cast("bigint")
-    )
-    return numbered.select(*events.columns, output)
+
+    # Level 3: events of one key and second, after the second's offset marker.
+    level3 = base.unionByName(fine_offsets, allowMissingColumns=True)
+    w3 = Window.partitionBy(*k, "_g1", "_g2").orderBy(F.col("_marker").desc(), F.col("_t").asc_nulls_first())
+    numbered = level3.select(
+        "*",
+        F.max("_o2").over(w3.rowsBetween(before, Window.unboundedFollowing)).alias("_offset"),
+        F.sum("_play").over(
+            Window.partitionBy(*k, "_g1", "_g2").orderBy(F.col("_marker").desc(), F.col("_t").asc_nulls_first())
+            .rangeBetween(before, Window.currentRow)
+        ).alias("_within"),
+    ).where(~F.col("_marker"))
+    return numbered.select(*events.columns, (F.col("_offset") + F.col("_within")).cast("bigint").alias(output))
 
 
 def assign_sessions(events: DataFrame, **grains) -> DataFrame:
