@@ -40,32 +40,37 @@ _TAIL_SCHEMA = T.StructType(
 )
 
 
-def mark_redeliveries(records: DataFrame, window_seconds: int = REDELIVERY_WINDOW_SECONDS) -> DataFrame:
-    """Flag ``redelivery``: an identical non-NULL value comes earlier in
-    (timestamp, partition, offset) order at most ``window_seconds`` before.
-
-    Instead of a window over each payload (one task per payload, however
-    often it repeats), rows are bucketed by payload and window-sized time
-    slot.  Within a slot every row but the first is within the window of
-    the one before it; the first row is a redelivery only if the previous
-    slot's last copy is close enough.  Both facts are partial aggregates per
-    (payload, slot), joined back to the rows.
+def first_copies(records: DataFrame, window_seconds: int = REDELIVERY_WINDOW_SECONDS, carry=()) -> DataFrame:
+    """Records with a non-NULL value that are not redeliveries.
+
+    A record is a redelivery when an identical value comes earlier in
+    (timestamp, partition, offset) order at most ``window_seconds`` before
+    it.  Rows are bucketed by payload and window-sized time slot: inside a
+    slot every row after the first is within the window of the row before
+    it, so only a slot's first row can be kept, and it is kept unless the
+    previous slot's last copy is close enough.  Both facts are partial
+    aggregates per (payload, slot), so no payload -- however often it is
+    repeated -- is ever gathered in one task, and no row is joined back.
+    ``carry`` names extra columns taken along with each slot's first row.
     """
     width = window_seconds * 1_000_000
-    slotted = records.where(F.col("value").isNotNull()).withColumn(
-        "_slot", F.floor(F.unix_micros("timestamp") / F.lit(width))
-    ).withColumn("_order", F.struct("timestamp", "partition", "offset"))
-    slots = slotted.groupBy("value", "_slot").agg(F.min("_order").alias("_first"), F.max("timestamp").alias("_last"))
+    slotted = records.where(F.col("value").isNotNull()).select(
+        "value",
+        F.floor(F.unix_micros("timestamp") / F.lit(width)).alias("_slot"),
+        F.struct("timestamp", "partition", "offset", *carry).alias("_order"),
+    )
+    slots = slotted.groupBy("value", "_slot").agg(F.min("_order").alias("_first"), F.max("_order.timestamp").alias("_last"))
     previous = slots.select("value", (F.col("_slot") + 1).alias("_slot"), F.col("_last").alias("_prev_last"))
-    judged = slots.join(previous, ["value", "_slot"], "left").select(
+    judged = slots.join(previous, ["value", "_slot"], "left")
+    gap = F.unix_micros("_first.timestamp") - F.unix_micros("_prev_last")
+    kept = judged.where(F.col("_prev_last").isNull() | (gap > F.lit(width)))
+    return kept.select(
+        F.col("_first.partition").alias("partition"),
+        F.col("_first.offset").alias("offset"),
+        F.col("_first.timestamp").alias("timestamp"),
         "value",
-        "_slot",
-        "_first",
-        (F.unix_micros("_first.timestamp") - F.unix_micros("_prev_last") <= F.lit(width)).alias("_first_is_copy"),
+        *[F.col(f"_first.{c}").alias(c) for c in carry],
     )
-    marked = slotted.join(judged, ["value", "_slot"])
-    redelivery = (F.col("_order") != F.col("_first")) | F.coalesce(F.col("_first_is_copy"), F.lit(False))
-    return marked.select(*records.columns, redelivery.alias("redelivery"))
 
 
 def dedupe_writer(spark: SparkSession, out_root: str, tail_root: str, window_seconds: int, lateness_seconds: int):
@@ -85,8 +90,7 @@ def dedupe_writer(spark: SparkSession, out_root: str, tail_root: str, window_sec
         seen = tail.withColumn("_new", F.lit(False)).unionByName(
             batch.select(*_TAIL_SCHEMA.fieldNames()).withColumn("_new", F.lit(True))
         )
-        judged = mark_redeliveries(seen, window_seconds)
-        kept = judged.where(F.col("_new") & ~F.col("redelivery")).select("partition", "offset", "timestamp", "value")
+        kept = first_copies(seen, window_seconds, carry=("_new",)).where("_new").drop("_new")
         kept = kept.unionByName(batch.where(F.col("value").isNull()))
         kept.write.mode("overwrite").parquet(f"{out_root}/{BATCH_COLUMN}={batch_id}")
         horizon = seen.agg(F.max("timestamp")).scalar()
