@@ -1,5 +1,5 @@
-"""Shared test helpers: row normalisation and a DuckDB runner for the
-reference SQL constants kept next to the jobs."""
+"""Shared test helpers: row normalisation and a DuckDB runner for the SQL
+statements kept next to the jobs."""
 
 import datetime as dt
 import math

@@ -1,5 +1,5 @@
-"""A plain-Python statement of the payload rules, used as the brute-force
-reference for the Spark decoder."""
+"""The payload rules stated in plain Python, one record at a time: the
+brute-force check for the Spark decoder."""
 
 import datetime as dt
 import json

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import rows, spark_rows
-from tests.reference_decoder import FIELDS, decode
+from tests.python_decoder import FIELDS, decode
 from vidlake.operators.events import decode_events, encode_events, enrich_events
 from vidlake.operators.quality import payload_quarantine
 from vidlake.schemas import EVENT_COLUMNS
@@ -59,7 +59,7 @@ def test_invalid_utf8_inside_text_is_replaced(spark):
 
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
-def test_decoder_matches_reference_rules(spark, data_dir, sf):
+def test_decoder_matches_plain_python_rules(spark, data_dir, sf):
     records = read_event_messages(spark, f"{data_dir}/{sf}")
     got = spark_rows(decode_events(records, keep=("partition", "offset")))
     expected = []

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_matches_sql, rows, spark_rows
-from tests.reference_decoder import decode
+from tests.python_decoder import decode
 from vidlake.operators.events import decode_events
 from vidlake.operators.metrics import daily_metrics
 from vidlake.operators.reports import kpis
@@ -123,13 +123,13 @@ def _expected_dedupe(records, window=600):
     return rows((r["partition"], r["offset"], r["timestamp"], r["value"]) for r in kept)
 
 
-def test_dedupe_one_batch_matches_reference(spark, data_dir):
+def test_dedupe_one_batch_matches_brute_force(spark, data_dir):
     root = f"{data_dir}/odd"
     got = spark_rows(topic_streams.stream_dedupe_payloads(spark, root))
     assert got == _expected_dedupe(_records(spark, root))
 
 
-def test_dedupe_split_in_broker_order_matches_reference(spark, data_dir, scratch):
+def test_dedupe_split_in_broker_order_matches_brute_force(spark, data_dir, scratch):
     root = f"{data_dir}/odd"
     table = pq.read_table(f"{root}/event_messages.parquet")
     ts = table.column("timestamp").to_pylist()
@@ -150,7 +150,7 @@ def test_dedupe_split_in_broker_order_matches_reference(spark, data_dir, scratch
     assert got == _expected_dedupe(_records(spark, root))
 
 
-def test_monitors_match_reference(spark, data_dir):
+def test_monitors_match_brute_force(spark, data_dir):
     root = f"{data_dir}/odd"
     recs = _records(spark, root)
     quality, late, hourly = {}, {}, {}
