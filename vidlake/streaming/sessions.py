@@ -14,7 +14,6 @@ import math
 
 import sys
 
-import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -39,18 +38,15 @@ SHIFT_MS = 100 * 365 * 24 * 3600 * 1000
 _HELD = ["action", "_t", "duration_seconds", "country", "device", "platform", "rating", "watchlist_added"]
 
 
-def _plain(v):
-    if v is None:
-        return None
-    if isinstance(v, float) and math.isnan(v):
-        return None
-    if isinstance(v, (np.integer,)):
-        return int(v)
-    if isinstance(v, (np.floating,)):
-        return float(v)
-    if isinstance(v, (np.bool_,)):
-        return bool(v)
-    return v
+def _column(pdf: pd.DataFrame, name: str) -> list:
+    """A column as Python values, missing values as None."""
+    col = pdf[name]
+    values = col.tolist()
+    if col.dtype.kind == "f":
+        return [None if math.isnan(v) else int(v) for v in values]
+    if col.dtype == object:
+        return [None if (isinstance(v, float) and math.isnan(v)) else v for v in values]
+    return values
 
 
 def _number(key, frames, state):
@@ -63,40 +59,46 @@ def _number(key, frames, state):
     shifted_ms = state.getCurrentWatermarkMs()
     watermark_us = (shifted_ms - SHIFT_MS) * 1000
     for pdf in frames:
-        fresh = pdf[pdf["_t"] > watermark_us]
-        for row in fresh[_HELD].itertuples(index=False, name=None):
-            held.append([_plain(v) for v in row])
+        columns = [_column(pdf, c) for c in _HELD]
+        held.extend(row for row in zip(*columns) if row[1] > watermark_us)
     if not held:
         state.update((plays, "[]"))
         return
-    rows = pd.DataFrame(held, columns=_HELD).sort_values("_t", kind="stable")
-    ready = rows[rows["_t"] <= watermark_us]
-    waiting = rows[rows["_t"] > watermark_us]
-    if len(waiting):
-        first_ms = -(-int(waiting["_t"].min()) // 1000) - 1
+    held.sort(key=lambda r: r[1])
+    cut = 0
+    while cut < len(held) and held[cut][1] <= watermark_us:
+        cut += 1
+    ready, waiting = held[:cut], held[cut:]
+    if waiting:
+        first_ms = -(-int(waiting[0][1]) // 1000) - 1
         state.setTimeoutTimestamp(max(first_ms + SHIFT_MS, shifted_ms))
-    if len(ready):
-        running = plays + (ready["action"] == "play").astype("int64").cumsum()
-        ids = running.groupby(ready["_t"]).transform("max")
-        plays = int(running.iloc[-1])
+    if ready:
+        ids, i = [0] * len(ready), 0
+        while i < len(ready):
+            j = i
+            while j < len(ready) and ready[j][1] == ready[i][1]:
+                plays += ready[j][0] == "play"
+                j += 1
+            ids[i:j] = [plays] * (j - i)
+            i = j
+        cols = list(zip(*ready))
         out = pd.DataFrame(
             {
-                "user_id": user_id,
-                "movie_id": movie_id,
-                "action": ready["action"].astype(object),
-                "timestamp": pd.to_datetime(ready["_t"].astype("int64"), unit="us", utc=True),
-                "duration_seconds": ready["duration_seconds"].astype("Int32"),
-                "country": ready["country"].astype(object),
-                "device": ready["device"].astype(object),
-                "platform": ready["platform"].astype(object),
-                "rating": ready["rating"].astype("Int32"),
-                "watchlist_added": ready["watchlist_added"].astype("boolean"),
-                "session_id": ids.astype("int64"),
+                "user_id": [user_id] * len(ready),
+                "movie_id": [movie_id] * len(ready),
+                "action": list(cols[0]),
+                "timestamp": pd.to_datetime(list(cols[1]), unit="us", utc=True),
+                "duration_seconds": pd.array(cols[2], dtype="Int32"),
+                "country": list(cols[3]),
+                "device": list(cols[4]),
+                "platform": list(cols[5]),
+                "rating": pd.array(cols[6], dtype="Int32"),
+                "watchlist_added": pd.array(cols[7], dtype="boolean"),
+                "session_id": ids,
             }
         )
-        yield out[EVENT_COLUMNS + ["session_id"]]
-    rest = [[_plain(v) for v in r] for r in waiting[_HELD].itertuples(index=False, name=None)]
-    state.update((plays, json.dumps(rest)))
+        yield out
+    state.update((plays, json.dumps(waiting)))
 
 
 # The state function is shipped to the Python workers by value, so executors
