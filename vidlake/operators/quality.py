@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vidlake.functions.payloads import event_fields, is_json_object, parse_payload, payload_text
+from vidlake.operators.events import decode_events
 from vidlake.functions.time import utc_date, utc_hour
 from vidlake.schemas import ACTIONS, COUNTRIES, DEVICES, DURATION_RANGE, EVENT_COLUMNS, PLATFORMS, RATING_RANGE
 
@@ -79,3 +80,19 @@ def decode_quality_by_hour(records: DataFrame) -> DataFrame:
         F.count_if(F.col("reason") == "not_json").alias("not_json"),
         F.count_if(F.col("reason") == "no_timestamp").alias("no_timestamp"),
     )
+
+
+def late_event_counts(records: DataFrame, late_after_seconds: int = 3600) -> DataFrame:
+    """Per event day: records that reached the broker more than
+    ``late_after_seconds`` after their event time, and the worst delay in
+    whole seconds (truncated toward zero; negative for future-dated events)."""
+    decoded = decode_events(records.withColumnRenamed("timestamp", "broker_time"), keep=("broker_time",))
+    delay = F.expr("(unix_micros(broker_time) - unix_micros(timestamp)) div 1000000")
+    late = decoded.where(F.col("timestamp").isNotNull()).select(
+        utc_date("timestamp").alias("event_date"), delay.alias("delay")
+    )
+    return (
+        late.where(F.col("delay") > late_after_seconds)
+        .groupBy("event_date")
+        .agg(F.count(F.lit(1)).alias("late_events"), F.max("delay").alias("max_delay_seconds"))
+    )

@@ -1,10 +1,8 @@
 """Batch jobs over raw topic records (``event_messages``)."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from vidlake.functions.time import utc_date
-from vidlake.operators import events, metrics, quality, reports
+from vidlake.operators import events, metrics, quality
 from vidlake.sources.tables import read_event_messages
 
 
@@ -24,14 +22,6 @@ def payload_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return quality.payload_quarantine(_records(spark, root))
 
 
-def decode_quality(spark: SparkSession, root: str) -> DataFrame:
-    return quality.decode_quality_by_hour(_records(spark, root))
-
-
-def topic_kpis(spark: SparkSession, root: str) -> DataFrame:
-    return reports.kpis(metrics.daily_metrics(events.decode_events(_records(spark, root))))
-
-
 def publish_records(spark: SparkSession, root: str) -> DataFrame:
     """The records a publish of the landed events hands to the topic: no key,
     the JSON payload, the topic name (see ``vidlake.sources.kafka``)."""
@@ -39,17 +29,3 @@ def publish_records(spark: SparkSession, root: str) -> DataFrame:
     from vidlake.sources.tables import read_view_events
 
     return topic_records(read_view_events(spark, root))
-
-
-def late_event_audit(records: DataFrame, late_after_seconds: int = 3600) -> DataFrame:
-    """Per event day: events that reached the broker more than
-    ``late_after_seconds`` after their event time, and the worst delay."""
-    decoded = events.decode_events(records.withColumnRenamed("timestamp", "broker_time"), keep=("broker_time",))
-    # Whole seconds, truncated toward zero (integer ``div``).
-    whole = F.expr("(unix_micros(broker_time) - unix_micros(timestamp)) div 1000000")
-    late = decoded.where(F.col("timestamp").isNotNull()).select(utc_date("timestamp").alias("event_date"), whole.alias("delay"))
-    return (
-        late.where(F.col("delay") > late_after_seconds)
-        .groupBy("event_date")
-        .agg(F.count(F.lit(1)).alias("late_events"), F.max("delay").alias("max_delay_seconds"))
-    )

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vidlake.functions.time import utc_date, utc_hour
+from vidlake.functions.time import utc_date
 from vidlake.operators.events import decode_events
-from vidlake.operators.quality import classify_records
+from vidlake.operators.quality import decode_quality_by_hour as decode_quality_counts
+from vidlake.operators.quality import late_event_counts
 from vidlake.operators.reports import kpis
 from vidlake.streaming.sinks import BATCH_COLUMN, batch_folder_writer, rank_within, read_batches
 
@@ -115,31 +116,6 @@ DEDUPED_SCHEMA = T.StructType(
 
 # ----------------------------------------------------------------- monitors
 
-def late_event_counts(records: DataFrame, late_after_seconds: int = 3600) -> DataFrame:
-    """Per event day: records more than ``late_after_seconds`` behind their
-    event time at the broker, and the worst delay in whole seconds."""
-    decoded = decode_events(records.withColumnRenamed("timestamp", "broker_time"), keep=("broker_time",))
-    delay = F.expr("(unix_micros(broker_time) - unix_micros(timestamp)) div 1000000")
-    late = decoded.where(F.col("timestamp").isNotNull()).select(
-        utc_date("timestamp").alias("event_date"), delay.alias("delay")
-    )
-    return (
-        late.where(F.col("delay") > late_after_seconds)
-        .groupBy("event_date")
-        .agg(F.count(F.lit(1)).alias("late_events"), F.max("delay").alias("max_delay_seconds"))
-    )
-
-
-def decode_quality_counts(records: DataFrame) -> DataFrame:
-    """Per broker hour: records, not-JSON records, records without event time."""
-    tagged = classify_records(records.withColumnRenamed("timestamp", "broker_time"), keep=("broker_time",))
-    return tagged.groupBy(utc_hour("broker_time").alias("hour_start")).agg(
-        F.count(F.lit(1)).alias("records"),
-        F.count_if(F.col("reason") == "not_json").alias("not_json"),
-        F.count_if(F.col("reason") == "no_timestamp").alias("no_timestamp"),
-    )
-
-
 def kpi_snapshot_writer(root: str):
     """foreachBatch function: headline KPIs of the complete metrics table."""
     store = batch_folder_writer(root)
