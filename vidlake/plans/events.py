@@ -1,8 +1,10 @@
 """Jobs over landed viewing events (``view_events``)."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from vidlake.operators import activity, approx, events, metrics, quality, reports, sessions
+from vidlake.operators import activity, approx, engagement, events, metrics, quality, reports, sessions
+from vidlake.functions.time import utc_date
 from vidlake.sources.tables import read_view_events
 
 
@@ -66,6 +68,27 @@ def sampled_events(spark: SparkSession, root: str) -> DataFrame:
     return approx.sampled_events(_events(spark, root))
 
 
+def session_gap_report(spark: SparkSession, root: str) -> DataFrame:
+    return engagement.session_gap_report(_events(spark, root))
+
+
+def device_switching(spark: SparkSession, root: str) -> DataFrame:
+    return engagement.device_switching(_events(spark, root))
+
+
+def title_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Seven-day return of new viewers per title; the newest observed day is
+    the newest day with regular traffic, so clock-skewed future events do not
+    count as observation time."""
+    from vidlake.operators.models import newest_full_day
+
+    events_ = _events(spark, root)
+    per_day = events_.where("timestamp is not null").groupBy(utc_date("timestamp").alias("event_date")).agg(
+        F.count(F.lit(1)).alias("views")
+    )
+    return engagement.title_retention(events_, last_day=newest_full_day(per_day))
+
+
 # ----------------------------------------------------------------------------
 # The same jobs in plain SQL over a ``view_events`` view (timestamps with time
 # zone), used by the tests as an independent statement of each result.
@@ -138,3 +161,14 @@ def _quality_sql() -> str:
 
 
 EVENT_QUALITY_REPORT_SQL = _quality_sql()
+
+
+DEVICE_SWITCHING_SQL = f"""
+WITH p AS (
+  SELECT {_UTC_DATE_SQL} AS event_date, user_id, movie_id, count(DISTINCT device) AS devices
+  FROM view_events
+  WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND device IS NOT NULL AND "timestamp" IS NOT NULL
+  GROUP BY ALL)
+SELECT event_date, count(*) AS active_pairs, count(*) FILTER (WHERE devices > 1) AS switching_pairs,
+       count(DISTINCT user_id) FILTER (WHERE devices > 1) AS switching_viewers
+FROM p GROUP BY event_date"""
