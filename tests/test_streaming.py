@@ -143,7 +143,7 @@ def test_dedupe_split_in_broker_order_matches_brute_force(spark, data_dir, scrat
     pq.write_table(table.take(first), f"{landing}/event_messages-1.parquet")
     pq.write_table(table.take(second), f"{landing}/event_messages-2.parquet")
     stream = spark.readStream.schema(TOPIC_SCHEMA).option("maxFilesPerTrigger", 1).parquet(landing)
-    write = ST.dedupe_writer(spark, f"{scratch}/out", f"{scratch}/tail", 600, 600)
+    write = ST.dedupe_writer(f"{scratch}/out", f"{scratch}/tail", 600, 600)
     q = stream.writeStream.foreachBatch(write).option("checkpointLocation", f"{scratch}/ck").trigger(availableNow=True).start()
     SM.run_to_completion(q, True)
     got = spark_rows(read_batches(spark, f"{scratch}/out", ST.DEDUPED_SCHEMA).select(*ST.DEDUPED_SCHEMA.fieldNames()))

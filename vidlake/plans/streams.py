@@ -13,18 +13,18 @@ from vidlake.plans.events import DAILY_METRICS_SQL
 from vidlake.schemas import METRIC_KEYS, METRICS_SCHEMA
 from vidlake.sources import lake
 from vidlake.sources.tables import stream_table
-from vidlake.sources.workspace import new_work_dir
+from vidlake.sources.workspace import new_work_dir, streaming_session
 from vidlake.streaming import metrics as SM
 from vidlake.streaming import sessions as SS
 from vidlake.streaming.sinks import read_newest_per_key
 
 
 def _landed_events(spark: SparkSession, root: str) -> DataFrame:
-    return stream_table(spark, root, "view_events")
+    return stream_table(streaming_session(spark), root, "view_events")
 
 
 def _topic_events(spark: SparkSession, root: str) -> DataFrame:
-    return decode_events(stream_table(spark, root, "event_messages"))
+    return decode_events(stream_table(streaming_session(spark), root, "event_messages"))
 
 
 def _closed_days(spark: SparkSession, events: DataFrame, once: bool) -> DataFrame:

@@ -13,14 +13,14 @@ from vidlake.operators.events import decode_events
 from vidlake.operators.metrics import daily_metrics
 from vidlake.schemas import EVENT_SCHEMA, TOPIC_SCHEMA
 from vidlake.sources.tables import stream_table
-from vidlake.sources.workspace import new_work_dir
+from vidlake.sources.workspace import new_work_dir, streaming_session
 from vidlake.streaming import topic as ST
 from vidlake.streaming.metrics import run_to_completion
 from vidlake.streaming.sinks import batch_folder_writer, read_batches, read_latest_batch
 
 
 def _records(spark: SparkSession, root: str) -> DataFrame:
-    return stream_table(spark, root, "event_messages")
+    return stream_table(streaming_session(spark), root, "event_messages")
 
 
 def _run(writer, checkpoint: str) -> None:
@@ -58,7 +58,7 @@ def land_topic_events(spark: SparkSession, root: str) -> DataFrame:
 def stream_dedupe_payloads(spark: SparkSession, root: str) -> DataFrame:
     """Topic records without producer redeliveries."""
     out, tail, checkpoint = (new_work_dir(spark, n) for n in ("deduped", "dedupe-tail", "checkpoint"))
-    write = ST.dedupe_writer(spark, out, tail, ST.REDELIVERY_WINDOW_SECONDS, lateness_seconds=600)
+    write = ST.dedupe_writer(out, tail, ST.REDELIVERY_WINDOW_SECONDS, lateness_seconds=600)
     _run(_records(spark, root).writeStream.foreachBatch(write), checkpoint)
     return read_batches(spark, out, ST.DEDUPED_SCHEMA).select(*ST.DEDUPED_SCHEMA.fieldNames())
 

@@ -38,3 +38,22 @@ def remove_own_dir(spark: SparkSession, path: str) -> None:
     """Delete a folder this process created earlier in the same run."""
     p, fs = _fs(spark, path)
     fs.delete(p, True)
+
+
+def streaming_session(spark: SparkSession, state_partitions: int | None = None) -> SparkSession:
+    """A session for starting a stateful streaming query.
+
+    A stateful query fixes its number of state partitions in the checkpoint
+    at its first start, from ``spark.sql.shuffle.partitions``.  That setting
+    is usually tuned for batch shuffles; the state is better spread over the
+    cluster's cores.  The returned session shares the SparkContext (and so
+    the executors and the checkpoint folder) but has its own SQL settings,
+    leaving the caller's session untouched.
+    """
+    child = spark.newSession()
+    for key in ("spark.sql.session.timeZone", "spark.sql.adaptive.enabled"):
+        value = spark.conf.get(key, None)
+        if value is not None:
+            child.conf.set(key, value)
+    child.conf.set("spark.sql.shuffle.partitions", str(state_partitions or spark.sparkContext.defaultParallelism))
+    return child

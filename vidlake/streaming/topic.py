@@ -5,7 +5,7 @@ complete-mode aggregations and store a snapshot per micro-batch; windowed
 rankings run in append mode, so each closed hour is ranked exactly once.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -74,7 +74,7 @@ def first_copies(records: DataFrame, window_seconds: int = REDELIVERY_WINDOW_SEC
     )
 
 
-def dedupe_writer(spark: SparkSession, out_root: str, tail_root: str, window_seconds: int, lateness_seconds: int):
+def dedupe_writer(out_root: str, tail_root: str, window_seconds: int, lateness_seconds: int):
     """foreachBatch function: drop redeliveries of one micro-batch.
 
     The records of the last ``window_seconds + lateness_seconds`` of broker
@@ -84,6 +84,7 @@ def dedupe_writer(spark: SparkSession, out_root: str, tail_root: str, window_sec
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         batch = batch.select("partition", "offset", "timestamp", "value").persist()
         tails = read_batches(spark, tail_root, _TAIL_SCHEMA).where(F.col(BATCH_COLUMN) < batch_id)
         newest = tails.agg(F.max(BATCH_COLUMN)).scalar()
