@@ -110,3 +110,8 @@ def test_restatements_and_current_rows(spark, data_dir):
     assert merged.count() == archive.select(*keys).distinct().count()
     assert report.where("rows < 2").count() == 0
     assert report.where("restated != (versions > 1)").count() == 0
+
+
+def test_country_views_add_up_to_the_kpi_without_null_keys(spark, data_dir):
+    m = read_metrics_archive(spark, f"{data_dir}/sf0.01").where("country is not null")
+    assert R.views_by_country(m).agg(F.sum("total_views")).first()[0] == R.kpis(m).first()["total_views"]

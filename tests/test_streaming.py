@@ -202,3 +202,28 @@ def test_monitors_match_brute_force(spark, data_dir):
     assert set(est) == set(viewers)
     for h, users in viewers.items():
         assert abs(est[h] - len(users)) <= max(2, 0.05 * len(users))
+
+
+def test_pipeline_resumes_and_reports_failures(spark, data_dir, scratch):
+    import os
+    import shutil
+
+    root = f"{data_dir}/odd"
+    landing = f"{scratch}/topic"
+    os.makedirs(landing)
+    shutil.copy(f"{root}/event_messages.parquet", f"{landing}/event_messages-1.parquet")
+    stream = spark.readStream.schema(TOPIC_SCHEMA).parquet(landing)
+    SM.run_pipeline(stream, f"{scratch}/lake", f"{scratch}/ck", once=True)
+    first = spark_rows(lake.read_metrics(spark, f"{scratch}/lake"))
+    assert first
+    SM.run_pipeline(stream, f"{scratch}/lake", f"{scratch}/ck", once=True)
+    assert spark_rows(lake.read_metrics(spark, f"{scratch}/lake")) == first
+
+    def broken(batch, batch_id):
+        raise RuntimeError("sink down")
+
+    failing = SM.closed_day_metrics(decode_events(stream)).writeStream.foreachBatch(broken).option(
+        "checkpointLocation", f"{scratch}/ck2"
+    ).trigger(availableNow=True).start()
+    with pytest.raises(Exception):
+        SM.run_to_completion(failing, True)

@@ -88,3 +88,26 @@ def run_to_completion(query: StreamingQuery, once: bool) -> None:
         query.stop()
     if query.exception() is not None:
         raise query.exception()
+
+
+def run_pipeline(
+    records: DataFrame,
+    lake_path: str,
+    checkpoint: str,
+    once: bool = False,
+    lateness: str = DEFAULT_LATENESS,
+    column: str = "value",
+) -> None:
+    """The topic-to-lake job: decode records, close days, append to the lake.
+
+    ``records`` is the raw record stream (for example ``read_event_stream``).
+    With ``once`` it processes what has arrived and returns (the scheduled
+    daily run); otherwise it blocks until the query stops.  Either way it
+    resumes from ``checkpoint`` and raises the query's error if it fails.
+    """
+    from vidlake.operators.events import decode_events
+
+    query = start_closed_day_job(decode_events(records, column), lake_path, checkpoint, lateness, once=once)
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
