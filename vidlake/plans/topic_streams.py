@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 
 from vidlake.operators.events import decode_events
 from vidlake.operators.metrics import daily_metrics
+from vidlake.operators.quality import decode_quality_by_hour, late_event_counts
 from vidlake.schemas import EVENT_SCHEMA, TOPIC_SCHEMA
 from vidlake.sources.tables import stream_table
 from vidlake.sources.workspace import new_work_dir, streaming_session
@@ -79,7 +80,7 @@ def stream_late_event_audit(spark: SparkSession, root: str) -> DataFrame:
             T.StructField("max_delay_seconds", T.LongType(), True),
         ]
     )
-    return _snapshot(spark, ST.late_event_counts(_records(spark, root)), schema, "late-audit")
+    return _snapshot(spark, late_event_counts(_records(spark, root)), schema, "late-audit")
 
 
 def stream_decode_quality(spark: SparkSession, root: str) -> DataFrame:
@@ -92,7 +93,7 @@ def stream_decode_quality(spark: SparkSession, root: str) -> DataFrame:
             T.StructField("no_timestamp", T.LongType(), True),
         ]
     )
-    return _snapshot(spark, ST.decode_quality_counts(_records(spark, root)), schema, "decode-quality")
+    return _snapshot(spark, decode_quality_by_hour(_records(spark, root)), schema, "decode-quality")
 
 
 def stream_running_kpis(spark: SparkSession, root: str) -> DataFrame:

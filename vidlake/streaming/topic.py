@@ -11,8 +11,6 @@ from pyspark.sql import types as T
 
 from vidlake.functions.time import utc_date
 from vidlake.operators.events import decode_events
-from vidlake.operators.quality import decode_quality_by_hour as decode_quality_counts
-from vidlake.operators.quality import late_event_counts
 from vidlake.operators.reports import kpis
 from vidlake.streaming.sinks import BATCH_COLUMN, batch_folder_writer, rank_within, read_batches
 
