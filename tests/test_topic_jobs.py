@@ -73,3 +73,18 @@ def test_dashboard_sections_describe_the_newest_day(spark, data_dir):
     assert len(sections["detail"]) == latest.count()
     assert {d["event_date"] for d in sections["detail"]} == {str(latest.first()["event_date"])}
     assert sections["has_data"] == [{"has_data": True}]
+
+
+def test_quarantine_job_routes_every_record_once(spark, data_dir, scratch):
+    from vidlake.operators.quality import payload_quarantine
+    from vidlake.sources import lake
+
+    root = f"{data_dir}/odd"
+    records = read_event_messages(spark, root)
+    counts = topic.quarantine_and_aggregate(records, f"{scratch}/q", f"{scratch}/lake")
+    assert counts["good"] + counts["quarantined"] == records.count()
+    stored = spark.read.schema(topic.QUARANTINE_SCHEMA).parquet(f"{scratch}/q")
+    assert spark_rows(stored) == spark_rows(payload_quarantine(records))
+    views = lake.read_metrics(spark, f"{scratch}/lake").agg(F.sum("total_views")).first()[0]
+    good = decode_events(records).where("timestamp is not null and user_id is not null").count()
+    assert views == good

@@ -1,6 +1,7 @@
 """Batch jobs over raw topic records (``event_messages``)."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vidlake.operators import events, metrics, quality
 from vidlake.sources.tables import read_event_messages
@@ -18,8 +19,43 @@ def topic_daily_metrics(spark: SparkSession, root: str) -> DataFrame:
     return metrics.daily_metrics(events.decode_events(_records(spark, root)))
 
 
+def quarantine_and_aggregate(records: DataFrame, quarantine_path: str, lake_path: str) -> dict:
+    """Validate topic records once and route them.
+
+    Quarantined records (with their reason and raw value) are written to
+    their own table; the decoded good records go on to the daily metrics in
+    the lake.  Returns the counts of good and quarantined records, computed
+    from the same single classification pass (cached for its three uses).
+    """
+    from vidlake.schemas import EVENT_COLUMNS
+    from vidlake.sources import lake
+
+    tagged = quality.classify_records(records).persist()
+    try:
+        tagged.where(F.col("reason").isNotNull()).select("partition", "offset", "reason", "value").write.mode(
+            "append"
+        ).parquet(quarantine_path)
+        good = tagged.where(F.col("reason").isNull()).select(*EVENT_COLUMNS)
+        lake.replace_metrics_partitions(metrics.daily_metrics(good), lake_path)
+        counts = tagged.agg(
+            F.count_if(F.col("reason").isNull()).alias("good"), F.count_if(F.col("reason").isNotNull()).alias("quarantined")
+        ).first()
+        return counts.asDict()
+    finally:
+        tagged.unpersist()
+
+
+QUARANTINE_SCHEMA = "partition int, offset bigint, reason string, value binary"
+
+
 def payload_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    return quality.payload_quarantine(_records(spark, root))
+    """Run the validation job on the topic records and return the quarantine
+    table it wrote."""
+    from vidlake.sources.workspace import new_work_dir
+
+    quarantine_path, lake_path = new_work_dir(spark, "quarantine"), new_work_dir(spark, "lake")
+    quarantine_and_aggregate(_records(spark, root), quarantine_path, lake_path)
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine_path)
 
 
 def publish_records(spark: SparkSession, root: str) -> DataFrame:
