@@ -48,8 +48,9 @@ def parse_iso_timestamp(text) -> Column:
 
     One regular expression checks the layout and one finds the zone; the
     date-time part is then brought to ``yyyy-MM-ddTHH:mm:ss[.ffffff]`` with
-    plain string functions and parsed with an explicit offset, so the result
-    does not depend on the session time zone.
+    plain string functions and cast with an explicit offset appended, so the
+    result does not depend on the session time zone.  Impossible dates and
+    times (month 13, June 31, hour 24) fail the cast and give NULL.
     """
     t = _col(text)
     zone = F.regexp_extract(t, _ZONE, 1)
@@ -61,5 +62,5 @@ def parse_iso_timestamp(text) -> Column:
         .when(F.length(zone) == 5, F.concat(F.substring(zone, 1, 3), F.lit(":"), F.substring(zone, 4, 2)))
         .otherwise(zone)
     )
-    parsed = F.try_to_timestamp(F.concat(body, offset), F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"))
+    parsed = F.concat(body, offset).try_cast("timestamp")
     return F.when(t.rlike(_ISO), parsed)
