@@ -62,7 +62,8 @@ def is_json_object(text, parsed=None) -> Column:
     if parsed is not None:
         p = _col(parsed)
         whole_object = p.isNotNull() & (p[_UNPARSED].isNull() | whole_object)
-    return F.coalesce(t.rlike(r"\}\s*$") & whole_object, F.lit(False))
+    ends_with_brace = F.endswith(F.rtrim(t, F.lit(" \t\n\r")), F.lit("}"))
+    return F.coalesce(ends_with_brace & whole_object, F.lit(False))
 
 
 def parse_payload(text) -> Column:
