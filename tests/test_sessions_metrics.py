@@ -11,7 +11,7 @@ from vidlake.operators.metrics import combine_metrics, daily_metrics, merge_rest
 from vidlake.operators.sessions import assign_sessions, session_summary
 from vidlake.plans import events as event_jobs
 from vidlake.plans import reporting
-from vidlake.schemas import EVENT_COLUMNS, METRICS_SCHEMA
+from vidlake.schemas import EVENT_COLUMNS, EVENT_SCHEMA, METRICS_SCHEMA
 from vidlake.sources.tables import read_metrics_archive, read_view_events
 
 
@@ -115,3 +115,22 @@ def test_restatements_and_current_rows(spark, data_dir):
 def test_country_views_add_up_to_the_kpi_without_null_keys(spark, data_dir):
     m = read_metrics_archive(spark, f"{data_dir}/sf0.01").where("country is not null")
     assert R.views_by_country(m).agg(F.sum("total_views")).first()[0] == R.kpis(m).first()["total_views"]
+
+
+def test_hot_pair_numbering_and_plan(spark):
+    # Made-up events: one logged-out viewer on one title holds a third of
+    # all rows, with ties, NULL times and plays spread over several hours.
+    rows_ = []
+    base = dt.datetime(2025, 6, 1, tzinfo=dt.timezone.utc)
+    for i in range(6000):
+        t = None if i % 997 == 0 else base + dt.timedelta(seconds=(i * 7) % 20000, microseconds=(i % 3) * 250000)
+        rows_.append((None, "movie_1", "play" if i % 5 == 0 else "pause", t, i % 60, "US", "web", "web", None, False))
+    for i in range(12000):
+        t = base + dt.timedelta(seconds=i * 13)
+        rows_.append((f"user_{i % 400}", f"movie_{i % 37}", "play" if i % 3 == 0 else "seek", t, 5, "UK", "tv", "tv", 3, None))
+    events = spark.createDataFrame(rows_, EVENT_SCHEMA)
+    numbered = assign_sessions(events)
+    assert spark_rows(numbered) == spark_rows(_plain_window(events))
+    plan = numbered._jdf.queryExecution().executedPlan().toString()
+    raw_windows = [line for line in plan.splitlines() if "Window [" in line and "_within" in line]
+    assert raw_windows and all("_g2" in line for line in raw_windows)
