@@ -78,3 +78,20 @@ def test_merge_equals_one_aggregation_and_is_idempotent(spark, data_dir, scratch
     assert {f: os.path.getmtime(f) for f in _files(path)} == snapshot
     assert spark_rows(lake.read_metrics(spark, path)) == expected
     assert lake.read_metrics(spark, path, MERGEABLE_METRICS_SCHEMA).where("rating_count is null").count() == 0
+
+
+def test_restated_keys_resolve_to_the_row_written_last(spark, scratch):
+    import datetime as dt
+    import time
+
+    from vidlake.operators.metrics import merge_restated_metrics
+    from vidlake.schemas import METRICS_SCHEMA
+
+    key = (dt.date(2025, 5, 3), "movie_9", "US", None)
+    path = f"{scratch}/lake"
+    lake.write_metrics(spark.createDataFrame([(*key, 5, 50, 4.0, 1), (dt.date(2025, 5, 4), "movie_9", "US", "web", 1, 1, None, 0)], METRICS_SCHEMA), path)
+    time.sleep(1.1)
+    lake.write_metrics(spark.createDataFrame([(*key, 7, 70, 3.5, 2)], METRICS_SCHEMA), path)
+    merged = {tuple(r)[:4]: tuple(r)[4:] for r in merge_restated_metrics(lake.read_metrics(spark, path)).collect()}
+    assert merged[key] == (7, 70, 3.5, 2)
+    assert len(merged) == 2
