@@ -87,14 +87,14 @@ def band_keys(coordinates: np.ndarray) -> np.ndarray:
 
 
 def near_duplicates(documents: DataFrame, text: str = "text", doc_id: str = "doc_id", words: int = 5, percent: int = 80) -> DataFrame:
-    """One row for each document: its id, n_shingles, component_id and copy_key.
+    """One row for each document: its id, n_shingles and component_id.
 
     Documents are linked if 100 * intersection >= ``percent`` * union of their
     shingle sets; component_id is the smallest id in the connected component.
     Documents without words are linked with nothing and keep their own id.
-    Rows may repeat an id: each row's own text counts.  Null ids never become a
-    component_id unless the component has no other.  copy_key identifies the
-    component whatever the ids are.  An empty table gives an empty result.
+    Ids can be of any type with an order.  Rows may repeat an id: each row's own
+    text counts.  A component is named by a null id only if it has no other.  An
+    empty table gives an empty result.
     """
     documents = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("binary").alias("text"))
 
@@ -108,7 +108,7 @@ def near_duplicates(documents: DataFrame, text: str = "text", doc_id: str = "doc
         for texts in batches:
             yield pd.DataFrame([one(t) for t in texts], columns=["n_shingles", "set_key", "bands"])
 
-    rows = stored(documents.select("doc_id", F.xxhash64("text").alias("text_key"), sketched("text").alias("s")).select("doc_id", "text_key", "s.*"), "sketches")
+    rows = stored(documents.select("doc_id", F.md5("text").alias("text_key"), sketched("text").alias("s")).select("doc_id", "text_key", "s.*"), "sketches")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")).alias("first")
     sets = rows.where("n_shingles > 0").groupBy("set_key").agg(first, F.first("n_shingles").alias("n"), F.first("bands").alias("bands"))
     nodes = stored(sets.select(F.monotonically_increasing_id().alias("node"), "set_key", "first.doc_id", "first.text_key", "n", "bands"), "nodes")
@@ -133,15 +133,9 @@ def near_duplicates(documents: DataFrame, text: str = "text", doc_id: str = "doc
     named = nodes.join(components, "node", "left").select("set_key", "doc_id", F.coalesce("component", "node").alias("component"))
     names = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     of_set = named.select("set_key", "component").join(names, "component")
-    result = rows.select("doc_id", "n_shingles", "set_key", "text_key").join(of_set, "set_key", "left")
-    own = F.col("n_shingles") == 0
-    return result.select(
-        "doc_id",
-        "n_shingles",
-        F.when(own, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
-        F.when(~own, F.col("component")).alias("copy_key"),
-        "text_key",
-    )
+    result = rows.select("doc_id", "n_shingles", "set_key").join(of_set, "set_key", "left")
+    component_id = F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id"))
+    return result.select("doc_id", "n_shingles", component_id.alias("component_id"))
 
 
 def linked(documents: DataFrame, nodes: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -156,8 +150,8 @@ def linked(documents: DataFrame, nodes: DataFrame, pairs: DataFrame, words: int,
         return texts.map(lambda t: shingles(t, words).view(np.int64))
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes.select("node", "doc_id", "text_key"), "node")
-    texts = documents.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("key"), "text")
-    texts = texts.join(wanted, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("key") == F.col("text_key")))
+    texts = documents.select(F.col("doc_id").alias("id"), F.md5("text").alias("key"), "text")
+    texts = texts.join(wanted, F.col("id").eqNullSafe(F.col("doc_id")) & F.col("key").eqNullSafe(F.col("text_key")))
     sets = stored(texts.dropDuplicates(["node"]).select("node", full_set("text").alias("s")), "sets")
     both = pairs.join(sets.toDF("b", "s_b"), "b").join(sets.toDF("a", "s_a"), "a")
     shared = both.select("a", "b", "n_a", "n_b", F.size(F.array_intersect("s_a", "s_b")).alias("shared"))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from vidlake.llm import language, toxicity
 from vidlake.llm.near_duplicates import near_duplicates
+from vidlake.llm.packing import pack
 from vidlake.sources.tables import read_table
 
 
@@ -36,3 +37,8 @@ def duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     found = near_duplicates(read_table(spark, root, "documents"), words=2, percent=80)
     kept = F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False))
     return found.select("doc_id", "n_shingles", "component_id", kept.alias("kept"))
+
+
+def pack_documents(spark: SparkSession, root: str) -> DataFrame:
+    """All documents as pieces of training sequences of 4,096 tokens."""
+    return pack(read_table(spark, root, "documents"))
