@@ -10,10 +10,10 @@ sets' intersection has to their union.
 
 Documents with the same set are one node.  Nodes whose sketches agree in all
 coordinates of a band share a bucket; each is compared on the full sets with
-the bucket's first and last node.  Members of a bucket that are still in
-different components after that are compared with each other too, so a large
-group of copies costs a few comparisons for each member, and no pair that
-shares a bucket goes unseen.
+the bucket's first and last node.  Members of a bucket that this leaves outside
+its largest component are then compared with a few other members, and where
+that finds no link, with all members of other components.  So a large group of copies costs a few comparisons for each member, and no pair
+that shares a bucket is left open.
 """
 
 from collections.abc import Iterator
@@ -29,6 +29,7 @@ from vidlake.llm.stored import stored
 
 BINS = 128
 BAND = 4  # coordinates to a band: a pair at a similarity of 0.8 shares none of the 32 bands once in 20 million
+BLOCK = 512  # members of a large bucket that are compared at a time
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xD6E8FEB86659FD93)
 
@@ -118,18 +119,26 @@ def near_duplicates(documents: DataFrame, text: str = "text", doc_id: str = "doc
     members = stored(buckets.join(ends, "bucket"), "buckets")
     pairs = members.select("node", F.explode(F.array("low", "high")).alias("other")).where("node <> other")
     links = linked(documents, nodes, pairs, words, percent)
+    for every_pair in (False, True):
+        components = connected_components(links)
+        placed = members.join(components, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
+        parts = placed.groupBy("bucket", "component").agg(F.count("*").alias("size"))
+        largest = parts.groupBy("bucket").agg(F.max(F.struct("size", "component"))["component"].alias("main"), F.count("*").alias("parts"))
+        open_buckets = largest.where("parts > 1").select("bucket", "main")
+        outside = stored(placed.join(open_buckets, "bucket").where("component <> main"), "outside")
+        if every_pair:
+            left = remaining_pairs(documents, nodes, placed, outside, words, percent)
+        else:
+            # Most outsiders of a large group of copies are linked to one of a few members.
+            by = [F.xxhash64("bucket", "node", F.lit(k)) for k in range(2)]
+            member = F.struct(F.col("node").alias("other"), F.col("component").alias("other_component"))
+            some = F.array(*[f(member, h) for h in by for f in (F.min_by, F.max_by)])
+            others = placed.groupBy("bucket").agg(some.alias("some")).select("bucket", F.explode("some").alias("o")).select("bucket", "o.*")
+            others = others.join(outside.select("bucket", "node", "component"), "bucket")
+            left = others.where("component <> other_component").select("node", "other")
+        links = links.union(linked(documents, nodes, left, words, percent))
     components = connected_components(links)
 
-    # What a bucket's ends could not join: members outside its largest component against all others.
-    placed = members.join(components, "node", "left").select("bucket", "node", "low", "high", F.coalesce("component", "node").alias("component"))
-    parts = placed.groupBy("bucket", "component").agg(F.count("*").alias("size"))
-    largest = parts.groupBy("bucket").agg(F.max(F.struct("size", "component")).alias("top"), F.count("*").alias("parts")).where("parts > 1")
-    outside = placed.join(largest.select("bucket", F.col("top.component").alias("main")), "bucket").where("component <> main")
-    others = placed.select("bucket", F.col("node").alias("other"), F.col("component").alias("other_component"))
-    left = outside.where("node <> low AND node <> high").join(others, "bucket").where("component <> other_component AND other <> low AND other <> high")
-    more = linked(documents, nodes, left.select("node", "other"), words, percent)
-    components = connected_components(links.union(more))
-
     named = nodes.join(components, "node", "left").select("set_key", "doc_id", F.coalesce("component", "node").alias("component"))
     names = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     of_set = named.select("set_key", "component").join(names, "component")
@@ -138,6 +147,65 @@ def near_duplicates(documents: DataFrame, text: str = "text", doc_id: str = "doc
     return result.select("doc_id", "n_shingles", component_id.alias("component_id"))
 
 
+def remaining_pairs(documents: DataFrame, nodes: DataFrame, placed: DataFrame, outside: DataFrame, words: int, percent: int) -> DataFrame:
+    """Pairs of a bucket's outside members with members of its other components.
+
+    Small buckets give all such pairs.  Large ones are compared here, blocks of
+    outside members with blocks of all members, and give only the pairs whose
+    sets are similar enough by 32-bit hashes, which never count too little.
+    """
+    sizes = placed.groupBy("bucket").agg(F.count("*").alias("all")).join(outside.groupBy("bucket").agg(F.count("*").alias("out")), "bucket")
+    sizes = stored(sizes, "bucket-sizes")
+    small, large = sizes.where(f"all * out <= {BLOCK}"), sizes.where(f"all * out > {BLOCK}")
+    other = placed.select("bucket", F.col("node").alias("other"), F.col("component").alias("other_component"))
+    pairs = outside.join(small, "bucket").join(other, "bucket").where("component <> other_component").select("node", "other")
+
+    def blocks(rows: DataFrame, own: str, opposite: str, side: int) -> DataFrame:
+        rows = rows.select("bucket", "node", "component").join(large, "bucket")
+        own_block = F.pmod(F.xxhash64("node"), F.ceil(F.col(own) / BLOCK)).alias(f"block{side}")
+        every = F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(F.col(opposite) / BLOCK) - 1)).alias(f"block{1 - side}")
+        return rows.select("bucket", "node", "component", F.lit(side).alias("side"), own_block, every)
+
+    columns = ["bucket", "block0", "block1", "side", "node", "component"]
+    cells = blocks(outside, "out", "all", 0).select(columns).union(blocks(placed, "all", "out", 1).select(columns))
+    cells = cells.join(full_sets(documents, nodes, cells.select("node").distinct(), words, "array<int>"), "node")
+
+    def similar(cell: pd.DataFrame) -> pd.DataFrame:
+        sets = [np.unique(s) for s in cell["s"]]
+        sizes = np.array([len(s) for s in sets])
+        _, column, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        # Shingles of one member only can't be shared.
+        common = np.flatnonzero(holders > 1)
+        place = np.full(len(holders), -1)
+        place[common] = np.arange(len(common))
+        row, column = np.repeat(np.arange(len(sets)), sizes), place[column]
+        shared = np.zeros((len(sets), len(sets)), dtype=np.float32)
+        for first in range(0, len(common), 4096):
+            part = (column >= first) & (column < first + 4096)
+            has = np.zeros((len(sets), 4096), dtype=np.float32)
+            has[row[part], column[part] - first] = 1
+            shared += has @ has.T
+        side, component, node = (cell[c].to_numpy() for c in ("side", "component", "node"))
+        near = 100 * shared >= percent * (sizes[:, None] + sizes[None, :] - shared) - 100
+        a, b = np.nonzero(near & (side[:, None] == 0) & (side[None, :] == 1) & (component[:, None] != component[None, :]))
+        return pd.DataFrame({"node": node[a], "other": node[b]})
+
+    return pairs.union(cells.groupBy("bucket", "block0", "block1").applyInPandas(similar, "node long, other long"))
+
+
+def full_sets(documents: DataFrame, nodes: DataFrame, wanted: DataFrame, words: int, kind: str = "array<long>") -> DataFrame:
+    """(node, s): the whole shingle sets of the wanted nodes, from their first documents' texts."""
+
+    @F.pandas_udf(kind)
+    def hashes(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: shingles(t, words).view(np.int64).astype(np.int32 if kind == "array<int>" else np.int64))
+
+    wanted = wanted.join(nodes.select("node", "doc_id", "text_key"), "node")
+    texts = documents.select(F.col("doc_id").alias("id"), F.md5("text").alias("key"), "text")
+    texts = texts.join(wanted, F.col("id").eqNullSafe(F.col("doc_id")) & F.col("key").eqNullSafe(F.col("text_key")))
+    return stored(texts.dropDuplicates(["node"]).select("node", hashes("text").alias("s")), "sets")
+
+
 def linked(documents: DataFrame, nodes: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
     """Those pairs (node, other) whose full sets are similar enough, as edges (a, b)."""
     sizes = nodes.select("node", "n")
@@ -145,14 +213,7 @@ def linked(documents: DataFrame, nodes: DataFrame, pairs: DataFrame, words: int,
     pairs = pairs.join(sizes.toDF("a", "n_a"), "a").join(sizes.toDF("b", "n_b"), "b")
     pairs = stored(pairs.where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")), "pairs")
 
-    @F.pandas_udf("array<long>")
-    def full_set(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: shingles(t, words).view(np.int64))
-
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes.select("node", "doc_id", "text_key"), "node")
-    texts = documents.select(F.col("doc_id").alias("id"), F.md5("text").alias("key"), "text")
-    texts = texts.join(wanted, F.col("id").eqNullSafe(F.col("doc_id")) & F.col("key").eqNullSafe(F.col("text_key")))
-    sets = stored(texts.dropDuplicates(["node"]).select("node", full_set("text").alias("s")), "sets")
+    sets = full_sets(documents, nodes, pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), words)
     both = pairs.join(sets.toDF("b", "s_b"), "b").join(sets.toDF("a", "s_a"), "a")
     shared = both.select("a", "b", "n_a", "n_b", F.size(F.array_intersect("s_a", "s_b")).alias("shared"))
     return stored(shared.where(100 * F.col("shared") >= percent * (F.col("n_a") + F.col("n_b") - F.col("shared"))).select("a", "b"), "links")

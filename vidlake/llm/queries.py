@@ -3,9 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vidlake.llm import language, toxicity
+from vidlake.llm import bpe, language, toxicity
+from vidlake.llm.language_model import score_texts
+from vidlake.llm.licenses import scan_licenses
 from vidlake.llm.near_duplicates import near_duplicates
 from vidlake.llm.packing import pack
+from vidlake.llm.url_filter import filter_urls, url_host, url_path
+from vidlake.llm.vector_search import highest_by_annuli, nearest_by_tree
 from vidlake.sources.tables import read_table
 
 
@@ -42,3 +46,52 @@ def duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
 def pack_documents(spark: SparkSession, root: str) -> DataFrame:
     """All documents as pieces of training sequences of 4,096 tokens."""
     return pack(read_table(spark, root, "documents"))
+
+
+def score_language_model(spark: SparkSession, root: str) -> DataFrame:
+    """Probability of every document; the seventh of them in fold 2 is never learned from."""
+    documents = read_table(spark, root, "documents")
+    return score_texts(documents.select("doc_id", (fold(7) == 2).alias("held_out"), "text"))
+
+
+def encode_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Number and digests of every document's byte-pair tokens and of their decoded text."""
+    documents = read_table(spark, root, "documents")
+    return documents.select("doc_id", bpe.round_trip(F.col("text")).alias("t")).select("doc_id", "t.*")
+
+
+# Hosts and beginnings of paths, with what they decide.
+URL_RULES = {
+    "org/": "allow",
+    "example.org/es/": "block",
+    "example.org/en/1": "block",
+    "com/fr/": "allow",
+    "com/de/": "block",
+}
+
+
+def judge_urls(spark: SparkSession, root: str) -> DataFrame:
+    """Host, path, deciding rule and verdict of every page."""
+    pages = read_table(spark, root, "pages").select("page_id", "url")
+    rules = spark.createDataFrame(list(URL_RULES.items()), "rule string, verdict string")
+    judged = filter_urls(pages, rules).withColumnRenamed("url", "judged_url")
+    joined = pages.join(judged, F.col("url").eqNullSafe(F.col("judged_url")))
+    return joined.select("page_id", "host", "path", "rule", "verdict")
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest neighbours of every twentieth vector among all."""
+    return nearest_by_tree(read_table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0, 20)
+
+
+def highest_products(spark: SparkSession, root: str) -> DataFrame:
+    """The 10 highest whole-number products of every hundredth vector among all."""
+    return highest_by_annuli(read_table(spark, root, "embeddings"), F.col("vec_id") % 100 == 0, 10)
+
+
+def page_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """Licence of every page, a URL's host and path being its place among the files."""
+    path = F.concat(url_host(F.col("url")), url_path(F.col("url")))
+    pages = read_table(spark, root, "pages").select("page_id", path.alias("path"), F.col("html").alias("text"))
+    found = scan_licenses(pages).withColumnRenamed("path", "found_path")
+    return pages.join(found, F.col("path").eqNullSafe(F.col("found_path"))).select("page_id", "path", "license", "score", "licensed_by")
