@@ -10,7 +10,9 @@ best first; the last is cut where the window ends, and its rest seeds the next.
 sequences whose lengths are powers of two, so no padding is needed at all.
 """
 
+import json
 import os
+import re
 from collections.abc import Iterator
 from zlib import crc32
 
@@ -24,7 +26,8 @@ from vidlake.llm.stored import stored
 
 WINDOW = 4096
 SHARD_TOKENS = 1 << 19
-CACHED_WORDS = 400_000
+CACHED_WORDS = 350_000
+_STOP = re.compile(rb"(?<=[a-z])([.,])(?=\s|$)")
 K1, B = 1.2, 0.75
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
@@ -33,7 +36,8 @@ class WordIds(dict):
     """Token ids of words as 16-bit numbers, from the tokenizer at first sight.
 
     The vocabulary splits text at white space before anything else, so a text's
-    ids are those of its words one after another.
+    ids are those of its words one after another.  When many words are known,
+    those not met since the last such moment are forgotten.
     """
 
     def __init__(self, vocabulary_json: str):
@@ -42,26 +46,46 @@ class WordIds(dict):
         self.tokenizer.no_padding()
         if self.tokenizer.get_vocab_size() > 1 << 16:
             raise ValueError("the vocabulary has more than 65,536 ids")
-
-    def learn(self, words: list[bytes]) -> None:
-        unknown = set(words) - self.keys()
-        # A full stop or comma after a plain letter is a token of its own.
-        ended = {w for w in unknown if w[-1:] in b".," and w[-2:-1].isalpha()}
-        new = list(unknown - ended | ({w[:-1] for w in ended} | {w[-1:] for w in ended}) - self.keys())
-        for i in range(0, len(new), 10_000):
-            part = new[i : i + 10_000]
-            found = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in part], add_special_tokens=False)
-            self.update(zip(part, (np.array(e.ids, dtype="<u2").tobytes() for e in found), strict=True))
-        for w in ended:
-            self[w] = self[w[:-1]] + self[w[-1:]]
-        for w in ended:
-            self[w] = self[w[:-1]] + self[w[-1:]]
+        self.special = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.folds_case = self._ids(["ABC"]) == self._ids(["abc"])
+        self.older: dict[bytes, bytes] = {}
+        suffix = json.loads(vocabulary_json)["model"].get("end_of_word_suffix")
+        self.ends_word = np.zeros(1 << 16, dtype=bool)
+        for piece, i in self.tokenizer.get_vocab().items() if suffix else ():
+            self.ends_word[i] = piece.endswith(suffix)
+
+    def _ids(self, texts: list[str]) -> list[bytes]:
+        return [np.array(e.ids, dtype="<u2").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def words(self, text: bytes | None) -> list[bytes]:
+        folded = (text or b"").lower()
+        if not self.folds_case or any(s in folded for s in self.special):
+            return (text or b"").split()
+        # A full stop or comma alone between a letter and white space is a token of its own.
+        return _STOP.sub(rb" \1", folded).split()
+
+    def learn(self, new: list[tuple[bytes, str]]) -> None:
+        # Purely alphabetic words have one word end each, so many can be encoded as one text.
+        plain = [w for w in new if w[1].isalpha()]
+        for i in range(0, len(plain), 500):
+            part = plain[i : i + 500]
+            ids = np.frombuffer(self._ids([" ".join(text for _, text in part)])[0], dtype="<u2")
+            cuts = np.flatnonzero(self.ends_word[ids]) + 1
+            if len(cuts) == len(part):
+                self.update((w, ids[a:b].tobytes()) for (w, _), a, b in zip(part, [0, *cuts[:-1]], cuts, strict=True))
+        rest = [w for w in new if w[0] not in self]
+        for i in range(0, len(rest), 10_000):
+            part = rest[i : i + 10_000]
+            self.update(zip((w for w, _ in part), self._ids([text for _, text in part]), strict=True))
 
     def encode(self, texts: list[bytes | None]) -> list[np.ndarray]:
-        split = [(t or b"").split() for t in texts]
+        split = [self.words(t) for t in texts]
         if len(self) > CACHED_WORDS:
+            self.older = dict(self)
             self.clear()
-        self.learn([w for words in split for w in words])
+        unknown = {w for words in split for w in words} - self.keys()
+        self.update((w, self.older[w]) for w in unknown & self.older.keys())
+        self.learn([(w, w.decode("utf-8", "replace")) for w in unknown - self.older.keys()])
         return [np.frombuffer(b"".join(map(self.__getitem__, words)), dtype="<u2") for words in split]
 
 
