@@ -75,3 +75,12 @@ def test_sample_size_and_repeatability(events):
     k = a.count()
     assert abs(k - 0.01 * n) <= 4 * math.sqrt(0.0099 * n) + 2
     assert spark_rows(a) == spark_rows(approx.sampled_events(events))
+
+
+def test_sample_does_not_depend_on_the_scan_splits(spark, data_dir):
+    samples = []
+    for size in ("64k", "128m"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        samples.append(spark_rows(approx.sampled_events(read_view_events(spark, f"{data_dir}/sf0.01"))))
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert samples[0] == samples[1] and samples[0]

@@ -140,3 +140,11 @@ def test_quarantine_reasons_and_counts(spark, data_dir):
             expected[(r["partition"], r["offset"])] = reason
     got = {(r["partition"], r["offset"]): r["reason"] for r in bad.collect()}
     assert got == expected
+
+
+def test_only_a_payload_of_one_object_decodes(spark):
+    # Deliberately malformed payloads, made up for this test.
+    bad = [b'{"user_id":"a"}{"user_id":"b"}', b'{"user_id":"a"} junk}', b'{"user_id":"a"}] [{"b":2}', b"{'user_id':'a'}", b'[{"user_id":"a"}]']
+    good = [b'{"user_id":"a"}', b' {"user_id":"a","x":{"y":1}} \n', b'{"user_id":"a","x":"}{"}']
+    rows = decode_events(spark.createDataFrame([(v,) for v in bad + good], "value binary")).select("user_id").collect()
+    assert [r[0] for r in rows] == [None] * len(bad) + ["a"] * len(good)

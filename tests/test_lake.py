@@ -95,3 +95,18 @@ def test_restated_keys_resolve_to_the_row_written_last(spark, scratch):
     merged = {tuple(r)[:4]: tuple(r)[4:] for r in merge_restated_metrics(lake.read_metrics(spark, path)).collect()}
     assert merged[key] == (7, 70, 3.5, 2)
     assert len(merged) == 2
+
+
+def test_backfilled_lake_merges_compacts_and_merges_again_in_any_offset_order(spark, scratch):
+    event = '{{"user_id":"u","movie_id":"m","action":"rate","timestamp":"2025-06-02T01:00:00","rating":{},"country":"US","device":"web"}}'
+    schema = "topic string, partition int, offset long, value binary"
+    records = [spark.createDataFrame([("t", 0, o, event.format(r).encode())], schema) for o, r in ((5, 1), (0, 3), (2, 5))]
+    path = f"{scratch}/lake"
+    backfill(decode_events(records[0]), path)
+    merge_records_into_lake(spark, records[0], path)
+    merge_records_into_lake(spark, records[1], path)
+    lake.compact_lake(spark, path)
+    merge_records_into_lake(spark, records[2], path)
+    merge_records_into_lake(spark, records[1], path)
+    row = lake.read_metrics(spark, path).first()
+    assert (row["total_views"], row["avg_rating"]) == (4, 2.5)

@@ -25,13 +25,8 @@ _JSON_SCHEMA = T.StructType(
 )
 
 # Plain JSON only: no single quotes, no NaN/Infinity, no comments.
-_JSON_OPTIONS = {
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": _UNPARSED,
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "allowUnquotedFieldNames": "false",
-}
+_PLAIN_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "allowUnquotedFieldNames": "false"}
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _UNPARSED} | _PLAIN_JSON
 
 # Payload timestamps are UTC text with exactly six fraction digits.
 _ENCODE_OPTIONS = {
@@ -53,15 +48,20 @@ def payload_text(value) -> Column:
 def is_json_object(text, parsed=None) -> Column:
     """True when the text is exactly one JSON object (NULL text gives false).
 
-    With ``parsed`` (the struct of ``parse_payload`` on the same text) the
-    full object check runs only for the few records the parser flagged,
-    since a record it took whole is known to be an object.
+    Parsers stop at the end of the first object.  Text after it shows when the
+    payload is read as the only element of an array and as a field of another
+    object; a map of strings rejects single quotes.  With ``parsed`` (the
+    struct of ``parse_payload`` on the same text) this full check runs only for
+    the few records that the parser flagged or that hold more than one ``}``.
     """
     t = _col(text)
-    whole_object = F.json_object_keys(t).isNotNull()
+    alone = F.json_array_length(F.concat(F.lit("["), t, F.lit("]"))) == 1
+    inside = F.json_object_keys(F.concat(F.lit('{"r":'), t, F.lit("}"))).isNotNull()
+    whole_object = alone & inside & F.json_object_keys(t).isNotNull() & F.from_json(t, "map<string,string>", _PLAIN_JSON).isNotNull()
     if parsed is not None:
         p = _col(parsed)
-        whole_object = p.isNotNull() & (p[_UNPARSED].isNull() | whole_object)
+        one_brace = F.instr(t, "}") == F.length(F.rtrim(t, F.lit(" \t\n\r")))
+        whole_object = p.isNotNull() & ((p[_UNPARSED].isNull() & one_brace) | whole_object)
     ends_with_brace = F.endswith(F.rtrim(t, F.lit(" \t\n\r")), F.lit("}"))
     return F.coalesce(ends_with_brace & whole_object, F.lit(False))
 

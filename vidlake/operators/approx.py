@@ -70,6 +70,7 @@ def approx_top_titles(events: DataFrame, k: int = 10) -> DataFrame:
 
 def sampled_events(events: DataFrame, fraction: float = 0.01, seed: int = 7) -> DataFrame:
     """Bernoulli sample: each row, each copy of a repeated row on its own, is
-    kept with probability ``fraction``; the same seed and input layout give the
-    same rows."""
-    return events.sample(withReplacement=False, fraction=fraction, seed=seed)
+    kept with probability ``fraction``.  A row's place in its file decides, so
+    the same seed and files give the same rows however the scan is split."""
+    place = F.xxhash64(F.col("_metadata.file_name"), F.col("_metadata.row_index"), F.lit(seed))
+    return events.where(F.pmod(place, F.lit(1_000_000)) < round(fraction * 1_000_000))

@@ -80,13 +80,13 @@ def title_retention(spark: SparkSession, root: str) -> DataFrame:
     """Seven-day return of new viewers per title; the newest observed day is
     the newest day with regular traffic, so clock-skewed future events do not
     count as observation time."""
-    from vidlake.operators.models import newest_full_day
+    from vidlake.operators.models import newest_past_day
 
     events_ = _events(spark, root)
     per_day = events_.where("timestamp is not null").groupBy(utc_date("timestamp").alias("event_date")).agg(
         F.count(F.lit(1)).alias("views")
     )
-    return engagement.title_retention(events_, last_day=newest_full_day(per_day))
+    return engagement.title_retention(events_, last_day=newest_past_day(per_day))
 
 
 # ----------------------------------------------------------------------------

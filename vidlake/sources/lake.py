@@ -11,7 +11,7 @@ in a directory), which bounds the rows any one writer task receives.
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from vidlake.schemas import LAKE_PARTITIONS, METRICS_SCHEMA
+from vidlake.schemas import LAKE_PARTITIONS, MERGEABLE_METRICS_SCHEMA, METRICS_SCHEMA
 from vidlake.sources.workspace import new_work_dir, remove_own_dir
 
 # Largest file a single writer task produces inside one directory.
@@ -71,7 +71,7 @@ def read_metrics(spark: SparkSession, path: str, schema=METRICS_SCHEMA) -> DataF
     return df.select(*schema.fieldNames())
 
 
-def compact_lake(spark: SparkSession, path: str, schema=METRICS_SCHEMA) -> None:
+def compact_lake(spark: SparkSession, path: str, schema=MERGEABLE_METRICS_SCHEMA) -> None:
     """Rewrite the lake as one file per partition directory.
 
     The rows are first written, one file per directory, to a staging folder

@@ -30,8 +30,8 @@ def closed_day_metrics(events: DataFrame, lateness: str = DEFAULT_LATENESS) -> D
     timed = events.where(F.col("timestamp").isNotNull()).withWatermark("timestamp", lateness)
     per_day = timed.groupBy(
         F.window("timestamp", "1 day").alias("_day"), "movie_id", "country", "device"
-    ).agg(*_event_measures(mergeable=False))
-    return per_day.select(utc_date(F.col("_day.start")).alias("event_date"), *METRICS_COLUMNS[1:])
+    ).agg(*_event_measures(mergeable=True))
+    return per_day.select(utc_date(F.col("_day.start")).alias("event_date"), *METRICS_COLUMNS[1:], "rating_sum", "rating_count")
 
 
 def live_metrics(events: DataFrame) -> DataFrame:
