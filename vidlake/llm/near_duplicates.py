@@ -119,8 +119,8 @@ def near_duplicates(documents: DataFrame, text: str = "text", doc_id: str = "doc
     members = stored(buckets.join(ends, "bucket"), "buckets")
     pairs = members.select("node", F.explode(F.array("low", "high")).alias("other")).where("node <> other")
     links = linked(documents, nodes, pairs, words, percent)
+    components = connected_components(links)
     for every_pair in (False, True):
-        components = connected_components(links)
         placed = members.join(components, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
         parts = placed.groupBy("bucket", "component").agg(F.count("*").alias("size"))
         largest = parts.groupBy("bucket").agg(F.max(F.struct("size", "component"))["component"].alias("main"), F.count("*").alias("parts"))
@@ -136,8 +136,10 @@ def near_duplicates(documents: DataFrame, text: str = "text", doc_id: str = "doc
             others = placed.groupBy("bucket").agg(some.alias("some")).select("bucket", F.explode("some").alias("o")).select("bucket", "o.*")
             others = others.join(outside.select("bucket", "node", "component"), "bucket")
             left = others.where("component <> other_component").select("node", "other")
-        links = links.union(linked(documents, nodes, left, words, percent))
-    components = connected_components(links)
+        more = linked(documents, nodes, left, words, percent)
+        if not more.isEmpty():
+            links = links.union(more)
+            components = connected_components(links)
 
     named = nodes.join(components, "node", "left").select("set_key", "doc_id", F.coalesce("component", "node").alias("component"))
     names = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
