@@ -6,7 +6,7 @@ import math
 
 import duckdb
 
-TABLES = ["view_events", "event_messages", "metrics_archive", "events"]
+TABLES = ["view_events", "event_messages", "metrics_archive", "events", "titles"]
 
 
 def norm(v):

@@ -47,3 +47,8 @@ def test_title_retention_matches_brute_force(spark, data_dir):
     out = engagement.title_retention(read_view_events(spark, f"{data_dir}/odd"), last_day=last)
     got = {r["movie_id"]: (r["new_viewers"], r["returned_viewers"]) for r in out.collect()}
     assert got == expected
+
+
+def test_completion_rate_matches_sql(spark, data_dir):
+    for folder in ("odd", "sf0.001"):
+        assert_matches_sql(event_jobs.completion_rate(spark, f"{data_dir}/{folder}"), f"{data_dir}/{folder}", event_jobs.COMPLETION_RATE_SQL)

@@ -1,9 +1,13 @@
 import glob
 import os
 
+import pytest
+from pyspark.sql import functions as F
+
 from tests.helpers import spark_rows
 from vidlake.operators.events import decode_events
 from vidlake.operators.metrics import daily_metrics
+from vidlake.plans import lake_jobs
 from vidlake.plans.lake_jobs import backfill, merge_records_into_lake
 from vidlake.schemas import EVENT_COLUMNS, LAKE_PARTITIONS, MERGEABLE_METRICS_SCHEMA, METRICS_COLUMNS
 from vidlake.sources import lake
@@ -110,3 +114,31 @@ def test_backfilled_lake_merges_compacts_and_merges_again_in_any_offset_order(sp
     merge_records_into_lake(spark, records[1], path)
     row = lake.read_metrics(spark, path).first()
     assert (row["total_views"], row["avg_rating"]) == (4, 2.5)
+
+
+def test_rerun_leaves_nothing_of_an_event_that_moved(spark, data_dir, scratch):
+    events = read_view_events(spark, f"{data_dir}/odd").where("timestamp >= '2025-06-01' AND timestamp < '2025-06-04' OR timestamp IS NULL")
+    path = f"{scratch}/lake"
+    backfill(events, path)
+    moved = events.withColumn("country", F.when(F.col("country") != "US", F.col("country")).otherwise("UK"))
+    backfill(moved, path)
+    assert spark_rows(lake.read_metrics(spark, path)) == spark_rows(daily_metrics(moved))
+
+
+@pytest.mark.parametrize("step", ["_note_merge", "_write_merge"])
+def test_merge_cut_off_counts_its_records_once(spark, scratch, monkeypatch, step):
+    event = '{"user_id":"u","movie_id":"m","action":"rate","timestamp":"2025-06-02T01:00:00","rating":4,"country":"US","device":"web"}'
+    records = spark.createDataFrame([("t", 0, 0, event.encode())], "topic string, partition int, offset long, value binary")
+    path = f"{scratch}/lake"
+    backfill(decode_events(records), path)
+
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(lake_jobs, step, stop)
+        with pytest.raises(RuntimeError):
+            merge_records_into_lake(spark, records, path)
+    for _ in range(2):
+        merge_records_into_lake(spark, records, path)
+        assert lake.read_metrics(spark, path).first()["total_views"] == 2

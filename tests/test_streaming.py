@@ -12,12 +12,12 @@ from vidlake.operators.events import decode_events
 from vidlake.operators.metrics import daily_metrics
 from vidlake.operators.reports import kpis
 from vidlake.plans import streams, topic_streams
-from vidlake.schemas import EVENT_SCHEMA, METRIC_KEYS, METRICS_SCHEMA, TOPIC_SCHEMA
+from vidlake.schemas import EVENT_SCHEMA, MERGEABLE_METRICS_SCHEMA, METRIC_KEYS, METRICS_SCHEMA, TOPIC_SCHEMA
 from vidlake.sources import lake
-from vidlake.sources.tables import read_event_messages
+from vidlake.sources.tables import read_event_messages, stream_table
 from vidlake.streaming import metrics as SM
 from vidlake.streaming import topic as ST
-from vidlake.streaming.sinks import read_batches, read_newest_per_key
+from vidlake.streaming.sinks import lake_append_writer, read_batches, read_newest_per_key
 
 UTC = dt.timezone.utc
 
@@ -129,25 +129,42 @@ def test_dedupe_one_batch_matches_brute_force(spark, data_dir):
     assert got == _expected_dedupe(_records(spark, root))
 
 
-def test_dedupe_split_in_broker_order_matches_brute_force(spark, data_dir, scratch):
-    root = f"{data_dir}/odd"
-    table = pq.read_table(f"{root}/event_messages.parquet")
-    ts = table.column("timestamp").to_pylist()
-    median = sorted(ts)[len(ts) // 2]
-    first = [i for i, t in enumerate(ts) if t < median]
-    second = [i for i, t in enumerate(ts) if t >= median]
-    import os
-
-    landing = f"{scratch}/topic"
-    os.makedirs(landing)
-    pq.write_table(table.take(first), f"{landing}/event_messages-1.parquet")
-    pq.write_table(table.take(second), f"{landing}/event_messages-2.parquet")
-    stream = spark.readStream.schema(TOPIC_SCHEMA).option("maxFilesPerTrigger", 1).parquet(landing)
-    write = ST.dedupe_writer(f"{scratch}/out", f"{scratch}/tail", 600, 600)
-    q = stream.writeStream.foreachBatch(write).option("checkpointLocation", f"{scratch}/ck").trigger(availableNow=True).start()
-    SM.run_to_completion(q, True)
-    got = spark_rows(read_batches(spark, f"{scratch}/out", ST.DEDUPED_SCHEMA).select(*ST.DEDUPED_SCHEMA.fieldNames()))
-    assert got == _expected_dedupe(_records(spark, root))
+@pytest.mark.parametrize("order", ["forward", "backward", "partitions"])
+def test_dedupe_in_any_batching_matches_brute_force(spark, data_dir, scratch, order):
+    records = read_event_messages(spark, f"{data_dir}/odd")
+    median = records.agg(F.median(F.unix_micros("timestamp"))).first()[0]
+    first = F.col("partition") == 0 if order == "partitions" else F.unix_micros("timestamp") < median
+    write = ST.payload_slot_writer(f"{scratch}/slots")
+    for batch_id, part in enumerate([~first, first] if order == "backward" else [first, ~first]):
+        write(records.where(part), batch_id)
+    got = spark_rows(ST.first_copies(read_batches(spark, f"{scratch}/slots", ST.SLOT_SCHEMA)))
+    assert got == _expected_dedupe(_records(spark, f"{data_dir}/odd"))
+
+
+def _metrics_row(spark, movie, views, day=dt.date(2025, 6, 2)):
+    row = (day, movie, "US", "web", views, 1, None, 0, None, 0, None)
+    return spark.createDataFrame([row], MERGEABLE_METRICS_SCHEMA).drop("written_by")
+
+
+def test_closed_days_are_added_once_and_leave_other_rows(spark, scratch):
+    path = f"{scratch}/lake"
+    lake.write_metrics(_metrics_row(spark, "landed before", 1), path)
+    write = lake_append_writer(path, "job")
+    batch = _metrics_row(spark, "a", 2).union(_metrics_row(spark, "b", 3))
+    write(batch.where("movie_id = 'a'"), 4)  # as if the first attempt had stopped half-way
+    write(batch, 4)
+    write(batch, 4)
+    assert sorted((r["movie_id"], r["total_views"]) for r in lake.read_metrics(spark, path).collect()) == [("a", 2), ("b", 3), ("landed before", 1)]
+
+
+def test_replay_replaces_the_lake(spark, data_dir, scratch):
+    path = f"{scratch}/lake"
+    lake.write_metrics(_metrics_row(spark, "lost", 1, dt.date(2020, 1, 1)), path)
+    expected = spark_rows(streams.rebuild_lake_from_topic(spark, f"{data_dir}/odd"))
+    for attempt in range(2):
+        events = decode_events(stream_table(spark, f"{data_dir}/odd", "event_messages"))
+        streams.replay_into_lake(events, path, f"{scratch}/checkpoint-{attempt}")
+        assert spark_rows(lake.read_metrics(spark, path)) == expected
 
 
 def test_monitors_match_brute_force(spark, data_dir):

@@ -77,19 +77,22 @@ def device_switching(events: DataFrame) -> DataFrame:
     )
 
 
-def title_retention(events: DataFrame, days: int = 7, last_day=None) -> DataFrame:
+def title_retention(events: DataFrame, days: int = 7, last_day=None, since=None) -> DataFrame:
     """Per title: viewers who first watched it on a day whose return window
     of ``days`` days is fully observed, and how many came back to it within
     that window.
 
     ``last_day`` is the newest observed day (a date or a date column); by
-    default the newest day in the events.
+    default the newest day in the events.  Events stamped before ``since`` are
+    left out: a client whose clock is years behind is no early viewer.
     """
     active = (
         events.where(F.col("user_id").isNotNull() & F.col("movie_id").isNotNull() & F.col("timestamp").isNotNull())
         .select("user_id", "movie_id", utc_date("timestamp").alias("day"))
         .distinct()
     )
+    if since is not None:
+        active = active.where(F.col("day") >= since)
     if last_day is None:
         last_day = active.agg(F.max("day")).scalar()
     first = active.groupBy("user_id", "movie_id").agg(F.min("day").alias("first_day"))
@@ -107,3 +110,27 @@ def title_retention(events: DataFrame, days: int = 7, last_day=None) -> DataFram
         .agg(F.count(F.lit(1)).alias("new_viewers"), F.count("returned").alias("returned_viewers"))
     )
     return per_title.withColumn("retention", F.col("returned_viewers") / F.col("new_viewers"))
+
+
+def completion_rate(events: DataFrame, titles: DataFrame) -> DataFrame:
+    """Per title: plays, and how many of them the viewer stops within its running time.
+
+    Time is cut into slots as long as the title.  A play is completed if its own
+    slot has a later stop, or if the next slot's first stop is near enough, so
+    each play meets two aggregated rows instead of all stops of its viewer.
+    Titles of unknown length have no completed plays and no rate (NULL).
+    """
+    known = F.col("user_id").isNotNull() & F.col("movie_id").isNotNull() & F.col("timestamp").isNotNull()
+    marks = events.where(F.col("action").isin("play", "stop") & known)
+    lengths = titles.where("length_seconds >= 1").select("movie_id", (F.col("length_seconds").cast("long") * 1_000_000).alias("length"))
+    marks = marks.select("user_id", "movie_id", "action", F.unix_micros("timestamp").alias("at")).join(lengths, "movie_id", "left")
+    marks = marks.withColumn("slot", F.floor(F.col("at") / F.col("length")))
+    key = ["user_id", "movie_id", "slot"]
+    plays = marks.where("action = 'play'").groupBy(*key, "at", "length").agg(F.count("*").alias("n"))
+    stops = marks.where("action = 'stop' AND length IS NOT NULL").groupBy(*key).agg(F.min("at").alias("first"), F.max("at").alias("last"))
+    following = stops.select("user_id", "movie_id", (F.col("slot") - 1).alias("slot"), F.col("first").alias("next"))
+    met = plays.join(stops.drop("first"), key, "left").join(following, key, "left")
+    done = F.coalesce(F.col("last") > F.col("at"), F.lit(False)) | F.coalesce(F.col("next") <= F.col("at") + F.col("length"), F.lit(False))
+    completed = F.sum(F.when(F.col("length").isNotNull(), F.when(done, F.col("n")).otherwise(0)))
+    per_title = met.groupBy("movie_id").agg(F.sum("n").alias("plays"), completed.alias("completed"))
+    return per_title.withColumn("completion_rate", F.col("completed") / F.col("plays"))

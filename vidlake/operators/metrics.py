@@ -66,13 +66,15 @@ def combine_metrics(*parts: DataFrame) -> DataFrame:
     """
     union = parts[0]
     for p in parts[1:]:
-        union = union.unionByName(p)
+        union = union.unionByName(p, allowMissingColumns=True)
+    written_by = [F.max("written_by").alias("written_by")] if "written_by" in union.columns else []
     out = union.groupBy(*METRIC_KEYS).agg(
         F.sum("total_views").cast("bigint").alias("total_views"),
         F.sum("total_duration").cast("bigint").alias("total_duration"),
         F.sum("watchlist_count").cast("bigint").alias("watchlist_count"),
         F.sum("rating_sum").cast("bigint").alias("rating_sum"),
         F.sum("rating_count").cast("bigint").alias("rating_count"),
+        *written_by,
     )
     return out.select(
         *METRIC_KEYS,
@@ -82,6 +84,7 @@ def combine_metrics(*parts: DataFrame) -> DataFrame:
         "watchlist_count",
         "rating_sum",
         "rating_count",
+        *(["written_by"] if written_by else []),
     )
 
 

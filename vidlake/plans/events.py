@@ -1,11 +1,13 @@
 """Jobs over landed viewing events (``view_events``)."""
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vidlake.operators import activity, approx, engagement, events, metrics, quality, reports, sessions
 from vidlake.functions.time import utc_date
-from vidlake.sources.tables import read_view_events
+from vidlake.sources.tables import read_metrics_archive, read_table, read_view_events
 
 
 def _events(spark: SparkSession, root: str) -> DataFrame:
@@ -86,7 +88,15 @@ def title_retention(spark: SparkSession, root: str) -> DataFrame:
     per_day = events_.where("timestamp is not null").groupBy(utc_date("timestamp").alias("event_date")).agg(
         F.count(F.lit(1)).alias("views")
     )
-    return engagement.title_retention(events_, last_day=newest_past_day(per_day))
+    # The archive's first day is the first on which anything was measured.
+    opened = read_metrics_archive(spark, root).agg(F.min("event_date")).scalar()
+    since = F.coalesce(opened, F.lit(dt.date(1, 1, 1)))
+    return engagement.title_retention(events_, last_day=newest_past_day(per_day), since=since)
+
+
+def completion_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Share of plays stopped within the title's running time, per title."""
+    return engagement.completion_rate(_events(spark, root), read_table(spark, root, "titles"))
 
 
 # ----------------------------------------------------------------------------
@@ -172,3 +182,14 @@ WITH p AS (
 SELECT event_date, count(*) AS active_pairs, count(*) FILTER (WHERE devices > 1) AS switching_pairs,
        count(DISTINCT user_id) FILTER (WHERE devices > 1) AS switching_viewers
 FROM p GROUP BY event_date"""
+
+COMPLETION_RATE_SQL = """
+WITH e AS (SELECT user_id, movie_id, action, "timestamp" AS t FROM view_events
+           WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND "timestamp" IS NOT NULL),
+     p AS (SELECT e.*, length_seconds AS l FROM e LEFT JOIN titles USING (movie_id) WHERE action = 'play'),
+     j AS (SELECT movie_id, l, EXISTS (SELECT 1 FROM e s WHERE s.action = 'stop' AND s.user_id = p.user_id
+             AND s.movie_id = p.movie_id AND s.t > p.t AND s.t <= p.t + to_seconds(p.l)) AS done FROM p)
+SELECT movie_id, count(*) AS plays,
+       CAST(sum(CASE WHEN l >= 1 THEN CAST(done AS INTEGER) END) AS BIGINT) AS completed,
+       sum(CASE WHEN l >= 1 THEN CAST(done AS INTEGER) END) / count(*) AS completion_rate
+FROM j GROUP BY movie_id"""

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vidlake.operators.events import decode_events
 from vidlake.plans.events import DAILY_METRICS_SQL
-from vidlake.schemas import METRIC_KEYS, METRICS_SCHEMA
+from vidlake.schemas import MERGEABLE_METRICS_SCHEMA, METRIC_KEYS, METRICS_SCHEMA
 from vidlake.sources import lake
 from vidlake.sources.tables import stream_table
 from vidlake.sources.workspace import new_work_dir, streaming_session
@@ -60,9 +60,21 @@ def daily_catchup_run(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rebuild_lake_from_topic(spark: SparkSession, root: str) -> DataFrame:
-    """Replay the topic from its earliest records into a fresh lake and a
-    fresh checkpoint."""
-    return _closed_days(spark, _topic_events(spark, root), once=True)
+    """Lake replayed from the earliest topic records, with a new checkpoint."""
+    lake_path = new_work_dir(spark, "lake")
+    replay_into_lake(_topic_events(spark, root), lake_path, new_work_dir(spark, "checkpoint"))
+    return lake.read_metrics(spark, lake_path)
+
+
+def replay_into_lake(events: DataFrame, lake_path: str, checkpoint: str) -> None:
+    """Put the closed days of a whole event stream in place of a lake's contents.
+
+    The old lake stays until the replay is complete.  ``checkpoint`` must be new;
+    the continuous job can go on from it.
+    """
+    spark, staging = events.sparkSession, new_work_dir(events.sparkSession, "replayed-lake")
+    SM.run_to_completion(SM.start_closed_day_job(events, staging, checkpoint, once=True), True)
+    lake.replace_lake(lake.read_metrics(spark, staging, MERGEABLE_METRICS_SCHEMA), lake_path)
 
 
 def live_metrics_stream(spark: SparkSession, root: str) -> DataFrame:

@@ -59,9 +59,15 @@ def payload_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 
 def publish_records(spark: SparkSession, root: str) -> DataFrame:
-    """The records a publish of the landed events hands to the topic: no key,
-    the JSON payload, the topic name (see ``vidlake.sources.kafka``)."""
-    from vidlake.sources.kafka import topic_records
+    """Publish the landed events and return the records as they were delivered.
+
+    They go to a folder that stands for the topic; ``kafka.publish_events``
+    sends the same records to a broker.
+    """
+    from vidlake.sources.kafka import publish_to_folder
     from vidlake.sources.tables import read_view_events
+    from vidlake.sources.workspace import new_work_dir
 
-    return topic_records(read_view_events(spark, root))
+    path = new_work_dir(spark, "published")
+    publish_to_folder(read_view_events(spark, root), path)
+    return spark.read.schema("key binary, value binary, topic string").parquet(path)

@@ -58,10 +58,9 @@ def land_topic_events(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_dedupe_payloads(spark: SparkSession, root: str) -> DataFrame:
     """Topic records without producer redeliveries."""
-    out, tail, checkpoint = (new_work_dir(spark, n) for n in ("deduped", "dedupe-tail", "checkpoint"))
-    write = ST.dedupe_writer(out, tail, ST.REDELIVERY_WINDOW_SECONDS, lateness_seconds=600)
-    _run(_records(spark, root).writeStream.foreachBatch(write), checkpoint)
-    return read_batches(spark, out, ST.DEDUPED_SCHEMA).select(*ST.DEDUPED_SCHEMA.fieldNames())
+    out, checkpoint = new_work_dir(spark, "payload-slots"), new_work_dir(spark, "checkpoint")
+    _run(_records(spark, root).writeStream.foreachBatch(ST.payload_slot_writer(out)), checkpoint)
+    return ST.first_copies(read_batches(spark, out, ST.SLOT_SCHEMA))
 
 
 def _snapshot(spark: SparkSession, result: DataFrame, schema: T.StructType, name: str, writer=None) -> DataFrame:

@@ -59,12 +59,14 @@ METRICS_COLUMNS = [f.name for f in METRICS_SCHEMA.fields]
 LAKE_PARTITIONS = ["event_date", "country", "device"]
 
 # Mergeable form of a metrics row: the mean rating is carried as its sum and
-# count so that two partial aggregates of one key combine exactly.
+# count so that two partial aggregates of one key combine exactly.  Rows of a
+# streaming job also name the batch that wrote them.
 MERGEABLE_METRICS_SCHEMA = T.StructType(
     METRICS_SCHEMA.fields
     + [
         T.StructField("rating_sum", T.LongType(), True),
         T.StructField("rating_count", T.LongType(), True),
+        T.StructField("written_by", T.StringType(), True),
     ]
 )
 

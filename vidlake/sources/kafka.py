@@ -59,6 +59,11 @@ def sink_options(servers: str) -> dict:
     }
 
 
+def publish_to_folder(events: DataFrame, path: str, topic: str = TOPIC) -> None:
+    """Deliver the same records to a folder of Parquet files, where no broker is at hand."""
+    topic_records(events, topic).write.mode("append").parquet(path)
+
+
 def publish_events(events: DataFrame, servers: str, topic: str = TOPIC) -> None:
     """Send every event as one unkeyed JSON record (batch write)."""
     writer = topic_records(events, topic).write.format("kafka")

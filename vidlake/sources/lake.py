@@ -10,9 +10,10 @@ in a directory), which bounds the rows any one writer task receives.
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vidlake.schemas import LAKE_PARTITIONS, MERGEABLE_METRICS_SCHEMA, METRICS_SCHEMA
-from vidlake.sources.workspace import new_work_dir, remove_own_dir
+from vidlake.sources.workspace import materialised, path_exists
 
 # Largest file a single writer task produces inside one directory.
 MAX_RECORDS_PER_FILE = 5_000_000
@@ -55,6 +56,45 @@ def replace_metrics_partitions(metrics: DataFrame, path: str, max_records: int =
     _writer(metrics, max_records).option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(path)
 
 
+def replace_lake(metrics: DataFrame, path: str) -> None:
+    """Write metrics in place of everything the lake holds."""
+    _writer(metrics).option("partitionOverwriteMode", "static").mode("overwrite").parquet(path)
+
+
+def replace_days(metrics: DataFrame, path: str) -> None:
+    """Write metrics in place of all rows that the lake holds of their days.
+
+    Directories with new rows are replaced together.  A day that also has other
+    directories, for example of a country that a rerun no longer finds, is
+    written as a whole instead, which removes them.
+    """
+    spark = metrics.sparkSession
+    if not path_exists(spark, path):
+        return replace_metrics_partitions(metrics, path)
+    staged = materialised(metrics, "lake-staging")
+    kept = partition_keys(on_days(read_metrics(spark, path), days_of(staged)))
+    new = partition_keys(staged)
+    outdated = days_of(kept.join(new, [kept[c].eqNullSafe(new[c]) for c in LAKE_PARTITIONS], "left_anti"))
+    for day in outdated:
+        name = "__HIVE_DEFAULT_PARTITION__" if day is None else day
+        rows = _by_directory(on_days(staged, [day])).drop("event_date").write.partitionBy(*LAKE_PARTITIONS[1:])
+        rows = rows.option("compression", "snappy").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+        rows.option("partitionOverwriteMode", "static").mode("overwrite").parquet(f"{path}/event_date={name}")
+    others = [day for day in days_of(staged) if day not in outdated]
+    replace_metrics_partitions(on_days(staged, others), path)
+
+
+def days_of(metrics: DataFrame) -> list:
+    """The distinct days of a metrics frame; None stands for rows without one."""
+    return [r["event_date"] for r in metrics.select("event_date").distinct().collect()]
+
+
+def on_days(metrics: DataFrame, days: list) -> DataFrame:
+    """Rows of the given days; on the lake only their directories are read."""
+    named = F.col("event_date").isin([day for day in days if day is not None])
+    return metrics.where(named | F.col("event_date").isNull() if None in days else named)
+
+
 def read_metrics(spark: SparkSession, path: str, schema=METRICS_SCHEMA) -> DataFrame:
     """Load the lake with a fixed schema, columns in schema order.
 
@@ -72,18 +112,16 @@ def read_metrics(spark: SparkSession, path: str, schema=METRICS_SCHEMA) -> DataF
 
 
 def compact_lake(spark: SparkSession, path: str, schema=MERGEABLE_METRICS_SCHEMA) -> None:
-    """Rewrite the lake as one file per partition directory.
+    """Rewrite each directory that holds several files as one file.
 
-    The rows are first written, one file per directory, to a staging folder
-    of this run; each directory of the lake is then swapped for its compacted
-    copy by a dynamic partition overwrite, whose commit moves whole
-    directories, so a reader sees either the old files or the new one.
+    The rows are first written to a staging folder, so none is lost if the job
+    stops.  Parquet folders have no atomic swap: while a directory is replaced,
+    a reader can find it empty for a moment.
     """
-    staging = new_work_dir(spark, "compaction-staging")
-    current = read_metrics(spark, path, schema)
-    _writer(current, max_records=0).mode("errorifexists").parquet(staging)
-    replace_metrics_partitions(read_metrics(spark, staging, schema), path, max_records=0)
-    remove_own_dir(spark, staging)
+    files = read_metrics(spark, path, schema).select(*LAKE_PARTITIONS, F.col("_metadata.file_path").alias("file")).distinct()
+    crowded = files.groupBy(*LAKE_PARTITIONS).agg(F.count("*").alias("files")).where("files > 1").select(*LAKE_PARTITIONS)
+    rows = restrict_to_partitions(read_metrics(spark, path, schema), crowded)
+    replace_metrics_partitions(materialised(rows, "compaction-staging"), path, max_records=0)
 
 
 def partition_keys(metrics: DataFrame) -> DataFrame:
@@ -92,9 +130,5 @@ def partition_keys(metrics: DataFrame) -> DataFrame:
 
 
 def restrict_to_partitions(lake: DataFrame, keys: DataFrame) -> DataFrame:
-    """Lake rows whose directory is one of ``keys`` (NULL equal to NULL).
-
-    A semi join on the partition columns, which Spark can turn into dynamic
-    partition pruning of the lake scan.
-    """
+    """Lake rows whose directory is one of ``keys`` (NULL equal to NULL)."""
     return lake.join(keys, [lake[c].eqNullSafe(keys[c]) for c in LAKE_PARTITIONS], "left_semi")

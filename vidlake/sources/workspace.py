@@ -8,7 +8,7 @@ unique sub-folder.
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def work_root(spark: SparkSession) -> str:
@@ -34,10 +34,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def remove_own_dir(spark: SparkSession, path: str) -> None:
-    """Delete a folder this process created earlier in the same run."""
-    p, fs = _fs(spark, path)
-    fs.delete(p, True)
+def materialised(df: DataFrame, name: str) -> DataFrame:
+    """The frame's rows, computed once and read back from a working folder.
+
+    The folder stays until the cluster's usual clean-up of its checkpoint
+    directory, as lazy results may still read it.
+    """
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def streaming_session(spark: SparkSession, state_partitions: int | None = None) -> SparkSession:

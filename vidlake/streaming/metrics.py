@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from vidlake.functions.time import utc_date
 from vidlake.operators.metrics import _event_measures, daily_metrics
 from vidlake.schemas import METRICS_COLUMNS
-from vidlake.streaming.sinks import batch_folder_writer, lake_partition_writer
+from vidlake.streaming.sinks import batch_folder_writer, lake_append_writer
 
 DEFAULT_LATENESS = "1 hour"
 
@@ -56,7 +56,7 @@ def start_closed_day_job(
     writer = (
         closed_day_metrics(events, lateness)
         .writeStream.outputMode("append")
-        .foreachBatch(lake_partition_writer(lake_path))
+        .foreachBatch(lake_append_writer(lake_path, checkpoint))
         .option("checkpointLocation", checkpoint)
     )
     if query_name:

@@ -4,21 +4,30 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vidlake.schemas import MERGEABLE_METRICS_SCHEMA, METRIC_KEYS
 from vidlake.sources import lake
+from vidlake.sources.workspace import materialised
 
 BATCH_COLUMN = "batch_id"
 
 
-def lake_partition_writer(lake_path: str):
-    """foreachBatch function: replace the lake directories a batch covers.
+def lake_append_writer(lake_path: str, run: str):
+    """foreachBatch function: add each batch's metrics to the lake once.
 
-    In append mode a closed day is emitted whole in one micro-batch, so the
-    directories of different batches never overlap, and a replayed batch
-    rewrites exactly what it wrote before.
+    Rows already in the lake stay.  New rows carry the name of the run, the same
+    after every restart, and of the batch; a replayed batch adds only those that
+    it had not written before it stopped.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        lake.replace_metrics_partitions(batch, lake_path)
+        name = f"{run}#{batch_id}"
+        rows = materialised(batch.withColumn("written_by", F.lit(name)), "closed-days")
+        days = lake.days_of(rows)
+        if not days:
+            return
+        there = lake.on_days(lake.read_metrics(batch.sparkSession, lake_path, MERGEABLE_METRICS_SCHEMA), days)
+        there = there.where(F.col("written_by") == name)
+        lake.write_metrics(rows.join(there, [rows[c].eqNullSafe(there[c]) for c in METRIC_KEYS], "left_anti"), lake_path)
 
     return write
 

@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from vidlake.functions.time import utc_date
 from vidlake.operators.events import decode_events
 from vidlake.operators.reports import kpis
-from vidlake.streaming.sinks import BATCH_COLUMN, batch_folder_writer, rank_within, read_batches
+from vidlake.streaming.sinks import batch_folder_writer, rank_within
 
 DEFAULT_LATENESS = "1 hour"
 
@@ -29,88 +29,67 @@ def landed_topic_events(records: DataFrame) -> DataFrame:
 
 REDELIVERY_WINDOW_SECONDS = 600
 
-_TAIL_SCHEMA = T.StructType(
+SLOT_SCHEMA = T.StructType(
     [
         T.StructField("value", T.BinaryType(), True),
-        T.StructField("timestamp", T.TimestampType(), True),
-        T.StructField("partition", T.IntegerType(), True),
-        T.StructField("offset", T.LongType(), True),
+        T.StructField("slot", T.LongType(), True),
+        T.StructField(
+            "first",
+            T.StructType(
+                [
+                    T.StructField("timestamp", T.TimestampType(), True),
+                    T.StructField("partition", T.IntegerType(), True),
+                    T.StructField("offset", T.LongType(), True),
+                ]
+            ),
+            True,
+        ),
+        T.StructField("last", T.TimestampType(), True),
     ]
 )
 
 
-def first_copies(records: DataFrame, window_seconds: int = REDELIVERY_WINDOW_SECONDS, carry=()) -> DataFrame:
-    """Records with a non-NULL value that are not redeliveries.
+def payload_slots(records: DataFrame, window_seconds: int = REDELIVERY_WINDOW_SECONDS) -> DataFrame:
+    """Per payload and window-long slot of broker time: the first record and the
+    last time.  Records without a payload stay rows of their own.
 
-    A record is a redelivery when an identical value comes earlier in
-    (timestamp, partition, offset) order at most ``window_seconds`` before
-    it.  Rows are bucketed by payload and window-sized time slot: inside a
-    slot every row after the first is within the window of the row before
-    it, so only a slot's first row can be kept, and it is kept unless the
-    previous slot's last copy is close enough.  Both facts are partial
-    aggregates per (payload, slot), so no payload -- however often it is
-    repeated -- is ever gathered in one task, and no row is joined back.
-    ``carry`` names extra columns taken along with each slot's first row.
+    Slots are partial aggregates: those of several batches fold into those of
+    all records, whatever order the records arrive in.
     """
-    width = window_seconds * 1_000_000
-    slotted = records.where(F.col("value").isNotNull()).select(
-        "value",
-        F.floor(F.unix_micros("timestamp") / F.lit(width)).alias("_slot"),
-        F.struct("timestamp", "partition", "offset", *carry).alias("_order"),
-    )
-    slots = slotted.groupBy("value", "_slot").agg(F.min("_order").alias("_first"), F.max("_order.timestamp").alias("_last"))
-    previous = slots.select("value", (F.col("_slot") + 1).alias("_slot"), F.col("_last").alias("_prev_last"))
-    judged = slots.join(previous, ["value", "_slot"], "left")
-    gap = F.unix_micros("_first.timestamp") - F.unix_micros("_prev_last")
-    kept = judged.where(F.col("_prev_last").isNull() | (gap > F.lit(width)))
-    return kept.select(
-        F.col("_first.partition").alias("partition"),
-        F.col("_first.offset").alias("offset"),
-        F.col("_first.timestamp").alias("timestamp"),
-        "value",
-        *[F.col(f"_first.{c}").alias(c) for c in carry],
-    )
+    order = F.struct("timestamp", "partition", "offset")
+    slot = F.floor(F.unix_micros("timestamp") / F.lit(window_seconds * 1_000_000))
+    filled = records.where(F.col("value").isNotNull()).groupBy("value", slot.alias("slot"))
+    slots = filled.agg(F.min(order).alias("first"), F.max("timestamp").alias("last"))
+    empty = records.where(F.col("value").isNull())
+    return slots.unionByName(empty.select("value", F.lit(None).cast("long").alias("slot"), order.alias("first"), F.col("timestamp").alias("last")))
 
 
-def dedupe_writer(out_root: str, tail_root: str, window_seconds: int, lateness_seconds: int):
-    """foreachBatch function: drop redeliveries of one micro-batch.
+def first_copies(slots: DataFrame, window_seconds: int = REDELIVERY_WINDOW_SECONDS) -> DataFrame:
+    """Records that are not redeliveries, from the payload slots of any number of batches.
 
-    The records of the last ``window_seconds + lateness_seconds`` of broker
-    time are kept as a small tail table per batch id; each batch is judged
-    together with the previous batch's tail, so copies split across batches
-    are found, and the tail is all the state there is.
+    A record is a redelivery when an identical value comes earlier in
+    (timestamp, partition, offset) order at most ``window_seconds`` before it.
+    Inside a slot every record after the first is that close to the one before
+    it, so only a slot's first can be kept, and it is kept unless the previous
+    slot's last copy is close enough.
     """
+    filled = slots.where(F.col("value").isNotNull()).groupBy("value", "slot")
+    filled = filled.agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    previous = filled.select("value", (F.col("slot") + 1).alias("slot"), F.col("last").alias("before"))
+    gap = F.unix_micros("first.timestamp") - F.unix_micros("before")
+    kept = filled.join(previous, ["value", "slot"], "left").where(F.col("before").isNull() | (gap > window_seconds * 1_000_000))
+    kept = kept.select("first", "value").unionByName(slots.where(F.col("value").isNull()).select("first", "value"))
+    return kept.select("first.partition", "first.offset", "first.timestamp", "value")
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch = batch.select("partition", "offset", "timestamp", "value").persist()
-        tails = read_batches(spark, tail_root, _TAIL_SCHEMA).where(F.col(BATCH_COLUMN) < batch_id)
-        newest = tails.agg(F.max(BATCH_COLUMN)).scalar()
-        tail = tails.where(F.col(BATCH_COLUMN) == newest).select(*_TAIL_SCHEMA.fieldNames())
-        seen = tail.withColumn("_new", F.lit(False)).unionByName(
-            batch.select(*_TAIL_SCHEMA.fieldNames()).withColumn("_new", F.lit(True))
-        )
-        kept = first_copies(seen, window_seconds, carry=("_new",)).where("_new").drop("_new")
-        kept = kept.unionByName(batch.where(F.col("value").isNull()))
-        kept.write.mode("overwrite").parquet(f"{out_root}/{BATCH_COLUMN}={batch_id}")
-        horizon = seen.agg(F.max("timestamp")).scalar()
-        keep_from = horizon - F.expr(f"INTERVAL {window_seconds + lateness_seconds} SECONDS")
-        seen.where(F.col("value").isNotNull() & (F.col("timestamp") >= keep_from)).select(
-            *_TAIL_SCHEMA.fieldNames()
-        ).write.mode("overwrite").parquet(f"{tail_root}/{BATCH_COLUMN}={batch_id}")
-        batch.unpersist()
 
-    return write
+def payload_slot_writer(root: str):
+    """foreachBatch function: store the payload slots of each micro-batch."""
+    store = batch_folder_writer(root)
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        store(payload_slots(batch), batch_id)
 
-DEDUPED_SCHEMA = T.StructType(
-    [
-        T.StructField("partition", T.IntegerType(), True),
-        T.StructField("offset", T.LongType(), True),
-        T.StructField("timestamp", T.TimestampType(), True),
-        T.StructField("value", T.BinaryType(), True),
-    ]
-)
+    return write
 
 
 # ----------------------------------------------------------------- monitors
