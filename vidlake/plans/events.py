@@ -1,7 +1,5 @@
 """Jobs over landed viewing events (``view_events``)."""
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -90,7 +88,7 @@ def title_retention(spark: SparkSession, root: str) -> DataFrame:
     )
     # The archive's first day is the first on which anything was measured.
     opened = read_metrics_archive(spark, root).agg(F.min("event_date")).scalar()
-    since = F.coalesce(opened, F.lit(dt.date(1, 1, 1)))
+    since = F.coalesce(opened, F.lit("0001-01-01").cast("date"))
     return engagement.title_retention(events_, last_day=newest_past_day(per_day), since=since)
 
 
