@@ -53,6 +53,9 @@ def test_batch_jobs_stay_in_the_jvm(spark, data_dir):
         assert "Python" not in plan and "ArrowEval" not in plan
 
 
-def test_json_is_parsed_once_per_record(spark, data_dir):
+def test_events_are_parsed_once_per_record(spark, data_dir):
+    """The other parse is the strict check, which only flagged records reach."""
     plan = _plan(decode_events(read_event_messages(spark, f"{data_dir}/sf0.01")))
-    assert plan.count("from_json") == 1
+    assert plan.count("from_json(StructField") == 1
+    assert plan.count("from_json(MapType") == 1
+    assert plan.count("from_json") == 2
