@@ -59,6 +59,17 @@ def test_packing_places_every_id_once_without_padding(spark, odd_texts):
     assert pack(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_similar_documents_share_windows_among_many_shards(spark):
+    rng = random.Random(11)
+    # Made-up texts on 40 subjects; half of their words belong to the subject.
+    subjects = [["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=7)) for _ in range(12)] for _ in range(40)]
+    rows = [(i, " ".join(rng.choice(rng.choice([WORDS, subjects[i % 40]])) for _ in range(60)), "x") for i in range(2400)]
+    pieces = pack(spark.createDataFrame(rows, DOCS), window=1024, shard_tokens=1 << 13).toPandas()
+    assert pieces["length"].sum() > 20 * (1 << 13)
+    alike = [(s["doc_id"] % 40).value_counts(normalize=True).iloc[0] for _, s in pieces.groupby("sequence_id") if s["length"].sum() == 1024]
+    assert np.mean(alike) > 0.6
+
+
 def test_near_duplicates_equal_brute_force(spark):
     rng = random.Random(3)
     base = sentence(rng, 60).split()

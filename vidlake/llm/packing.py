@@ -2,12 +2,19 @@
 
 Texts are tokenised with a vocabulary file, each followed by an end token, and
 cut into segments of at most ``window`` tokens.  A full segment is a sequence
-of its own; the shorter rests are dealt to shards of a bounded number of
-tokens.  Every shard has a BM25 inverted index over token ids, with document
-frequencies taken over the whole corpus.  A seed document opens a window, and
-the index returns its nearest unused neighbours, which fill the window greedily,
-best first; the last is cut where the window ends, and its rest seeds the next.  What is left at the end of a shard is cut into
-sequences whose lengths are powers of two, so no padding is needed at all.
+of its own; the shorter rests are put in an order that brings similar ones
+together, and cut into shards of a bounded number of tokens.  Every shard has a
+BM25 inverted index over token ids, with document frequencies taken over the
+whole corpus.  A seed document opens a window, and the index returns its nearest
+unused neighbours, which fill the window greedily, best first; the last is cut
+where the window ends, and its rest seeds the next.  What is left at the end of
+a shard is cut into sequences whose lengths are powers of two, so no padding is
+needed at all.
+
+The order is that of a few tokens drawn from each text, by a weighted MinHash:
+two texts draw the same token as often as their TF-IDF weights overlap, however
+many other texts there are.  Texts that share their first token are ordered by
+the next, so a group larger than a shard is cut between its less similar parts.
 """
 
 import json
@@ -18,6 +25,7 @@ from zlib import crc32
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -29,6 +37,7 @@ SHARD_TOKENS = 1 << 19
 CACHED_WORDS = 350_000
 _STOP = re.compile(rb"(?<=[a-z])([.,])(?=\s|$)")
 K1, B = 1.2, 0.75
+DRAWS = 3  # tokens of 16 bits, which fit in a long
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
@@ -129,6 +138,20 @@ def document_frequencies(pieces: DataFrame, size: int) -> tuple[np.ndarray, int]
     return df[:-1], int(df[-1])
 
 
+def likeness_key(ids: np.ndarray, idf: np.ndarray, luck: np.ndarray) -> int:
+    """The tokens that a text draws, one for each row of ``luck``, as one number.
+
+    ``luck`` has exponentially distributed numbers for every token.  The token with
+    the smallest one for its weight is drawn.
+    """
+    tokens, counts = np.unique(ids, return_counts=True)
+    weights = idf[tokens] * (1 + np.log(counts))
+    key = 0
+    for row in luck:
+        key = key << 16 | int(tokens[np.argmin(row[tokens] / weights)])
+    return key
+
+
 class Bm25Index:
     """Inverted index of one shard: for each token id the documents that hold it, with their BM25 weights."""
 
@@ -194,7 +217,7 @@ def powers_of_two(pieces: list[tuple[int, int, int]]) -> Iterator[list[tuple[int
             yield sequence
 
 
-def pack(documents: DataFrame, tokenizer: str | None = None, end_id: int = 2, window: int = WINDOW) -> DataFrame:
+def pack(documents: DataFrame, tokenizer: str | None = None, end_id: int = 2, window: int = WINDOW, shard_tokens: int = SHARD_TOKENS) -> DataFrame:
     """One row for each piece of a document (doc_id, text): where it begins in its
     document, and its sequence and offset there.
 
@@ -202,6 +225,7 @@ def pack(documents: DataFrame, tokenizer: str | None = None, end_id: int = 2, wi
     default word_bpe_49k.json in $TOKENIZER_DIR.  Null and empty texts are a
     lone end token.  Rows are packed one by one, so repeated ids and rows keep
     pieces of their own; null ids stay null.  An empty table gives no pieces.
+    ``shard_tokens`` is how many tokens are searched for neighbours at a time.
     """
     with open(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
         vocabulary = f.read()
@@ -214,19 +238,25 @@ def pack(documents: DataFrame, tokenizer: str | None = None, end_id: int = 2, wi
     idf = np.log(1 + (count - df + 0.5) / (df + 0.5))
     tokens = pieces.where(~full).agg(F.sum(F.length("ids") / 2).alias("tokens"), F.count("*").alias("rows")).first()
     mean_length = (tokens["tokens"] or 1) / max(1, tokens["rows"])
-    shards = int((tokens["tokens"] or 0) // SHARD_TOKENS) + 1
+    ranges = int((tokens["tokens"] or 0) // (2 * shard_tokens)) + 1
+    # A token of one text only brings nothing together.
+    shared = np.where(df > 1, idf, 1e-9)
+    luck = np.random.default_rng(0).exponential(size=(DRAWS, size))
 
     def whole(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for p in batches:
             crc = [crc32(np.frombuffer(i, dtype="<u2").astype("<u4").tobytes()) for i in p["ids"]]
             yield p[["doc_id", "start", "doc_tokens"]].assign(length=window, ids_crc32=crc, sequence_id=2 * p["piece"], offset=0)
 
-    def packed(shard: pd.DataFrame) -> pd.DataFrame:
-        shard = shard.sort_values("piece", ignore_index=True)
+    @F.pandas_udf("long")
+    def likeness(ids: pd.Series) -> pd.Series:
+        return ids.map(lambda i: likeness_key(np.frombuffer(i, dtype="<u2"), shared, luck)).astype("int64")
+
+    def packed(shard: pd.DataFrame, first_name: int) -> pd.DataFrame:
         documents = [np.frombuffer(i, dtype="<u2") for i in shard["ids"]]
         rows = []
-        for sequence in fill_windows(documents, Bm25Index(documents, idf, mean_length), window):
-            name, offset = len(rows), 0
+        for name, sequence in enumerate(fill_windows(documents, Bm25Index(documents, idf, mean_length), window), first_name):
+            offset = 0
             for k, start, length in sequence:
                 crc = crc32(documents[k][start : start + length].astype("<u4").tobytes())
                 rows.append((k, start, length, crc, name, offset))
@@ -240,10 +270,24 @@ def pack(documents: DataFrame, tokenizer: str | None = None, end_id: int = 2, wi
                 "length": out["length"],
                 "ids_crc32": out["ids_crc32"],
                 "doc_tokens": of["doc_tokens"],
-                "sequence_id": 2 * ((int(shard["shard"].iloc[0]) << 32) + out["name"]) + 1,
+                "sequence_id": 2 * out["name"] + 1,
                 "offset": out["offset"],
             }
         )
 
-    rests = pieces.where(~full).withColumn("shard", F.pmod(F.xxhash64("piece"), F.lit(shards)))
-    return pieces.where(full).mapInPandas(whole, PIECES).union(rests.groupBy("shard").applyInPandas(packed, PIECES))
+    def in_shards(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        name, waiting, size = TaskContext.get().partitionId() << 32, [], 0
+        for batch in batches:
+            ends = size + (batch["ids"].map(len) // 2).cumsum()
+            for number, part in batch.groupby(ends // shard_tokens):
+                if number and waiting:
+                    yield (out := packed(pd.concat(waiting, ignore_index=True), name))
+                    name, waiting = int(out["sequence_id"].max()) // 2 + 1, []
+                waiting.append(part)
+            size = int(ends.iloc[-1]) % shard_tokens if len(batch) else size
+        if waiting:
+            yield packed(pd.concat(waiting, ignore_index=True), name)
+
+    order = ["likeness", "piece"]
+    rests = pieces.where(~full).withColumn("likeness", likeness("ids")).repartitionByRange(ranges, *order).sortWithinPartitions(*order)
+    return pieces.where(full).mapInPandas(whole, PIECES).union(rests.mapInPandas(in_shards, PIECES))
