@@ -136,6 +136,14 @@ def test_toxicity_of_held_out_texts_and_exact_neighbours(spark):
         assert np.allclose(model.nearest(ids, w)[1], np.sort(dense @ w)[::-1][: model.neighbours])
 
 
+def test_copy_of_an_example_finds_it_by_rare_words(spark):
+    rng = random.Random(13)
+    # Made-up set: each toxic text has an insult of its own, so that no word alone tells the labels apart.
+    rows = [(i, sentence(rng, 30) + (f" insult{chr(97 + i // 4)}" if i % 4 == 0 else ""), "x") for i in range(100)]
+    model = toxicity.train(spark.createDataFrame(rows, DOCS), spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(100)], "doc_id long, toxic int"))
+    assert all(model.score(text)[1][0] == i for i, text, _ in rows)
+
+
 def test_lattice_sums_over_all_segmentations():
     pieces = {"▁a".encode(): 0.2, "▁ab".encode(): 0.1, b"b": 0.3, b"c": 0.2, b"bc": 0.05}
     lattice = language_model.Lattice({k: np.log(v) for k, v in pieces.items()}, [-np.inf] * 256, np.log(0.5))

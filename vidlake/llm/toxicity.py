@@ -1,17 +1,13 @@
 """Toxicity scores by the nearest labelled examples.
 
 A text is compared with a bounded set of labelled examples by exact cosine
-similarity of TF-IDF vectors.  Its terms are words and five-letter word
-beginnings, of which those count that tell the two labels apart beyond chance
-(chi-square test with a Bonferroni correction); document frequencies are taken
-over all documents.  The ``neighbours`` nearest examples vote, each with a
-weight that falls with its distance; a logistic curve fitted on the examples'
-own votes, each without itself, turns the vote into a calibrated probability.
-
-The examples lie in an inverted index whose postings are cut into blocks of
-``BLOCK`` examples.  Each term knows its greatest weight in every block, which
-bounds the cosine that a block can reach: blocks are visited from the highest
-bound down until none can still change the nearest examples.
+similarity of TF-IDF vectors.  Its terms are all words and five-letter word
+beginnings of the examples, so a copy of an example always finds it; document
+frequencies are taken over all documents.  Terms weigh more the better they tell
+the two labels apart (chi-square test).  The ``neighbours`` nearest examples
+vote, each with a weight that falls with its distance; a logistic curve fitted on
+the examples' own votes, each without itself and its copies, turns the vote into
+a calibrated probability.  The examples lie in an inverted index.
 """
 
 import re
@@ -23,13 +19,13 @@ from zlib import crc32
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vidlake.llm.stored import stored
 
-BLOCK = 64
 PREFIX = 5
+LEAST_WEIGHT = 0.05  # of a term that says nothing about the label, against the most telling ones
 _WORD = re.compile(r"\w+")
 
 
@@ -48,53 +44,43 @@ class ToxicityModel:
     example_ids: np.ndarray = field(default_factory=lambda: np.zeros(0, dtype=np.int64))
     toxic: np.ndarray = field(default_factory=lambda: np.zeros(0))
     stands_for: np.ndarray = field(default_factory=lambda: np.zeros(0))  # labelled documents behind an example
-    postings: list[tuple[np.ndarray, np.ndarray]] = field(default_factory=list)
-    block_max: np.ndarray = field(default_factory=lambda: np.zeros((0, 0)))
+    rows: np.ndarray = field(default_factory=lambda: np.zeros(0, dtype=np.int32))  # the examples of each term in turn
+    values: np.ndarray = field(default_factory=lambda: np.zeros(0))
+    starts: np.ndarray = field(default_factory=lambda: np.zeros(1, dtype=np.int64))
     neighbours: int = 15
     base_rate: float = 0.0
     curve: tuple[float, float] = (1.0, 0.0)
 
     def vector(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
-        """Term numbers and unit-length TF-IDF weights of the terms that count."""
+        """Term numbers and unit-length TF-IDF weights of the known terms."""
         counts = Counter(filter(self.vocabulary.__contains__, terms(text or "")))
-        ids = np.array(sorted(self.vocabulary[t] for t in counts), dtype=np.int64)
-        tf = np.array([counts[t] for t in sorted(counts, key=self.vocabulary.__getitem__)], dtype=float)
+        found = sorted((self.vocabulary[t], n) for t, n in counts.items())
+        ids, tf = np.array([i for i, _ in found], dtype=np.int64), np.array([n for _, n in found], dtype=float)
         weights = (1.0 + np.log(tf)) * self.idf[ids] if len(ids) else tf
         return ids, weights / max(np.sqrt(weights @ weights), 1e-12)
 
     def index(self, vectors: list[tuple[np.ndarray, np.ndarray]]) -> None:
-        blocks = -(-len(vectors) // BLOCK)
-        rows = np.repeat(np.arange(len(vectors)), [len(i) for i, _ in vectors])
+        rows = np.repeat(np.arange(len(vectors), dtype=np.int32), [len(i) for i, _ in vectors])
         columns = np.concatenate([i for i, _ in vectors]).astype(np.int64)
-        weights = np.concatenate([w for _, w in vectors])
-        self.block_max = np.zeros((len(self.vocabulary), blocks))
-        np.maximum.at(self.block_max, (columns, rows // BLOCK), weights)
         order = np.argsort(columns, kind="stable")
-        cuts = np.searchsorted(columns[order], np.arange(1, len(self.vocabulary)))
-        self.postings = list(zip(np.split(rows[order], cuts), np.split(weights[order], cuts), strict=True))
+        self.rows, self.values = rows[order], np.concatenate([w for _, w in vectors])[order]
+        self.starts = np.searchsorted(columns[order], np.arange(len(self.vocabulary) + 1))
 
-    def nearest(self, ids: np.ndarray, weights: np.ndarray, leave_out: int = -1) -> tuple[np.ndarray, np.ndarray]:
+    def nearest(self, ids: np.ndarray, weights: np.ndarray, leave_out: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The nearest examples that share a term, and their cosines; ties go to the earlier example."""
-        rows, cosines = np.zeros(0, dtype=np.int64), np.zeros(0)
         if not len(ids):
-            return rows, cosines
-        bounds = weights @ self.block_max[ids]
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or len(rows) == self.neighbours and bounds[block] < cosines[-1] - 1e-9:
-                break
-            found = np.zeros(BLOCK)
-            for i, w in zip(ids, weights, strict=True):
-                examples, values = self.postings[i]
-                a, b = np.searchsorted(examples, (block * BLOCK, (block + 1) * BLOCK))
-                found[examples[a:b] - block * BLOCK] += w * values[a:b]
-            hits = np.flatnonzero(found)
-            hits = hits[hits + block * BLOCK != leave_out]
-            rows, cosines = np.append(rows, hits + block * BLOCK), np.append(cosines, found[hits])
-            best = np.lexsort((rows, -cosines.round(9)))[: self.neighbours]
-            rows, cosines = rows[best], cosines[best]
-        return rows, cosines
-
-    def vote(self, ids: np.ndarray, weights: np.ndarray, leave_out: int = -1) -> tuple[float, np.ndarray]:
+            return np.zeros(0, dtype=np.int64), np.zeros(0)
+        cuts = list(zip(self.starts[ids].tolist(), self.starts[ids + 1].tolist(), strict=True))
+        values = np.concatenate([self.values[a:b] for a, b in cuts]) * np.repeat(weights, [b - a for a, b in cuts])
+        cosines = np.bincount(np.concatenate([self.rows[a:b] for a, b in cuts]), weights=values).round(9)
+        if leave_out is not None:
+            cosines[leave_out[leave_out < len(cosines)]] = 0.0
+        least = np.partition(cosines, -self.neighbours)[-self.neighbours] if len(cosines) > self.neighbours else 0.0
+        rows = np.flatnonzero((cosines >= least) & (cosines > 0))
+        rows = rows[np.argsort(-cosines[rows], kind="stable")][: self.neighbours]
+        return rows, cosines[rows]
+
+    def vote(self, ids: np.ndarray, weights: np.ndarray, leave_out: np.ndarray | None = None) -> tuple[float, np.ndarray]:
         """Share of toxic examples among the nearest by weight, the base rate counting as half a vote."""
         rows, cosines = self.nearest(ids, weights, leave_out)
         near = self.stands_for[rows] / (1.1 - np.minimum(cosines, 1.0))
@@ -135,10 +121,9 @@ def sample_labels(labels: DataFrame, per_label: int) -> DataFrame:
     return one_each.where("toxic = 0").orderBy(*order).limit(per_label).union(one_each.where("toxic = 1").orderBy(*order).limit(per_label))
 
 
-def one_of_each(examples: DataFrame) -> DataFrame:
-    """One example of each group of copies: copies share their words by descent,
-    which would make any of those words look telling.  Texts count as copies if
-    the smallest hash of their five-word sequences is the same."""
+def with_copies_marked(examples: DataFrame) -> DataFrame:
+    """The examples with ``copy``, the same number for copies of one text: those
+    whose smallest hash of their five-word sequences is the same."""
 
     @F.pandas_udf("long")
     def smallest_hash(texts: pd.Series) -> pd.Series:
@@ -148,26 +133,32 @@ def one_of_each(examples: DataFrame) -> DataFrame:
 
         return texts.map(smallest)
 
-    first = F.min_by(F.struct("doc_id", "toxic", "text"), F.struct("doc_id", F.xxhash64("text")))
-    return examples.withColumn("copy", smallest_hash("text")).groupBy("copy", "toxic").agg(first.alias("e")).select("e.*")
+    return examples.withColumn("copy", smallest_hash("text"))
 
 
-def telling_terms(examples: DataFrame, sizes: dict[int, int], most: int) -> list[str]:
-    """Terms whose share among toxic examples is higher or lower than chance allows."""
+def weighted_terms(examples: DataFrame) -> tuple[list[str], np.ndarray]:
+    """All terms of the examples (toxic, text, copy), and how well each tells the labels apart.
+
+    Copies share their words by descent, which would make any of those words look
+    telling, so only one of each group is counted.  The weight is half of the
+    greatest where the difference is just beyond chance (Bonferroni correction).
+    """
 
     @F.pandas_udf("array<string>")
     def distinct_terms(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: sorted(set(terms(t))))
 
-    found = examples.select("toxic", F.explode(distinct_terms("text")).alias("term")).groupBy("term")
-    counts = found.agg(F.sum("toxic").alias("a"), F.sum(1 - F.col("toxic")).alias("b")).where("a + b >= 4")
+    first = F.row_number().over(Window.partitionBy("copy", "toxic").orderBy("doc_id", F.xxhash64("text"))) == 1
+    marked = examples.withColumn("first", first.cast("int"))
+    sizes = {r["toxic"]: r["n"] for r in marked.groupBy("toxic").agg(F.sum("first").alias("n")).collect()}
+    found = marked.select("toxic", "first", F.explode(distinct_terms("text")).alias("term")).groupBy("term")
+    counts = found.agg(F.sum(F.col("first") * F.col("toxic")).alias("a"), F.sum(F.col("first") * (1 - F.col("toxic"))).alias("b")).toPandas().sort_values("term")
+    a, b = counts["a"].to_numpy(dtype=float), counts["b"].to_numpy(dtype=float)
     total, n1, n0 = sizes[0] + sizes[1], sizes[1], sizes[0]
-    a, b = F.col("a").cast("double"), F.col("b").cast("double")
-    difference = F.greatest(F.abs(a * (n0 - b) - b * (n1 - a)) - total / 2, F.lit(0.0))
-    chi_square = total * difference * difference / (n1 * n0 * (a + b) * (total - a - b))
-    least = NormalDist().inv_cdf(1 - 0.025 / max(1, counts.count())) ** 2
-    kept = counts.where((a + b < total) & (chi_square > least)).orderBy(chi_square.desc(), "term").limit(most)
-    return [r["term"] for r in kept.collect()]
+    difference = np.maximum(np.abs(a * (n0 - b) - b * (n1 - a)) - total / 2, 0.0)
+    chi_square = total * difference**2 / np.maximum(n1 * n0 * (a + b) * (total - a - b), 1.0)
+    chance = NormalDist().inv_cdf(1 - 0.025 / max(1, int((a + b >= 4).sum()))) ** 2
+    return counts["term"].tolist(), LEAST_WEIGHT + chi_square / (chi_square + chance)
 
 
 def document_frequencies(texts: DataFrame, vocabulary: dict[str, int]) -> tuple[np.ndarray, int]:
@@ -181,47 +172,47 @@ def document_frequencies(texts: DataFrame, vocabulary: dict[str, int]) -> tuple[
                 documents += 1
         yield pd.DataFrame({"term": [-1, *(vocabulary[t] for t in seen)], "df": [documents, *seen.values()]})
 
-    rows = texts.mapInPandas(count, "term int, df long").groupBy("term").agg(F.sum("df").alias("df")).collect()
+    rows = texts.mapInPandas(count, "term int, df long").groupBy("term").agg(F.sum("df").alias("df")).toPandas()
     df = np.zeros(len(vocabulary) + 1)
-    for r in rows:
-        df[r["term"]] = r["df"]
+    df[rows["term"]] = rows["df"]  # the number of documents stands last, at -1
     return df[:-1], int(df[-1])
 
 
-def train(documents: DataFrame, labels: DataFrame, per_label: int = 2500, vocabulary_size: int = 2000, neighbours: int = 15) -> ToxicityModel:
+def train(documents: DataFrame, labels: DataFrame, per_label: int = 2500, neighbours: int = 15) -> ToxicityModel:
     """Index at most ``per_label`` documents (doc_id, text) of each label (doc_id, toxic).
 
     Only rows of ``labels`` are learned from.  A document labelled more than
     once counts as toxic if any of its labels says so; null labels and ids and
-    labels without a document are left out, and so are all but one of a group of
-    copies.  Without examples of both labels the model gives
+    labels without a document are left out.  Without examples of both labels the model gives
     every text the share of toxic labels (0 without any).
     """
     known = {0: 0, 1: 0} | {r["toxic"]: r["count"] for r in labels.where("toxic IN (0, 1)").groupBy("toxic").count().collect()}
     model = ToxicityModel(base_rate=known[1] / max(1, known[0] + known[1]), neighbours=neighbours)
     texts = documents.select("doc_id", "text").join(F.broadcast(sample_labels(labels, per_label)), "doc_id").where("text IS NOT NULL")
-    texts = stored(one_of_each(texts), "toxicity-examples")
+    texts = stored(with_copies_marked(texts), "toxicity-examples")
     sizes = {0: 0, 1: 0} | {r["toxic"]: r["count"] for r in texts.groupBy("toxic").count().collect()}
     if not all(sizes.values()):
         return model
-    model.vocabulary = {t: i for i, t in enumerate(telling_terms(texts, sizes, vocabulary_size))}
+    names, telling = weighted_terms(texts)
+    model.vocabulary = {t: i for i, t in enumerate(names)}
     if not model.vocabulary:
         return model
     df, documents_seen = document_frequencies(documents.select("text"), model.vocabulary)
-    model.idf = np.log((1 + documents_seen) / (1 + df)) + 1.0
+    model.idf = (np.log((1 + documents_seen) / (1 + df)) + 1.0) * telling
 
     @F.pandas_udf("ids array<int>, weights array<double>")
     def vector(batch: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([model.vector(t) for t in batch], columns=["ids", "weights"])
 
-    rows = texts.select("doc_id", "toxic", vector("text").alias("v")).select("doc_id", "toxic", "v.*")
+    rows = texts.select("doc_id", "toxic", "copy", vector("text").alias("v")).select("doc_id", "toxic", "copy", "v.*")
     examples = rows.where(F.size("ids") > 0).toPandas().sort_values(["doc_id", "ids", "weights"], key=lambda c: c if c.name == "doc_id" else c.map(tuple))
     vectors = [(np.asarray(i, dtype=np.int64), np.asarray(w)) for i, w in zip(examples["ids"], examples["weights"], strict=True)]
     model.example_ids, model.toxic = examples["doc_id"].to_numpy(), examples["toxic"].to_numpy(dtype=float)
     model.stands_for = np.where(model.toxic == 1, known[1] / sizes[1], known[0] / sizes[0])
     model.index(vectors)
-    votes = np.array([model.vote(i, w, leave_out=k)[0] for k, (i, w) in enumerate(vectors)])
-    model.curve = fit_curve(_logit(votes), model.toxic, model.stands_for)
+    copies = {c: np.array(rows) for c, rows in examples.reset_index(drop=True).groupby("copy").groups.items()}
+    votes = np.array([model.vote(i, w, leave_out=copies[c])[0] for c, (i, w) in zip(examples["copy"], vectors, strict=True)])
+    model.curve = fit_curve(_logit(votes), model.toxic, model.stands_for / [len(copies[c]) for c in examples["copy"]])
     return model
 
 
