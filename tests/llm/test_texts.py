@@ -156,3 +156,10 @@ def test_texts_are_scored_without_learning_from_held_out_ones(spark):
     assert list(scored["n_tokens"]) == [4, 1, 3, 3] and list(scored["n_known"]) == [4, 1, 2, 2]
     assert set(scored["train_tokens"]) == {5} and (scored["score"] < 0).all()
     assert np.isclose(scored["base_score"].iloc[2], np.log10(3 / 9) + np.log10(1 / 9) + np.log10(3 / 9))
+
+
+def test_long_unseen_words_keep_their_own_probability(spark):
+    # Made-up strings without white space, far less likely than the smallest floating-point number.
+    rows = [(0, False, "a b"), (1, True, "qx7" * 400), (2, True, "qx7" * 800), (3, True, "zj9" * 800)]
+    found = language_model.score_texts(spark.createDataFrame(rows, "doc_id long, held_out boolean, text string")).toPandas().set_index("doc_id")["score"]
+    assert found[1] < -400 and 1.9 < found[2] / found[1] < 2.1 and np.isfinite(found).all()

@@ -103,13 +103,18 @@ def _log_sum(values: list[float]) -> float:
     return float(np.logaddexp.reduce(values))
 
 
-def adapted(ids: np.ndarray, probabilities: np.ndarray) -> np.ndarray:
-    """Probability of each word, given the corpus and the words before it in its text."""
+def adapted(ids: np.ndarray, log_probabilities: np.ndarray) -> np.ndarray:
+    """Natural log of each word's probability, given the corpus and the words before it in its text."""
     order = np.argsort(ids, kind="stable")
     ordered = ids[order]
     repeats = np.empty(len(ids))
     repeats[order] = np.arange(len(ids)) - np.searchsorted(ordered, ordered)
-    return (repeats + PRIOR * probabilities[ids]) / (np.arange(len(ids)) + PRIOR)
+    return np.logaddexp(_log(repeats), np.log(PRIOR) + log_probabilities[ids]) - np.log(np.arange(len(ids)) + PRIOR)
+
+
+def _log(counts: np.ndarray) -> np.ndarray:
+    """Natural logs, those of zeros being minus infinity."""
+    return np.log(counts, out=np.full(len(counts), -np.inf), where=counts > 0)
 
 
 def learn_lattice(words: DataFrame, model_proto: bytes) -> Lattice:
@@ -162,15 +167,16 @@ def score_texts(documents: DataFrame, pieces: str | None = None) -> DataFrame:
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            unseen = np.exp([lattice.word(w) for w in batch["word"]])
-            yield batch.assign(p=np.maximum((batch["c"] + max(v, 1) * unseen) / (n + max(v, 1)), 1e-300))
+            spelled = np.array([lattice.word(w) for w in batch["word"]], dtype=float)
+            counted = _log(batch["c"].to_numpy(dtype=float))
+            yield batch.assign(log_p=np.logaddexp(counted, np.log(max(v, 1)) + spelled) - np.log(n + max(v, 1)))
 
-    scored = of_block.drop("seen").join(words.mapInPandas(score, "word binary, c long, p double"), "word").select(F.col("block").alias("of_block"), "number", "c", "p")
+    scored = of_block.drop("seen").join(words.mapInPandas(score, "word binary, c long, log_p double"), "word").select(F.col("block").alias("of_block"), "number", "c", "log_p")
     end_base, end = np.log10((ends + 1) / (n + v + 1)), max(ends, 1) / (n + max(v, 1))
 
     def of_texts(texts: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
-        c, p = np.zeros(len(words), dtype=np.int64), np.zeros(len(words))
-        c[words["number"]], p[words["number"]] = words["c"], words["p"]
+        c, log_p = np.zeros(len(words), dtype=np.int64), np.zeros(len(words))
+        c[words["number"]], log_p[words["number"]] = words["c"], words["log_p"]
         base = np.log10((c + 1) / (n + v + 1))
         known = c > 0
         ids = [np.frombuffer(i, dtype=np.int32) for i in texts["ids"]]
@@ -182,7 +188,7 @@ def score_texts(documents: DataFrame, pieces: str | None = None) -> DataFrame:
                 "n_known": [int(known[i].sum()) + (ends > 0) for i in ids],
                 "train_tokens": n,
                 "base_score": [base[i].sum() + end_base for i in ids],
-                "score": [np.log10(adapted(i, p)).sum() + np.log10(PRIOR * end / (len(i) + PRIOR)) for i in ids],
+                "score": [adapted(i, log_p).sum() / np.log(10) + np.log10(PRIOR * end / (len(i) + PRIOR)) for i in ids],
             }
         )
 
