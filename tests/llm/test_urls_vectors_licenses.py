@@ -59,3 +59,47 @@ def test_files_inherit_the_nearest_directory_licence(spark):
         "z": (None, None),
         None: (None, None),
     }
+
+
+def test_standard_headers_and_licence_files_are_recognised(spark):
+    apache = """/*
+ * Licensed under the Apache License, Version 2.0 (the "License");
+ * you may not use this file except in compliance with the License.
+ * You may obtain a copy of the License at
+ *
+ *     http://www.apache.org/licenses/LICENSE-2.0
+ */"""
+    gpl = """# This program is free software; you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation; either version 2 of the License, or
+# (at your option) any later version.
+#"""
+    bsd = """Copyright (c) 2020, The Authors. All rights reserved.
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+"""
+    third = """
+3. Neither the name of the copyright holder nor the names of its contributors
+   may be used to endorse or promote products derived from this software
+   without specific prior written permission.
+"""
+    texts = {
+        "Apache-2.0": apache,
+        "GPL-2.0": gpl,
+        "AGPL-3.0": "                    GNU AFFERO GENERAL PUBLIC LICENSE\n                       Version 3, 19 November 2007\n\n Copyright",
+        "BSD-2-Clause": bsd,
+        "BSD-3-Clause": bsd + third,
+    }
+    rows = [(f"{name}/x", text) for name, text in texts.items()] + [(f"words/{i}", "int main() { return 0; }") for i in range(20)]
+    found = {r["path"]: r["license"] for r in scan_licenses(spark.createDataFrame(rows, "path string, text string")).collect()}
+    assert {name: found[f"{name}/x"] for name in texts} == {name: name for name in texts}
+
+
+def test_rows_of_one_path_are_judged_by_their_own_text(spark):
+    rows = [(1, "a/p", "Licensed under the MIT License."), (2, "a/p", "Licensed under CC BY 4.0."), (3, "a/p", "words"), (4, "", "All rights reserved."), (5, "", "words")]
+    found = scan_licenses(spark.createDataFrame(rows, "page_id long, path string, text string")).collect()
+    assert {r["page_id"]: r["license"] for r in found} == {1: "MIT", 2: "CC-BY-4.0", 3: None, 4: "all-rights-reserved", 5: None}

@@ -90,8 +90,7 @@ def highest_products(spark: SparkSession, root: str) -> DataFrame:
 
 
 def page_licenses(spark: SparkSession, root: str) -> DataFrame:
-    """Licence of every page, a URL's host and path being its place among the files."""
+    """Licence of every page by its own text, or by the directories of its URL's host and path."""
     path = F.concat(url_host(F.col("url")), url_path(F.col("url")))
     pages = read_table(spark, root, "pages").select("page_id", path.alias("path"), F.col("html").alias("text"))
-    found = scan_licenses(pages).withColumnRenamed("path", "found_path")
-    return pages.join(found, F.col("path").eqNullSafe(F.col("found_path"))).select("page_id", "path", "license", "score", "licensed_by")
+    return scan_licenses(pages).select("page_id", "path", "license", "score", "licensed_by")
