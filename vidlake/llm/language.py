@@ -106,7 +106,8 @@ def inverse_document_frequency(texts: DataFrame) -> np.ndarray:
 def sample_examples(labelled: DataFrame, examples: int) -> pd.DataFrame:
     """About ``examples`` distinct (text, lang) rows as features, the same number
     of each language where there are enough; which ones depends on a hash only."""
-    sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(examples).collect()
+    distinct = labelled.select("lang", F.xxhash64("text")).distinct()  # copies are picked together, as one
+    sizes = distinct.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(examples).collect()
     if not sizes:
         return pd.DataFrame({"pick": [], "lang": [], "ids": [], "counts": []})
     share = examples / len(sizes)
