@@ -16,9 +16,8 @@ from vidlake.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language can't be told: without any letter."""
-    model = language.train(docs)
-    return docs.where(model.column(F.col("text"))["lang"] != language.UNKNOWN)
+    """Drop documents without letters or in none of the languages that the labelled ones have."""
+    return docs.where(language.train(docs).accepted(F.col("text")))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -115,6 +115,19 @@ def test_language_of_held_out_texts(spark):
     assert language.train(spark.createDataFrame([], schema)).predict("text") == ("und", 0.0)
 
 
+def test_language_rejects_gibberish_and_learns_from_copied_texts(spark):
+    rng = random.Random(17)
+    # Two made-up languages, the second with many copies of three texts, and random letters of other scripts.
+    rows = [(" ".join("".join(rng.choices(["ka", "lo", "mi"], k=3)) for _ in range(20)), "aa") for _ in range(300)]
+    rows += [(" ".join("".join(rng.choices(["schu", "ver", "tz"], k=3)) for _ in range(20)), "bb") for _ in range(3)] * 2000
+    model = language.train(spark.createDataFrame(rows, "text string, lang string"), examples=200)
+    assert model.languages == ["aa", "bb"]
+    assert all(model.accepts(text) for text, _ in rows[:303])
+    assert not model.accepts("".join(chr(rng.randint(0x4E00, 0x9000)) for _ in range(200)))
+    nothing = language.train(spark.createDataFrame([], "text string, lang string"))
+    assert nothing.accepts("words") and not nothing.accepts("12 !") and not nothing.accepts(None)
+
+
 def test_toxicity_of_held_out_texts_and_exact_neighbours(spark):
     rng = random.Random(7)
     # "grumbleworth" and "snarkle" stand for insults in this made-up set.

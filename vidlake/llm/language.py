@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 FEATURES = 1 << 15
 UNKNOWN = "und"
+LEAST_SCORE = 0.7  # random letters stay below it, clean texts above
 _BLOCK = 1 << 20  # characters hashed at a time, so that a huge text needs little memory
 _SHIFT = np.uint32(17)  # leaves the upper 15 bits of a 32-bit hash
 
@@ -56,6 +57,7 @@ class LanguageModel:
     idf: np.ndarray
     weights: np.ndarray = field(default_factory=lambda: np.zeros((FEATURES, 0), dtype=np.float32))
     temperature: float = 1.0
+    least_score: float = 0.0  # below it a text is in none of the languages
 
     def vector(self, ids: np.ndarray, counts: np.ndarray) -> np.ndarray:
         x = (1.0 + np.log(counts)) * self.idf[ids]
@@ -69,6 +71,20 @@ class LanguageModel:
         best = int(np.argmax(p))
         return self.languages[best], float(p[best])
 
+    def accepts(self, text: str | None) -> bool:
+        """Whether the text is in a learned language; without any, whether it has a letter."""
+        return has_letter(text) and (not self.languages or self.predict(text)[1] >= self.least_score)
+
+    def accepted(self, text: Column) -> Column:
+        """``accepts`` on a column of texts."""
+
+        @F.pandas_udf("boolean")
+        def accept(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+            for texts in batches:
+                yield pd.Series([self.accepts(t) for t in texts], dtype=bool)
+
+        return accept(text)
+
     def column(self, text: Column) -> Column:
         """struct(lang, score): the likeliest language and its probability."""
 
@@ -173,4 +189,6 @@ def train(
             return -sum(np.log(softmax(s / t)[labels[k]] + 1e-12) for s, k in zip(scores, kept_back, strict=True))
 
         model.temperature = float(min(np.geomspace(0.05, 20, 60), key=loss))
+        # No text is rejected that scores as high as a clean one held back from learning.
+        model.least_score = min(LEAST_SCORE, *(float(softmax(x / model.temperature).max()) for x in scores))
     return model
