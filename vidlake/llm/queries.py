@@ -8,8 +8,10 @@ from vidlake.llm.language_model import score_texts
 from vidlake.llm.licenses import scan_licenses
 from vidlake.llm.near_duplicates import near_duplicates
 from vidlake.llm.packing import pack
+from vidlake.llm.token_counts import token_count
 from vidlake.llm.url_filter import filter_urls, url_host, url_path
 from vidlake.llm.vector_search import highest_by_annuli, nearest_by_tree
+from vidlake.llm.whitening import quantised, whiten
 from vidlake.sources.tables import read_table
 
 
@@ -94,3 +96,16 @@ def page_licenses(spark: SparkSession, root: str) -> DataFrame:
     path = F.concat(url_host(F.col("url")), url_path(F.col("url")))
     pages = read_table(spark, root, "pages").select("page_id", path.alias("path"), F.col("html").alias("text"))
     return scan_licenses(pages).select("page_id", "path", "license", "score", "licensed_by")
+
+
+def count_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is longer than a context of 1,024 tokens."""
+    documents = read_table(spark, root, "documents").select("doc_id", "text")
+    counted = documents.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), token_count(F.col("text")).alias("n_tokens"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > 1024)
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Sixteen whitened components of every vector, quantised to unsigned 64ths around a zero of 1,000,000."""
+    vectors = read_table(spark, root, "embeddings")
+    return whiten(vectors.select("vec_id", quantised(F.col("embedding"), 64, 1_000_000).alias("vector")), "vector")
