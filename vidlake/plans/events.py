@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vidlake.operators import activity, approx, engagement, events, metrics, quality, reports, sessions
+from vidlake.operators import activity, approx, audience, engagement, events, metrics, quality, reports, sessions
 from vidlake.functions.time import utc_date
 from vidlake.sources.tables import read_metrics_archive, read_table, read_view_events
 
@@ -78,7 +78,7 @@ def device_switching(spark: SparkSession, root: str) -> DataFrame:
 
 def title_retention(spark: SparkSession, root: str) -> DataFrame:
     """Seven-day return of new viewers per title; the newest observed day is
-    the newest day with regular traffic, so clock-skewed future events do not
+    the newest one that isn't in the future, so clock-skewed events do not
     count as observation time."""
     from vidlake.operators.models import newest_past_day
 
@@ -97,6 +97,16 @@ def completion_rate(spark: SparkSession, root: str) -> DataFrame:
     return engagement.completion_rate(_events(spark, root), read_table(spark, root, "titles"))
 
 
+def peak_concurrent_streams(spark: SparkSession, root: str) -> DataFrame:
+    """Most streams running at once per day and country, to plan delivery capacity."""
+    return audience.peak_concurrent_streams(_events(spark, root))
+
+
+def similar_titles(spark: SparkSession, root: str) -> DataFrame:
+    """Ten titles per title that its viewers also watched."""
+    return audience.similar_titles(_events(spark, root))
+
+
 # ----------------------------------------------------------------------------
 # The same jobs in plain SQL over a ``view_events`` view (timestamps with time
 # zone), used by the tests as an independent statement of each result.
@@ -191,3 +201,24 @@ SELECT movie_id, count(*) AS plays,
        CAST(sum(CASE WHEN l >= 1 THEN CAST(done AS INTEGER) END) AS BIGINT) AS completed,
        sum(CASE WHEN l >= 1 THEN CAST(done AS INTEGER) END) / count(*) AS completion_rate
 FROM j GROUP BY movie_id"""
+
+PEAK_CONCURRENT_STREAMS_SQL = """
+WITH p AS (SELECT DISTINCT * FROM view_events WHERE action = 'play' AND duration_seconds > 0 AND "timestamp" IS NOT NULL),
+     s AS (SELECT country, timezone('UTC', "timestamp") AS t, duration_seconds AS d FROM p),
+     c AS (SELECT country, t, 1 AS n FROM s UNION ALL SELECT country, t + to_seconds(d), -1 FROM s
+           UNION ALL SELECT country, date_trunc('day', t), 0 FROM s),
+     i AS (SELECT country, t, sum(n) AS n FROM c GROUP BY ALL),
+     r AS (SELECT country, t, CAST(sum(n) OVER (PARTITION BY country ORDER BY t) AS BIGINT) AS running FROM i),
+     o AS (SELECT *, row_number() OVER (PARTITION BY country, CAST(t AS DATE) ORDER BY running DESC, t) AS place FROM r)
+SELECT CAST(t AS DATE) AS event_date, country, running AS peak_streams, timezone('UTC', t) AS peak_at
+FROM o WHERE place = 1 AND EXISTS (SELECT 1 FROM s WHERE s.country IS NOT DISTINCT FROM o.country AND CAST(s.t AS DATE) = CAST(o.t AS DATE))"""
+
+SIMILAR_TITLES_SQL = """
+WITH v AS (SELECT DISTINCT user_id, movie_id FROM view_events WHERE user_id IS NOT NULL AND movie_id IS NOT NULL),
+     n AS (SELECT movie_id, count(*) AS viewers FROM v GROUP BY movie_id),
+     p AS (SELECT a.movie_id, b.movie_id AS similar_movie_id, count(*) AS shared_viewers
+           FROM v a JOIN v b ON a.user_id = b.user_id AND a.movie_id != b.movie_id GROUP BY ALL),
+     s AS (SELECT p.*, shared_viewers / (x.viewers + y.viewers - shared_viewers) AS similarity
+           FROM p JOIN n x ON x.movie_id = p.movie_id JOIN n y ON y.movie_id = similar_movie_id),
+     r AS (SELECT *, CAST(row_number() OVER (PARTITION BY movie_id ORDER BY similarity DESC, similar_movie_id) AS INTEGER) AS rank FROM s)
+SELECT movie_id, rank, similar_movie_id, shared_viewers, similarity FROM r WHERE rank <= 10"""
