@@ -6,6 +6,7 @@ import random
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -135,18 +136,34 @@ def test_toxicity_of_held_out_texts_and_exact_neighbours(spark):
     docs = spark.createDataFrame(rows, DOCS)
     labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(160)] + [(None, 1), (3, None)], "doc_id long, toxic int")
     model = toxicity.train(docs, labels)
-    assert all((model.score(text)[0] >= 0.5) == (i % 4 == 0) for i, text, _ in rows[160:])
-    assert 0 <= model.score(None)[0] < 0.5
-    assert toxicity.train(docs, labels.where("false")).score("words") == (0.0, [])
+    scores = model.score(pa.array([text for _, text, _ in rows[160:]] + [None, ""])).field("score").to_pylist()
+    assert [score >= 0.5 for score in scores] == [i % 4 == 0 for i, _, _ in rows[160:]] + [False, False]
+    assert toxicity.train(docs, labels.where("false")).score(pa.array(["words"])).to_pylist() == [{"score": 0.0, "evidence": []}]
 
-    vectors = []
-    for _ in range(300):
-        w = np.random.default_rng(len(vectors)).random(len(model.vocabulary)) + 0.01
-        vectors.append((np.arange(len(w)), w / np.sqrt(w @ w)))
-    model.index(vectors)
-    dense = np.stack([w for _, w in vectors])
-    for ids, w in vectors[:20]:
-        assert np.allclose(model.nearest(ids, w)[1], np.sort(dense @ w)[::-1][: model.neighbours])
+
+@pytest.mark.parametrize(("shared", "block", "together"), [(1, 4, 3), (12, 4, 8), (10_000, 16, 500)])
+def test_skipping_blocks_keeps_the_nearest_examples(monkeypatch, shared, block, together):
+    for name, value in (("SHARED", shared), ("BLOCK", block), ("TOGETHER", together)):
+        monkeypatch.setattr(toxicity, name, value)
+    rng = np.random.default_rng(1)
+    # Made up for the test: four groups of examples with terms of their own.
+    weights = np.zeros((150, 80))
+    for i, row in enumerate(weights):
+        group = i * 4 // 150
+        row[rng.choice(20, 8, replace=False) + 20 * group] = rng.random(8) + 0.01
+        row[rng.integers(80)] += 0.1
+    weights /= np.linalg.norm(weights, axis=1)[:, None]
+    model = toxicity.ToxicityModel(vocabulary=pa.array([f"t{i}" for i in range(80)]), toxic=np.zeros(150), example_ids=np.arange(150)[::-1])
+    holders, terms = np.nonzero(weights)
+    model.index(holders, terms, weights[holders, terms])
+    found = dict(model.cosines(holders, terms, weights[holders, terms], 150))
+    assert sorted(found) == list(range(150))
+    for text, cosines in found.items():
+        exact = (weights @ weights[text]).round(toxicity.DIGITS)
+        near = model.nearest(cosines)
+        assert len(near) == 15 and near[0] == text
+        assert np.allclose(cosines[near], np.sort(exact)[::-1][:15], atol=2e-5)
+        assert np.allclose(exact[near], cosines[near], atol=2e-5)
 
 
 def test_copy_of_an_example_finds_it_by_rare_words(spark):
@@ -154,7 +171,8 @@ def test_copy_of_an_example_finds_it_by_rare_words(spark):
     # Made-up set: each toxic text has an insult of its own, so that no word alone tells the labels apart.
     rows = [(i, sentence(rng, 30) + (f" insult{chr(97 + i // 4)}" if i % 4 == 0 else ""), "x") for i in range(100)]
     model = toxicity.train(spark.createDataFrame(rows, DOCS), spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(100)], "doc_id long, toxic int"))
-    assert all(model.score(text)[1][0] == i for i, text, _ in rows)
+    evidence = model.score(pa.array([text for _, text, _ in rows])).field("evidence").to_pylist()
+    assert [found[0] for found in evidence] == list(range(100))
 
 
 def test_lattice_sums_over_all_segmentations():

@@ -25,17 +25,19 @@ from zlib import crc32
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from vidlake.llm.stored import stored
+from vidlake.llm.words import in_groups, ranges, split_words
 
 WINDOW = 4096
 SHARD_TOKENS = 1 << 19
 CACHED_WORDS = 350_000
-_STOP = re.compile(rb"(?<=[a-z])([.,])(?=\s|$)")
+GROUP_BYTES = 8 << 20  # of text whose distinct words are looked up together
 K1, B = 1.2, 0.75
 DRAWS = 3  # tokens of 16 bits, which fit in a long
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
@@ -55,7 +57,8 @@ class WordIds(dict):
         self.tokenizer.no_padding()
         if self.tokenizer.get_vocab_size() > 1 << 16:
             raise ValueError("the vocabulary has more than 65,536 ids")
-        self.special = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        special = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile(b"|".join(map(re.escape, special)) or rb"(?!)")
         self.folds_case = self._ids(["ABC"]) == self._ids(["abc"])
         self.older: dict[bytes, bytes] = {}
         suffix = json.loads(vocabulary_json)["model"].get("end_of_word_suffix")
@@ -66,12 +69,13 @@ class WordIds(dict):
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, dtype="<u2").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def words(self, text: bytes | None) -> list[bytes]:
-        folded = (text or b"").lower()
-        if not self.folds_case or any(s in folded for s in self.special):
-            return (text or b"").split()
-        # A full stop or comma alone between a letter and white space is a token of its own.
-        return _STOP.sub(rb" \1", folded).split()
+    def parts(self, word: bytes) -> tuple[bytes, bytes]:
+        """The word as it is looked up, without and with only a full stop or comma after its
+        last letter, which is a token of its own."""
+        folded = word.lower()
+        if not self.folds_case or self.special.search(folded):
+            return word, b""
+        return (folded[:-1], folded[-1:]) if folded[-1] in b".," and folded[-2:-1].isalpha() else (folded, b"")
 
     def learn(self, new: list[tuple[bytes, str]]) -> None:
         # Purely alphabetic words have one word end each, so many can be encoded as one text.
@@ -87,15 +91,29 @@ class WordIds(dict):
             part = rest[i : i + 10_000]
             self.update(zip((w for w, _ in part), self._ids([text for _, text in part]), strict=True))
 
-    def encode(self, texts: list[bytes | None]) -> list[np.ndarray]:
-        split = [self.words(t) for t in texts]
+    def ids_of(self, words: list[bytes]) -> list[bytes]:
+        """The ids of each of some distinct words."""
+        parts = [self.parts(w) for w in words]
         if len(self) > CACHED_WORDS:
             self.older = dict(self)
             self.clear()
-        unknown = {w for words in split for w in words} - self.keys()
+        unknown = {w for pair in parts for w in pair} - self.keys()
         self.update((w, self.older[w]) for w in unknown & self.older.keys())
         self.learn([(w, w.decode("utf-8", "replace")) for w in unknown - self.older.keys()])
-        return [np.frombuffer(b"".join(map(self.__getitem__, words)), dtype="<u2") for words in split]
+        return [self[word] + self[stop] for word, stop in parts]
+
+    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts one after another, an end token after each, and how many each has."""
+        words, counts = split_words(texts)
+        words = words.dictionary_encode()
+        ids = [*self.ids_of(words.dictionary.cast(pa.binary()).to_pylist()), np.array([end_id], dtype="<u2").tobytes()]
+        lengths = np.array([len(i) // 2 for i in ids])
+        starts = np.cumsum(lengths) - lengths
+        texts_before = np.arange(len(texts))
+        order = np.full(len(words) + len(texts), len(ids) - 1)
+        order[np.arange(len(words)) + np.repeat(texts_before, counts)] = words.indices.to_numpy()
+        found = np.frombuffer(b"".join(ids), dtype="<u2")[ranges(starts[order], starts[order] + lengths[order])]
+        return found, np.add.reduceat(lengths[order], np.cumsum(counts) - counts + texts_before)
 
 
 _known: dict[str, WordIds] = {}  # one to a Python worker, kept between its tasks
@@ -104,20 +122,22 @@ _known: dict[str, WordIds] = {}  # one to a Python worker, kept between its task
 def segments(documents: DataFrame, vocabulary_json: str, end_id: int, window: int) -> DataFrame:
     """(doc_id, start, doc_tokens, ids): each document's ids in pieces of at most ``window``."""
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if vocabulary_json not in _known:
             _known[vocabulary_json] = WordIds(vocabulary_json)
-        words = _known[vocabulary_json]
         for batch in batches:
-            for first in range(0, len(batch), 256):
-                part = batch.iloc[first : first + 256]
-                rows = []
-                for doc_id, ids in zip(part["doc_id"], words.encode(list(part["text"])), strict=True):
-                    ids = np.append(ids, np.uint16(end_id))
-                    rows += [(doc_id, s, len(ids), ids[s : s + window].astype("<u2").tobytes()) for s in range(0, len(ids), window)]
-                yield pd.DataFrame(rows, columns=["doc_id", "start", "doc_tokens", "ids"]).astype({"doc_id": "Int64"})
+            first = 0
+            for texts in in_groups(batch.column("text"), GROUP_BYTES):
+                ids, totals = _known[vocabulary_json].encode(texts, end_id)
+                pieces = -(-totals // window)
+                owner = np.repeat(np.arange(len(texts)), pieces)
+                start = ranges(np.zeros_like(pieces), pieces) * window
+                borders = np.append((np.cumsum(totals) - totals)[owner] + start, len(ids)).astype(np.int32) * 2
+                data = pa.Array.from_buffers(pa.binary(), len(owner), [None, pa.py_buffer(borders), pa.py_buffer(ids)])
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(first + owner)), pa.array(start), pa.array(totals[owner]), data], ["doc_id", "start", "doc_tokens", "ids"])
+                first += len(texts)
 
-    return documents.mapInPandas(cut, "doc_id long, start long, doc_tokens long, ids binary")
+    return documents.mapInArrow(cut, "doc_id long, start long, doc_tokens long, ids binary")
 
 
 def document_frequencies(pieces: DataFrame, size: int) -> tuple[np.ndarray, int]:
@@ -230,7 +250,7 @@ def pack(documents: DataFrame, tokenizer: str | None = None, end_id: int = 2, wi
     with open(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
         vocabulary = f.read()
     size = max(Tokenizer.from_str(vocabulary).get_vocab_size(), end_id + 1)
-    documents = documents.select("doc_id", F.col("text").cast("binary").alias("text"))
+    documents = documents.select(F.col("doc_id").cast("long"), "text")
     pieces = stored(segments(documents, vocabulary, end_id, window).withColumn("piece", F.monotonically_increasing_id()), "segments")
     full = F.length("ids") == 2 * window
 

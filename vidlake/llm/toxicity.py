@@ -4,111 +4,192 @@ A text is compared with a bounded set of labelled examples by exact cosine
 similarity of TF-IDF vectors.  Its terms are all words and five-letter word
 beginnings of the examples, so a copy of an example always finds it; document
 frequencies are taken over all documents.  Terms weigh more the better they tell
-the two labels apart (chi-square test).  The ``neighbours`` nearest examples
-vote, each with a weight that falls with its distance; a logistic curve fitted on
-the examples' own votes, each without itself and its copies, turns the vote into
-a calibrated probability.  The examples lie in an inverted index.
+the two labels apart (chi-square test).  The nearest examples vote, each with a
+weight that falls with its distance; a logistic curve fitted on the examples'
+own votes, each without itself and its copies, turns the vote into a calibrated
+probability.
+
+The examples lie in an inverted index by blocks of similar ones.  For every term
+and block it holds the highest weight, which bounds the similarity of a whole
+block; blocks that can't hold a neighbour are skipped.  Terms that many examples
+share have their weights in a matrix, so texts are compared many at a time.
 """
 
-import re
-from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from statistics import NormalDist
 from zlib import crc32
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vidlake.llm.stored import stored
+from vidlake.llm.words import in_groups, ranges, split_words
 
 PREFIX = 5
+BLOCK = 64  # examples
+TOGETHER = 256  # similar texts that are compared with the same blocks
+SHARED = 250  # examples from which on a term's weights lie in the matrix
+DIGITS = 5  # of cosines that count
 LEAST_WEIGHT = 0.05  # of a term that says nothing about the label, against the most telling ones
-_WORD = re.compile(r"\w+")
+GROUP_BYTES = 4 << 20  # of text whose terms are counted together
+OTHERS = r"[^\pL\pN_]+"  # what parts words
 
 
-def terms(text: str) -> list[str]:
-    """Lower-cased words, and the first letters of the longer ones marked by ``*``."""
-    words = _WORD.findall(text.lower())
-    return words + [w[:PREFIX] + "*" for w in words if len(w) > PREFIX]
+def distinct_terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Distinct lower-cased words, the word number of each occurrence, and its text."""
+    words, counts = split_words(pc.replace_substring_regex(pc.utf8_lower(texts.fill_null("")), OTHERS, " "))
+    words = words.dictionary_encode()
+    return words.dictionary, words.indices.to_numpy(), np.repeat(np.arange(len(texts)), counts)
+
+
+def beginnings(words: pa.Array) -> pa.Array:
+    """The first letters of longer words marked by ``*``, else null."""
+    marked = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, PREFIX), "*", "")
+    return pc.if_else(pc.greater(pc.utf8_length(words), PREFIX), marked, None)
+
+
+def count_terms(texts: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(text, term, occurrences) of the vocabulary's terms, in order of text and term."""
+    words, occurrences, owners = distinct_terms(texts)
+    keys = []
+    for terms in (words, beginnings(words)):
+        number = pc.index_in(terms, value_set=vocabulary, skip_nulls=True).fill_null(-1).to_numpy()[occurrences]
+        keys.append(owners[number >= 0] * max(len(vocabulary), 1) + number[number >= 0])
+    keys, counts = np.unique(np.concatenate(keys), return_counts=True)
+    return keys // max(len(vocabulary), 1), keys % max(len(vocabulary), 1), counts
 
 
 @dataclass
 class ToxicityModel:
-    """Indexed examples; ``vote`` works on one text, ``column`` on a column of texts."""
+    """Indexed examples; ``column`` scores a column of texts."""
 
-    vocabulary: dict[str, int] = field(default_factory=dict)
+    base_rate: float = 0.0
+    neighbours: int = 15
+    curve: tuple[float, float] = (1.0, 0.0)
+    vocabulary: pa.Array = field(default_factory=lambda: pa.array([], pa.string()))
     idf: np.ndarray = field(default_factory=lambda: np.zeros(0))
+    # By example, similar ones together:
     example_ids: np.ndarray = field(default_factory=lambda: np.zeros(0, dtype=np.int64))
     toxic: np.ndarray = field(default_factory=lambda: np.zeros(0))
+    copies: np.ndarray = field(default_factory=lambda: np.zeros(0, dtype=np.int64))
     stands_for: np.ndarray = field(default_factory=lambda: np.zeros(0))  # labelled documents behind an example
-    rows: np.ndarray = field(default_factory=lambda: np.zeros(0, dtype=np.int32))  # the examples of each term in turn
-    values: np.ndarray = field(default_factory=lambda: np.zeros(0))
-    starts: np.ndarray = field(default_factory=lambda: np.zeros(1, dtype=np.int64))
-    neighbours: int = 15
-    base_rate: float = 0.0
-    curve: tuple[float, float] = (1.0, 0.0)
-
-    def vector(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
-        """Term numbers and unit-length TF-IDF weights of the known terms."""
-        counts = Counter(filter(self.vocabulary.__contains__, terms(text or "")))
-        found = sorted((self.vocabulary[t], n) for t, n in counts.items())
-        ids, tf = np.array([i for i, _ in found], dtype=np.int64), np.array([n for _, n in found], dtype=float)
-        weights = (1.0 + np.log(tf)) * self.idf[ids] if len(ids) else tf
-        return ids, weights / max(np.sqrt(weights @ weights), 1e-12)
-
-    def index(self, vectors: list[tuple[np.ndarray, np.ndarray]]) -> None:
-        rows = np.repeat(np.arange(len(vectors), dtype=np.int32), [len(i) for i, _ in vectors])
-        columns = np.concatenate([i for i, _ in vectors]).astype(np.int64)
-        order = np.argsort(columns, kind="stable")
-        self.rows, self.values = rows[order], np.concatenate([w for _, w in vectors])[order]
-        self.starts = np.searchsorted(columns[order], np.arange(len(self.vocabulary) + 1))
-
-    def nearest(self, ids: np.ndarray, weights: np.ndarray, leave_out: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """The nearest examples that share a term, and their cosines; ties go to the earlier example."""
-        if not len(ids):
-            return np.zeros(0, dtype=np.int64), np.zeros(0)
-        cuts = list(zip(self.starts[ids].tolist(), self.starts[ids + 1].tolist(), strict=True))
-        values = np.concatenate([self.values[a:b] for a, b in cuts]) * np.repeat(weights, [b - a for a, b in cuts])
-        cosines = np.bincount(np.concatenate([self.rows[a:b] for a, b in cuts]), weights=values).round(9)
-        if leave_out is not None:
-            cosines[leave_out[leave_out < len(cosines)]] = 0.0
+    # The index: weights of terms that many examples share, their block maxima, and the postings of the others.
+    column_of: np.ndarray = field(default_factory=lambda: np.zeros(0, dtype=np.int32))
+    matrix: np.ndarray = field(default_factory=lambda: np.zeros((0, 0, 0), dtype=np.float32))
+    peaks: np.ndarray = field(default_factory=lambda: np.zeros((0, 0), dtype=np.float32))
+    postings_of: np.ndarray = field(default_factory=lambda: np.zeros(1, dtype=np.int64))
+    holders: np.ndarray = field(default_factory=lambda: np.zeros(0, dtype=np.int32))
+    values: np.ndarray = field(default_factory=lambda: np.zeros(0, dtype=np.float32))
+
+    def vectors(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(text, term, weight) of the known terms; each text's TF-IDF weights have unit length."""
+        owners, terms, counts = count_terms(texts, self.vocabulary)
+        weights = (1.0 + np.log(counts)) * self.idf[terms]
+        lengths = np.sqrt(np.bincount(owners, weights=weights**2, minlength=len(texts)))
+        return owners, terms, weights / lengths[owners]
+
+    def index(self, holders: np.ndarray, terms: np.ndarray, values: np.ndarray) -> None:
+        """Build the index from postings (example, term, weight)."""
+        shared = np.bincount(terms, minlength=len(self.vocabulary)) >= SHARED
+        self.column_of = np.where(shared, np.cumsum(shared) - 1, -1).astype(np.int32)
+        blocks, dense = -(-len(self.toxic) // BLOCK), shared[terms]
+        self.matrix = np.zeros((int(shared.sum()), blocks, BLOCK), dtype=np.float32)
+        self.matrix[self.column_of[terms[dense]], holders[dense] // BLOCK, holders[dense] % BLOCK] = values[dense]
+        self.peaks = self.matrix.max(axis=2)
+        order = np.flatnonzero(~dense)[np.argsort(terms[~dense], kind="stable")]
+        self.holders, self.values = holders[order].astype(np.int32), values[order].astype(np.float32)
+        self.postings_of = np.searchsorted(terms[order], np.arange(len(self.vocabulary) + 1))
+
+    def cosines(self, owners: np.ndarray, terms: np.ndarray, weights: np.ndarray, count: int, left_out: np.ndarray | None = None) -> Iterator[tuple[int, np.ndarray]]:
+        """For each of ``count`` texts its number and its cosines with all examples, 0 in skipped blocks.
+
+        ``left_out`` names for every text the copies that it isn't compared with.
+        """
+        width, blocks, block = self.matrix.shape
+        size = blocks * block
+        column = self.column_of[terms]
+        texts = np.zeros((count, width), dtype=np.float32)
+        texts[owners[column >= 0], column[column >= 0]] = weights[column >= 0]
+        bounds = texts @ self.peaks
+        owners, terms, weights = owners[column < 0], terms[column < 0], weights[column < 0]
+        order = np.argsort(bounds.argmax(axis=1), kind="stable")
+        cuts = np.searchsorted(owners, np.arange(count + 1))
+        for part in np.split(order, range(TOGETHER, count, TOGETHER)):
+            entries = ranges(cuts[part], cuts[part + 1])
+            row = np.repeat(np.arange(len(part)), cuts[part + 1] - cuts[part])
+            a, b = self.postings_of[terms[entries]], self.postings_of[terms[entries] + 1]
+            postings = ranges(a, b)
+            places = np.repeat(row, b - a) * size + self.holders[postings]
+            rare = np.bincount(places, weights=self.values[postings] * np.repeat(weights[entries], b - a), minlength=len(part) * size)
+            rare = rare.reshape(len(part), blocks, block).astype(np.float64)  # whole numbers, if there are no postings
+            bound = bounds[part] + rare.max(axis=2)
+            cosines, least = np.zeros_like(rare), np.zeros(len(part))
+            promising = np.zeros(blocks, dtype=bool)
+            promising[np.argsort(-bound.mean(axis=0))[: blocks // 8 + 1]] = True
+            for chosen in (promising, ~promising):
+                chosen = np.flatnonzero(chosen & ((bound > 0) & (bound >= least[:, None] - 10.0**-DIGITS)).any(axis=0))
+                shared = texts[part] @ self.matrix[:, chosen].reshape(width, len(chosen) * block)
+                cosines[:, chosen] = rare[:, chosen] + shared.reshape(len(part), len(chosen), block)
+                flat = cosines.reshape(len(part), size)
+                if left_out is not None:
+                    flat[:, : len(self.copies)][left_out[part][:, None] == self.copies] = 0.0
+                if size > self.neighbours:
+                    least = np.partition(flat, -self.neighbours, axis=1)[:, -self.neighbours]
+            yield from zip(part.tolist(), flat.round(DIGITS), strict=True)
+
+    def nearest(self, cosines: np.ndarray) -> np.ndarray:
+        """The nearest examples that share a term; ties go to the smaller id."""
         least = np.partition(cosines, -self.neighbours)[-self.neighbours] if len(cosines) > self.neighbours else 0.0
-        rows = np.flatnonzero((cosines >= least) & (cosines > 0))
-        rows = rows[np.argsort(-cosines[rows], kind="stable")][: self.neighbours]
-        return rows, cosines[rows]
-
-    def vote(self, ids: np.ndarray, weights: np.ndarray, leave_out: np.ndarray | None = None) -> tuple[float, np.ndarray]:
-        """Share of toxic examples among the nearest by weight, the base rate counting as half a vote."""
-        rows, cosines = self.nearest(ids, weights, leave_out)
-        near = self.stands_for[rows] / (1.1 - np.minimum(cosines, 1.0))
-        return float((near @ self.toxic[rows] + 0.5 * self.base_rate) / (near.sum() + 0.5)), rows
-
-    def calibrated(self, vote: float) -> float:
+        found = np.flatnonzero((cosines >= least) & (cosines > 0))
+        return found[np.lexsort((self.example_ids[found], -cosines[found]))][: self.neighbours]
+
+    def votes(self, texts: pa.Array, left_out: np.ndarray | None = None) -> list[tuple[float, np.ndarray] | None]:
+        """For each text the share of toxic examples among the nearest by weight, the
+        base rate counting as half a vote, and these examples; None without a known term."""
+        votes: list = [None] * len(texts)
+        owners, terms, weights = self.vectors(texts)
+        known = np.bincount(owners, minlength=len(texts)) > 0
+        for text, cosines in self.cosines(owners, terms, weights, len(texts), left_out) if len(terms) else ():
+            if known[text]:
+                found = self.nearest(cosines)
+                near = self.stands_for[found] / (1.1 - np.minimum(cosines[found], 1.0))
+                votes[text] = float((near @ self.toxic[found] + 0.5 * self.base_rate) / (near.sum() + 0.5)), found
+        return votes
+
+    def score(self, texts: pa.Array) -> pa.Array:
+        """struct(score, evidence) of each text: how probably it is toxic, and the examples that speak for it."""
+        scores, evidence = [], []
         slope, shift = self.curve
-        return float(1.0 / (1.0 + np.exp(-(slope * _logit(vote) + shift))))
-
-    def score(self, text: str | None) -> tuple[float, list[int]]:
-        """Probability that the text is toxic, and the ids of the examples that speak for it."""
-        ids, weights = self.vector(text)
-        if not len(ids):
-            return self.base_rate, []
-        vote, rows = self.vote(ids, weights)
-        return self.calibrated(vote), self.example_ids[rows].tolist()
+        for vote in self.votes(texts):
+            scores.append(float(1.0 / (1.0 + np.exp(-(slope * _logit(vote[0]) + shift)))) if vote else self.base_rate)
+            evidence.append(self.example_ids[vote[1]] if vote else np.zeros(0, dtype=np.int64))
+        borders = np.append(0, np.cumsum([len(e) for e in evidence])).astype(np.int32)
+        listed = pa.ListArray.from_arrays(pa.array(borders), pa.array(np.concatenate([np.zeros(0, dtype=np.int64), *evidence])))
+        return pa.StructArray.from_arrays([pa.array(scores, pa.float64()), listed], ["score", "evidence"])
 
     def column(self, text: Column) -> Column:
-        """struct(score, evidence): the probability and the nearest examples' ids."""
+        """struct(score, evidence) of a column of texts.  Texts without a known term get the base rate."""
+        shared = _context().broadcast(self)
 
-        @F.pandas_udf("score double, evidence array<long>")
-        def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        @F.arrow_udf("score double, evidence array<long>")
+        def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for texts in batches:
-                yield pd.DataFrame([self.score(t) for t in texts], columns=["score", "evidence"])
+                yield pa.concat_arrays([shared.value.score(group) for group in in_groups(texts, GROUP_BYTES, 2048)] or [shared.value.score(texts)])
 
         return score(text)
 
 
+def _context():
+    from pyspark import SparkContext
+
+    return SparkContext.getOrCreate()
+
+
 def _logit(p):
     p = np.clip(p, 1e-6, 1 - 1e-6)
     return np.log(p / (1 - p))
@@ -131,53 +212,80 @@ def with_copies_marked(examples: DataFrame) -> DataFrame:
             words = text.lower().split()
             return min(crc32(" ".join(words[i : i + 5]).encode()) for i in range(max(1, len(words) - 4)))
 
-        return texts.map(smallest)
+        return texts.map(smallest).astype("int64")
 
     return examples.withColumn("copy", smallest_hash("text"))
 
 
-def weighted_terms(examples: DataFrame) -> tuple[list[str], np.ndarray]:
-    """All terms of the examples (toxic, text, copy), and how well each tells the labels apart.
+def terms_of_examples(examples: DataFrame) -> pa.Table:
+    """One row: the sorted terms of all examples, and who holds which how often.
+
+    One task counts them, as the examples are few.  They are numbered in the
+    order of their rows, which the other columns (doc_id, toxic, copy) keep.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches).sort_by([("doc_id", "ascending"), ("copy", "ascending"), ("text", "ascending")])
+        texts = rows["text"].combine_chunks()
+        words = distinct_terms(texts)[0]
+        vocabulary = pc.unique(pa.concat_arrays([words, beginnings(words)])).drop_null()
+        vocabulary = vocabulary.take(pc.sort_indices(vocabulary))
+        found = count_terms(texts, vocabulary)
+        numbers = [*found, *(rows[c].to_numpy() for c in ("doc_id", "toxic", "copy"))]
+        lists = [pa.ListArray.from_arrays(pa.array([0, len(n)], pa.int32()), pa.array(n.astype(np.int64))) for n in numbers]
+        terms = pa.ListArray.from_arrays(pa.array([0, len(vocabulary)], pa.int32()), vocabulary)
+        yield pa.RecordBatch.from_arrays([terms, *lists], ["terms", "holders", "numbers", "counts", "doc_id", "toxic", "copy"])
+
+    schema = "terms array<string>, holders array<long>, numbers array<long>, counts array<long>, doc_id array<long>, toxic array<long>, copy array<long>"
+    typed = examples.select(F.col("doc_id").cast("long"), F.col("toxic").cast("long"), "copy", "text")
+    return typed.coalesce(1).mapInArrow(count, schema).toArrow()
+
+
+def telling_weights(holders: np.ndarray, numbers: np.ndarray, toxic: np.ndarray, copies: np.ndarray, size: int) -> np.ndarray:
+    """How well each term tells the labels apart, from ``LEAST_WEIGHT`` on.
 
     Copies share their words by descent, which would make any of those words look
     telling, so only one of each group is counted.  The weight is half of the
     greatest where the difference is just beyond chance (Bonferroni correction).
     """
-
-    @F.pandas_udf("array<string>")
-    def distinct_terms(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: sorted(set(terms(t))))
-
-    first = F.row_number().over(Window.partitionBy("copy", "toxic").orderBy("doc_id", F.xxhash64("text"))) == 1
-    marked = examples.withColumn("first", first.cast("int"))
-    sizes = {r["toxic"]: r["n"] for r in marked.groupBy("toxic").agg(F.sum("first").alias("n")).collect()}
-    found = marked.select("toxic", "first", F.explode(distinct_terms("text")).alias("term")).groupBy("term")
-    counts = found.agg(F.sum(F.col("first") * F.col("toxic")).alias("a"), F.sum(F.col("first") * (1 - F.col("toxic"))).alias("b")).toPandas().sort_values("term")
-    a, b = counts["a"].to_numpy(dtype=float), counts["b"].to_numpy(dtype=float)
-    total, n1, n0 = sizes[0] + sizes[1], sizes[1], sizes[0]
+    first = np.zeros(len(toxic), dtype=bool)
+    first[np.unique(np.stack([copies, toxic]), axis=1, return_index=True)[1]] = True
+    a, b = (np.bincount(numbers[(first & (toxic == label))[holders]], minlength=size).astype(float) for label in (1, 0))
+    n1, n0 = int((first & (toxic == 1)).sum()), int((first & (toxic == 0)).sum())
+    total = n1 + n0
     difference = np.maximum(np.abs(a * (n0 - b) - b * (n1 - a)) - total / 2, 0.0)
     chi_square = total * difference**2 / np.maximum(n1 * n0 * (a + b) * (total - a - b), 1.0)
     chance = NormalDist().inv_cdf(1 - 0.025 / max(1, int((a + b >= 4).sum()))) ** 2
-    return counts["term"].tolist(), LEAST_WEIGHT + chi_square / (chi_square + chance)
+    return LEAST_WEIGHT + chi_square / (chi_square + chance)
 
 
-def document_frequencies(texts: DataFrame, vocabulary: dict[str, int]) -> tuple[np.ndarray, int]:
+def document_frequencies(texts: DataFrame, vocabulary: pa.Array) -> tuple[np.ndarray, int]:
     """In how many of all texts each term of the vocabulary occurs, and how many texts there are."""
+    shared = _context().broadcast(vocabulary)
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen, documents = Counter(), 0
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen, documents = np.zeros(len(shared.value), dtype=np.int64), 0
         for batch in batches:
-            for text in batch.iloc[:, 0]:
-                seen.update(vocabulary.keys() & set(terms(text or "")))
-                documents += 1
-        yield pd.DataFrame({"term": [-1, *(vocabulary[t] for t in seen)], "df": [documents, *seen.values()]})
+            for group in in_groups(batch.column(0), GROUP_BYTES):
+                seen += np.bincount(count_terms(group, shared.value)[1], minlength=len(seen))
+            documents += batch.num_rows
+        terms = np.flatnonzero(seen)
+        yield pa.RecordBatch.from_arrays([pa.array(np.append(terms, -1).astype(np.int32)), pa.array(np.append(seen[terms], documents))], ["term", "df"])
 
-    rows = texts.mapInPandas(count, "term int, df long").groupBy("term").agg(F.sum("df").alias("df")).toPandas()
+    rows = texts.mapInArrow(count, "term int, df long").groupBy("term").agg(F.sum("df").alias("df")).toArrow()
     df = np.zeros(len(vocabulary) + 1)
-    df[rows["term"]] = rows["df"]  # the number of documents stands last, at -1
+    df[rows["term"].to_numpy()] = rows["df"].to_numpy()  # the number of documents stands last, at -1
     return df[:-1], int(df[-1])
 
 
+def in_similar_order(holders: np.ndarray, numbers: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
+    """Examples sorted by their three heaviest terms, heaviest first."""
+    order = np.lexsort((numbers, -values, holders))
+    starts = np.searchsorted(holders[order], np.arange(size + 1))
+    heaviest = [np.where(starts[:-1] + i < starts[1:], np.append(numbers[order], [0] * 3)[starts[:-1] + i], -1) for i in range(3)]
+    return np.lexsort(heaviest[::-1])
+
+
 def train(documents: DataFrame, labels: DataFrame, per_label: int = 2500, neighbours: int = 15) -> ToxicityModel:
     """Index at most ``per_label`` documents (doc_id, text) of each label (doc_id, toxic).
 
@@ -187,33 +295,42 @@ def train(documents: DataFrame, labels: DataFrame, per_label: int = 2500, neighb
     every text the share of toxic labels (0 without any).
     """
     known = {0: 0, 1: 0} | {r["toxic"]: r["count"] for r in labels.where("toxic IN (0, 1)").groupBy("toxic").count().collect()}
-    model = ToxicityModel(base_rate=known[1] / max(1, known[0] + known[1]), neighbours=neighbours)
+    model = ToxicityModel(known[1] / max(1, known[0] + known[1]), neighbours)
     texts = documents.select("doc_id", "text").join(F.broadcast(sample_labels(labels, per_label)), "doc_id").where("text IS NOT NULL")
     texts = stored(with_copies_marked(texts), "toxicity-examples")
     sizes = {0: 0, 1: 0} | {r["toxic"]: r["count"] for r in texts.groupBy("toxic").count().collect()}
     if not all(sizes.values()):
         return model
-    names, telling = weighted_terms(texts)
-    model.vocabulary = {t: i for i, t in enumerate(names)}
-    if not model.vocabulary:
-        return model
+    found = terms_of_examples(texts)
+    holders, numbers, counts, ids, toxic, copies = (found[c].combine_chunks().values.to_numpy() for c in ("holders", "numbers", "counts", "doc_id", "toxic", "copy"))
+    model.vocabulary = found["terms"].combine_chunks().values
     df, documents_seen = document_frequencies(documents.select("text"), model.vocabulary)
+    telling = telling_weights(holders, numbers, toxic, copies, len(df))
     model.idf = (np.log((1 + documents_seen) / (1 + df)) + 1.0) * telling
 
-    @F.pandas_udf("ids array<int>, weights array<double>")
-    def vector(batch: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([model.vector(t) for t in batch], columns=["ids", "weights"])
-
-    rows = texts.select("doc_id", "toxic", "copy", vector("text").alias("v")).select("doc_id", "toxic", "copy", "v.*")
-    examples = rows.where(F.size("ids") > 0).toPandas().sort_values(["doc_id", "ids", "weights"], key=lambda c: c if c.name == "doc_id" else c.map(tuple))
-    vectors = [(np.asarray(i, dtype=np.int64), np.asarray(w)) for i, w in zip(examples["ids"], examples["weights"], strict=True)]
-    model.example_ids, model.toxic = examples["doc_id"].to_numpy(), examples["toxic"].to_numpy(dtype=float)
+    values = (1.0 + np.log(counts)) * model.idf[numbers]
+    lengths = np.sqrt(np.bincount(holders, weights=values**2, minlength=len(ids)))
+    order = in_similar_order(holders, numbers, values, len(ids))
+    place = np.argsort(order)
+    model.example_ids, model.toxic, model.copies = ids[order], toxic[order].astype(float), copies[order]
     model.stands_for = np.where(model.toxic == 1, known[1] / sizes[1], known[0] / sizes[0])
-    model.index(vectors)
-    copies = {c: np.array(rows) for c, rows in examples.reset_index(drop=True).groupby("copy").groups.items()}
-    votes = np.array([model.vote(i, w, leave_out=copies[c])[0] for c, (i, w) in zip(examples["copy"], vectors, strict=True)])
-    model.curve = fit_curve(_logit(votes), model.toxic, model.stands_for / [len(copies[c]) for c in examples["copy"]])
-    return model
+    model.index(place[holders], numbers, values / lengths[holders])
+    votes = votes_of_examples(texts, model)
+    sharing = dict(zip(*np.unique(copies, return_counts=True), strict=True))
+    weight = np.where(votes["toxic"] == 1, known[1] / sizes[1], known[0] / sizes[0]) / votes["copy"].map(sharing)
+    return replace(model, curve=fit_curve(_logit(votes["vote"].to_numpy()), votes["toxic"].to_numpy(dtype=float), weight.to_numpy()))
+
+
+def votes_of_examples(examples: DataFrame, model: ToxicityModel) -> pd.DataFrame:
+    """(toxic, copy, vote) of every example with a term, by the others that aren't its copies."""
+    shared = _context().broadcast(model)
+
+    @F.arrow_udf("double")
+    def vote(texts: pa.Array, copies: pa.Array) -> pa.Array:
+        return pa.array([v and v[0] for v in shared.value.votes(texts, copies.to_numpy())], pa.float64())
+
+    parts = examples.repartition(examples.sparkSession.sparkContext.defaultParallelism)
+    return parts.select("toxic", "copy", vote("text", "copy").alias("vote")).where("vote IS NOT NULL").orderBy("copy", "toxic", "vote").toPandas()
 
 
 def fit_curve(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[float, float]:

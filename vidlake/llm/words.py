@@ -17,10 +17,16 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words.filter(real), np.bincount(owners, minlength=len(texts))
 
 
-def in_groups(texts: pa.Array, size: int) -> list[pa.Array]:
-    """The texts in consecutive groups of about ``size`` bytes; a longer text has its own."""
+def in_groups(texts: pa.Array, size: int, rows: int = 1 << 30) -> list[pa.Array]:
+    """The texts in consecutive groups of about ``size`` bytes and at most ``rows`` texts; a longer text has its own."""
     if not len(texts):
         return []
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64))
-    cuts = np.flatnonzero(np.diff(ends // size)) + 1
+    cuts = np.union1d(np.flatnonzero(np.diff(ends // size)) + 1, np.arange(rows, len(texts), rows)).astype(int)
     return [texts.slice(a, b - a) for a, b in zip([0, *cuts], [*cuts, len(texts)], strict=True)]
+
+
+def ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """All numbers from each start up to its end."""
+    lengths = ends - starts
+    return np.arange(lengths.sum()) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
