@@ -26,6 +26,7 @@ from zlib import crc32
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,19 +37,19 @@ from vidlake.llm.words import in_groups, ranges, split_words
 
 WINDOW = 4096
 SHARD_TOKENS = 1 << 19
-CACHED_WORDS = 350_000
+CACHED_WORDS = 1_000_000
 GROUP_BYTES = 8 << 20  # of text whose distinct words are looked up together
 K1, B = 1.2, 0.75
 DRAWS = 3  # tokens of 16 bits, which fit in a long
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
-class WordIds(dict):
+class WordIds:
     """Token ids of words as 16-bit numbers, from the tokenizer at first sight.
 
     The vocabulary splits text at white space before anything else, so a text's
     ids are those of its words one after another.  When many words are known,
-    those not met since the last such moment are forgotten.
+    those not met in the last texts are forgotten.
     """
 
     def __init__(self, vocabulary_json: str):
@@ -57,63 +58,84 @@ class WordIds(dict):
         self.tokenizer.no_padding()
         if self.tokenizer.get_vocab_size() > 1 << 16:
             raise ValueError("the vocabulary has more than 65,536 ids")
-        special = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.special = re.compile(b"|".join(map(re.escape, special)) or rb"(?!)")
-        self.folds_case = self._ids(["ABC"]) == self._ids(["abc"])
-        self.older: dict[bytes, bytes] = {}
+        special = [re.escape(t.content.lower()) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = "|".join(special) or "^$"
+        self.folds_case = self._ids("ABC") == self._ids("abc")
+        # A full stop or comma after a last letter is a token of its own, and needs no second entry for the word.
+        self.stops = {c: self._ids(c)[0] for c in ".," if len(self._ids(c)) == 1 and self._ids(f"ab{c}") == self._ids("ab") + self._ids(c)}
         suffix = json.loads(vocabulary_json)["model"].get("end_of_word_suffix")
         self.ends_word = np.zeros(1 << 16, dtype=bool)
         for piece, i in self.tokenizer.get_vocab().items() if suffix else ():
             self.ends_word[i] = piece.endswith(suffix)
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, dtype="<u2").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def parts(self, word: bytes) -> tuple[bytes, bytes]:
-        """The word as it is looked up, without and with only a full stop or comma after its
-        last letter, which is a token of its own."""
-        folded = word.lower()
-        if not self.folds_case or self.special.search(folded):
-            return word, b""
-        return (folded[:-1], folded[-1:]) if folded[-1] in b".," and folded[-2:-1].isalpha() else (folded, b"")
-
-    def learn(self, new: list[tuple[bytes, str]]) -> None:
+        self.words, self.lengths, self.ids = pa.array([], pa.string()), np.zeros(0, dtype=np.int64), np.zeros(0, dtype="<u2")
+
+    def _ids(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
+    def folded(self, words: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The words as they are looked up, and the id of a stop taken off their ends, or -1."""
+        stop_ids = np.full(len(words), -1)
+        if self.folds_case:
+            lower = pc.ascii_lower(words)
+            words = pc.if_else(pc.match_substring_regex(lower, self.special), words, lower)
+        for stop, i in self.stops.items():
+            ends = pc.match_substring_regex(words, f"[a-z][{stop}]$")
+            stop_ids[ends.to_numpy(zero_copy_only=False)] = i
+            words = pc.if_else(ends, pc.utf8_slice_codeunits(words, 0, -1), words)
+        return words, stop_ids
+
+    def learn(self, words: list[str]) -> None:
         # Purely alphabetic words have one word end each, so many can be encoded as one text.
-        plain = [w for w in new if w[1].isalpha()]
+        plain, rest = [w for w in words if w.isalpha()], [w for w in words if not w.isalpha()]
+        lengths, ids = [self.lengths], [self.ids]
         for i in range(0, len(plain), 500):
             part = plain[i : i + 500]
-            ids = np.frombuffer(self._ids([" ".join(text for _, text in part)])[0], dtype="<u2")
-            cuts = np.flatnonzero(self.ends_word[ids]) + 1
-            if len(cuts) == len(part):
-                self.update((w, ids[a:b].tobytes()) for (w, _), a, b in zip(part, [0, *cuts[:-1]], cuts, strict=True))
-        rest = [w for w in new if w[0] not in self]
-        for i in range(0, len(rest), 10_000):
-            part = rest[i : i + 10_000]
-            self.update(zip((w for w, _ in part), self._ids([text for _, text in part]), strict=True))
-
-    def ids_of(self, words: list[bytes]) -> list[bytes]:
-        """The ids of each of some distinct words."""
-        parts = [self.parts(w) for w in words]
-        if len(self) > CACHED_WORDS:
-            self.older = dict(self)
-            self.clear()
-        unknown = {w for pair in parts for w in pair} - self.keys()
-        self.update((w, self.older[w]) for w in unknown & self.older.keys())
-        self.learn([(w, w.decode("utf-8", "replace")) for w in unknown - self.older.keys()])
-        return [self[word] + self[stop] for word, stop in parts]
+            found = np.array(self._ids(" ".join(part)), dtype="<u2")
+            ends = np.flatnonzero(self.ends_word[found]) + 1
+            if len(ends) != len(part):
+                found, ends = self._one_by_one(part)
+            ids.append(found)
+            lengths.append(np.diff(ends, prepend=0))
+        found, ends = self._one_by_one(rest)
+        self.words = pa.concat_arrays([self.words, pa.array(plain + rest, pa.string())])
+        self.lengths, self.ids = np.concatenate([*lengths, np.diff(ends, prepend=0)]), np.concatenate([*ids, found])
+
+    def _one_by_one(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        encoded = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        return np.array([i for ids in encoded for i in ids], dtype="<u2"), np.cumsum([len(ids) for ids in encoded], dtype=np.int64)
+
+    def ids_of(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of some distinct words one after another, and how many each has."""
+        words, stops = self.folded(words)
+        known = pc.index_in(words, value_set=self.words)
+        if known.null_count:
+            if len(self.words) > CACHED_WORDS:
+                met = np.unique(known.drop_null().to_numpy())
+                ends = np.cumsum(self.lengths)[met]
+                self.ids = self.ids[ranges(ends - self.lengths[met], ends)]
+                self.words, self.lengths = self.words.take(pa.array(met)), self.lengths[met]
+            self.learn(words.filter(known.is_null()).unique().to_pylist())
+            known = pc.index_in(words, value_set=self.words)
+        ends, lengths = np.cumsum(self.lengths)[known.to_numpy()], self.lengths[known.to_numpy()]
+        whole = lengths + (stops >= 0)
+        ids = np.empty(whole.sum(), dtype="<u2")
+        starts = np.cumsum(whole) - whole
+        ids[ranges(starts, starts + lengths)] = self.ids[ranges(ends - lengths, ends)]
+        ids[(starts + lengths)[stops >= 0]] = stops[stops >= 0]
+        return ids, whole
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts one after another, an end token after each, and how many each has."""
         words, counts = split_words(texts)
         words = words.dictionary_encode()
-        ids = [*self.ids_of(words.dictionary.cast(pa.binary()).to_pylist()), np.array([end_id], dtype="<u2").tobytes()]
-        lengths = np.array([len(i) // 2 for i in ids])
+        ids, lengths = self.ids_of(words.dictionary)
+        ids, lengths = np.append(ids, np.uint16(end_id)), np.append(lengths, 1)
         starts = np.cumsum(lengths) - lengths
         texts_before = np.arange(len(texts))
-        order = np.full(len(words) + len(texts), len(ids) - 1)
+        order = np.full(len(words) + len(texts), len(lengths) - 1)
         order[np.arange(len(words)) + np.repeat(texts_before, counts)] = words.indices.to_numpy()
-        found = np.frombuffer(b"".join(ids), dtype="<u2")[ranges(starts[order], starts[order] + lengths[order])]
-        return found, np.add.reduceat(lengths[order], np.cumsum(counts) - counts + texts_before)
+        lengths = lengths[order]
+        return ids[ranges(starts[order], starts[order] + lengths)], np.add.reduceat(lengths, np.cumsum(counts) - counts + texts_before)
 
 
 _known: dict[str, WordIds] = {}  # one to a Python worker, kept between its tasks
