@@ -19,7 +19,6 @@ the next, so a group larger than a shard is cut between its less similar parts.
 
 import json
 import os
-import re
 from collections.abc import Iterator
 from zlib import crc32
 
@@ -58,8 +57,7 @@ class WordIds:
         self.tokenizer.no_padding()
         if self.tokenizer.get_vocab_size() > 1 << 16:
             raise ValueError("the vocabulary has more than 65,536 ids")
-        special = [re.escape(t.content.lower()) for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.special = "|".join(special) or "^$"
+        self.special = [t.content.lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.folds_case = self._ids("ABC") == self._ids("abc")
         # A full stop or comma after a last letter is a token of its own, and needs no second entry for the word.
         self.stops = {c: self._ids(c)[0] for c in ".," if len(self._ids(c)) == 1 and self._ids(f"ab{c}") == self._ids("ab") + self._ids(c)}
@@ -76,12 +74,17 @@ class WordIds:
         """The words as they are looked up, and the id of a stop taken off their ends, or -1."""
         stop_ids = np.full(len(words), -1)
         if self.folds_case:
-            lower = pc.ascii_lower(words)
-            words = pc.if_else(pc.match_substring_regex(lower, self.special), words, lower)
+            original, words = words, pc.ascii_lower(words)
+            for special in self.special:
+                words = pc.if_else(pc.match_substring(words, special), original, words)
         for stop, i in self.stops.items():
-            ends = pc.match_substring_regex(words, f"[a-z][{stop}]$")
-            stop_ids[ends.to_numpy(zero_copy_only=False)] = i
-            words = pc.if_else(ends, pc.utf8_slice_codeunits(words, 0, -1), words)
+            ends = np.flatnonzero(pc.ends_with(words, stop).to_numpy(zero_copy_only=False))
+            some = words.take(pa.array(ends))
+            whole = pc.match_substring_regex(some, f"[a-z][{stop}]$").to_numpy(zero_copy_only=False)
+            mask = np.zeros(len(words), dtype=bool)
+            mask[ends[whole]] = True
+            stop_ids[mask] = i
+            words = pc.replace_with_mask(words, pa.array(mask), pc.utf8_slice_codeunits(some.filter(pa.array(whole)), 0, -1))
         return words, stop_ids
 
     def learn(self, words: list[str]) -> None:
@@ -107,16 +110,18 @@ class WordIds:
     def ids_of(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of some distinct words one after another, and how many each has."""
         words, stops = self.folded(words)
-        known = pc.index_in(words, value_set=self.words)
-        if known.null_count:
-            if len(self.words) > CACHED_WORDS:
-                met = np.unique(known.drop_null().to_numpy())
-                ends = np.cumsum(self.lengths)[met]
-                self.ids = self.ids[ranges(ends - self.lengths[met], ends)]
-                self.words, self.lengths = self.words.take(pa.array(met)), self.lengths[met]
-            self.learn(words.filter(known.is_null()).unique().to_pylist())
-            known = pc.index_in(words, value_set=self.words)
-        ends, lengths = np.cumsum(self.lengths)[known.to_numpy()], self.lengths[known.to_numpy()]
+        if len(self.words) > CACHED_WORDS:
+            met = np.unique(pc.index_in(words, value_set=self.words).drop_null().to_numpy())
+            ends = np.cumsum(self.lengths)[met]
+            self.ids = self.ids[ranges(ends - self.lengths[met], ends)]
+            self.words, self.lengths = self.words.take(pa.array(met)), self.lengths[met]
+        found = pc.index_in(words, value_set=self.words)
+        known, new = found.fill_null(-1).to_numpy().copy(), words.filter(found.is_null())
+        if len(new):
+            before = len(self.words)
+            self.learn(new.unique().to_pylist())
+            known[known < 0] = before + pc.index_in(new, value_set=self.words.slice(before)).to_numpy()
+        ends, lengths = np.cumsum(self.lengths)[known], self.lengths[known]
         whole = lengths + (stops >= 0)
         ids = np.empty(whole.sum(), dtype="<u2")
         starts = np.cumsum(whole) - whole
@@ -181,16 +186,18 @@ def document_frequencies(pieces: DataFrame, size: int) -> tuple[np.ndarray, int]
 
 
 def likeness_key(ids: np.ndarray, idf: np.ndarray, luck: np.ndarray) -> int:
-    """The tokens that a text draws, one for each row of ``luck``, as one number.
+    """The tokens that a text draws, one for each column of ``luck``, as one number.
 
-    ``luck`` has exponentially distributed numbers for every token.  The token with
+    ``luck`` has a row of exponentially distributed numbers for every token.  The token with
     the smallest one for its weight is drawn.
     """
-    tokens, counts = np.unique(ids, return_counts=True)
-    weights = idf[tokens] * (1 + np.log(counts))
+    ids = np.sort(ids)
+    first = np.flatnonzero(np.append(True, ids[1:] != ids[:-1]))
+    tokens, counts = ids[first], np.diff(first, append=len(ids))
+    drawn = (luck[tokens] / (idf[tokens] * (1 + np.log(counts)))[:, None]).argmin(axis=0)
     key = 0
-    for row in luck:
-        key = key << 16 | int(tokens[np.argmin(row[tokens] / weights)])
+    for token in tokens[drawn].tolist():
+        key = key << 16 | token
     return key
 
 
@@ -283,7 +290,7 @@ def pack(documents: DataFrame, tokenizer: str | None = None, end_id: int = 2, wi
     ranges = int((tokens["tokens"] or 0) // (2 * shard_tokens)) + 1
     # A token of one text only brings nothing together.
     shared = np.where(df > 1, idf, 1e-9)
-    luck = np.random.default_rng(0).exponential(size=(DRAWS, size))
+    luck = np.random.default_rng(0).exponential(size=(size, DRAWS))
 
     def whole(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for p in batches:

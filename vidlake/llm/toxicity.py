@@ -36,7 +36,7 @@ TOGETHER = 256  # similar texts that are compared with the same blocks
 SHARED = 250  # examples from which on a term's weights lie in the matrix
 DIGITS = 5  # of cosines that count
 LEAST_WEIGHT = 0.05  # of a term that says nothing about the label, against the most telling ones
-GROUP_BYTES = 4 << 20  # of text whose terms are counted together
+GROUP_BYTES = 2 << 20  # of text whose terms are counted together
 OTHERS = r"[^\pL\pN_]+"  # what parts words
 
 
@@ -179,7 +179,7 @@ class ToxicityModel:
         @F.arrow_udf("score double, evidence array<long>")
         def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for texts in batches:
-                yield pa.concat_arrays([shared.value.score(group) for group in in_groups(texts, GROUP_BYTES, 2048)] or [shared.value.score(texts)])
+                yield pa.concat_arrays([shared.value.score(group) for group in in_groups(texts, GROUP_BYTES, 1024)] or [shared.value.score(texts)])
 
         return score(text)
 
