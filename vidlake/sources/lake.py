@@ -76,14 +76,22 @@ def replace_days(metrics: DataFrame, path: str) -> None:
     new = partition_keys(staged)
     outdated = days_of(kept.join(new, [kept[c].eqNullSafe(new[c]) for c in LAKE_PARTITIONS], "left_anti"))
     for day in outdated:
-        name = "__HIVE_DEFAULT_PARTITION__" if day is None else day
-        rows = _by_directory(on_days(staged, [day])).drop("event_date").write.partitionBy(*LAKE_PARTITIONS[1:])
-        rows = rows.option("compression", "snappy").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
-        rows.option("partitionOverwriteMode", "static").mode("overwrite").parquet(f"{path}/event_date={name}")
+        replace_day(_by_directory(staged), path, day, LAKE_PARTITIONS)
     others = [day for day in days_of(staged) if day not in outdated]
     replace_metrics_partitions(on_days(staged, others), path)
 
 
+def replace_day(rows: DataFrame, path: str, day, levels: list[str]) -> None:
+    """Write the rows of one day in place of its whole directory; none leave it empty.
+
+    ``levels`` are the directory columns, event_date first.
+    """
+    name = "__HIVE_DEFAULT_PARTITION__" if day is None else day
+    writer = on_days(rows, [day]).drop("event_date").write.partitionBy(*levels[1:])
+    writer = writer.option("compression", "snappy").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+    writer.option("partitionOverwriteMode", "static").mode("overwrite").parquet(f"{path}/event_date={name}")
+
+
 def days_of(metrics: DataFrame) -> list:
     """The distinct days of a metrics frame; None stands for rows without one."""
     return [r["event_date"] for r in metrics.select("event_date").distinct().collect()]
