@@ -7,6 +7,7 @@ from tests.helpers import rows, spark_rows
 from tests.python_decoder import decode
 from vidlake.operators import reports as R
 from vidlake.operators.events import decode_events
+from vidlake.operators.metrics import daily_metrics
 from vidlake.operators.sessions import assign_sessions
 from vidlake.plans import dashboard, lake_jobs, streams, topic
 from vidlake.schemas import METRICS_COLUMNS
@@ -88,3 +89,26 @@ def test_quarantine_job_routes_every_record_once(spark, data_dir, scratch):
     views = lake.read_metrics(spark, f"{scratch}/lake").agg(F.sum("total_views")).first()[0]
     good = decode_events(records).where("timestamp is not null and user_id is not null").count()
     assert views == good
+
+
+def test_deliveries_add_up_and_reruns_change_nothing(spark, data_dir, scratch):
+    from vidlake.sources import lake
+
+    records = read_event_messages(spark, f"{data_dir}/sf0.001")
+    deliveries = [records.where("offset % 3 = 0"), records.where("offset % 3 != 0")]
+
+    def state():
+        return (
+            spark_rows(spark.read.schema(topic.QUARANTINE_SCHEMA).parquet(f"{scratch}/q")),
+            spark_rows(lake.read_metrics(spark, f"{scratch}/lake")),
+            spark_rows(topic.quarantine_counts(spark, f"{scratch}/q")),
+        )
+
+    found = [topic.quarantine_and_aggregate(d, f"{scratch}/q", f"{scratch}/lake") for d in deliveries]
+    after = state()
+    good = decode_events(records).where("timestamp is not null")
+    assert after[1] == spark_rows(daily_metrics(good))
+    assert len(after[0]) == found[0]["quarantined"] + found[1]["quarantined"] == records.count() - good.count() > 0
+    assert sorted(c[1:] for c in after[2]) == sorted((f["good"], f["quarantined"]) for f in found)
+    topic.quarantine_and_aggregate(deliveries[0], f"{scratch}/q", f"{scratch}/lake")
+    assert state() == after
