@@ -1,5 +1,6 @@
 import datetime as dt
 import json
+import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -63,8 +64,6 @@ LIVE = [
 
 def test_late_data_and_restarts(spark, scratch):
     landing = f"{scratch}/landing"
-    import os
-
     os.makedirs(landing)
     lake_path, live_root = f"{scratch}/lake", f"{scratch}/live"
     for i, times in enumerate(STEPS):
@@ -244,3 +243,16 @@ def test_pipeline_resumes_and_reports_failures(spark, data_dir, scratch):
     ).trigger(availableNow=True).start()
     with pytest.raises(Exception):
         SM.run_to_completion(failing, True)
+
+
+def test_events_below_the_watermark_are_dropped_while_their_day_is_open(spark, scratch):
+    landing, counted = f"{scratch}/landing", []
+    os.makedirs(landing)
+    day = [dt.datetime(2025, 6, 1, *t, tzinfo=UTC) for t in ((12,), (10, 59, 59), (11, 0, 1), (13,), (11, 59, 59), (12, 30))]
+    # In the second and third batch, the first event is over an hour behind all earlier batches.
+    for i, times in enumerate([day[:1], day[1:4], day[4:], [day[0] + dt.timedelta(hours=14)]]):
+        _write_events(landing, i, times)
+        stream = spark.readStream.schema(EVENT_SCHEMA).parquet(landing)
+        SM.run_to_completion(SM.start_closed_day_job(stream, f"{scratch}/lake", f"{scratch}/checkpoint", once=True), True)
+        counted.append(_views(lake.read_metrics(spark, f"{scratch}/lake")))
+    assert counted == [{}, {}, {}, {dt.date(2025, 6, 1): 4}]

@@ -2,16 +2,20 @@
 
 * ``closed_day_metrics`` -- append mode.  A day is emitted once, after the
   watermark (greatest event time seen minus the allowed lateness) passes its
-  end at the next UTC midnight; events for closed days are dropped, and the
-  aggregation state of a day is evicted once it is emitted.
+  end at the next UTC midnight.  An event that isn't after the watermark of its
+  batch is dropped, also if its day is still open.  The aggregation state of a day is
+  evicted once it is emitted.
 * ``live_metrics`` -- update mode with no watermark.  Every event counts,
   late or not; each micro-batch emits the current measures of the keys it
   changed.  State grows with the number of keys.
 """
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StatefulProcessor, StreamingQuery
 
 from vidlake.functions.time import utc_date
 from vidlake.operators.metrics import _event_measures, daily_metrics
@@ -21,13 +25,51 @@ from vidlake.streaming.sinks import batch_folder_writer, lake_append_writer
 DEFAULT_LATENESS = "1 hour"
 
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+GATES = 256  # keys over which events are dealt while they pass the gate
+MEASURED = "timestamp timestamp, movie_id string, country string, device string, user_id string, duration_seconds int, rating int, watchlist_added boolean"
+
+
+class LatenessGate(StatefulProcessor):
+    """Lets through the events after the watermark of their batch, all before there is one; keeps no state."""
+
+    def init(self, handle) -> None:
+        pass
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        watermark = timerValues.getCurrentWatermarkInMs() * 1000
+        for events in rows:
+            events = events[(events["micros"] > watermark) | (watermark == 0)]
+            # Times must be after the watermark, also the 0 before there is one.  They are taken from
+            # the microseconds, as local times are ambiguous when clocks go back.
+            times = events["micros"].clip(lower=watermark + 1)
+            yield events.assign(timestamp=pd.to_datetime(times, unit="us", utc=True)).drop(columns=["micros", "gate", "event_time"])
+
+    def close(self) -> None:
+        pass
+
+
+def drop_late_events(events: DataFrame) -> DataFrame:
+    """The events, watermarked by ``event_time``, that aren't late, with the columns that metrics are made of.
+
+    Spark's window aggregate by itself drops an event only once its day has closed.
+    """
+    events.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    columns = [c.split()[0] for c in MEASURED.split(", ")]
+    gate = F.pmod(F.xxhash64("user_id", "movie_id", "timestamp"), F.lit(GATES)).cast("int").alias("gate")
+    dealt = events.select(*columns, "event_time", F.unix_micros("timestamp").alias("micros"), gate)
+    return dealt.groupBy("gate").transformWithStateInPandas(LatenessGate(), MEASURED, "append", "eventTime", eventTimeColumnName="timestamp")
+
+
 def closed_day_metrics(events: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
     """Daily metrics per UTC day, emitted once per day after it closes.
 
     Events without a timestamp cannot be placed against the watermark and
     are left out.
     """
-    timed = events.where(F.col("timestamp").isNotNull()).withWatermark("timestamp", lateness)
+    # Spark takes a time of 0 for late before there is any watermark, so it's moved by a millisecond.
+    seen = F.greatest(F.col("timestamp"), F.timestamp_millis(F.lit(1))).alias("event_time")
+    timed = drop_late_events(events.where(F.col("timestamp").isNotNull()).select("*", seen).withWatermark("event_time", lateness))
     per_day = timed.groupBy(
         F.window("timestamp", "1 day").alias("_day"), "movie_id", "country", "device"
     ).agg(*_event_measures(mergeable=True))
