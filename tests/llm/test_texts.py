@@ -135,10 +135,10 @@ def test_toxicity_of_held_out_texts_and_exact_neighbours(spark):
     rows = [(i, sentence(rng, 30) + (rng.choice([" grumbleworth", " snarkle"]) if i % 4 == 0 else ""), "x") for i in range(240)]
     docs = spark.createDataFrame(rows, DOCS)
     labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(160)] + [(None, 1), (3, None)], "doc_id long, toxic int")
-    model = toxicity.train(docs, labels)
+    model = toxicity.train(docs, labels).load()
     scores = model.score(pa.array([text for _, text, _ in rows[160:]] + [None, ""])).field("score").to_pylist()
     assert [score >= 0.5 for score in scores] == [i % 4 == 0 for i, _, _ in rows[160:]] + [False, False]
-    assert toxicity.train(docs, labels.where("false")).score(pa.array(["words"])).to_pylist() == [{"score": 0.0, "evidence": []}]
+    assert toxicity.train(docs, labels.where("false")).load().score(pa.array(["words"])).to_pylist() == [{"score": 0.0, "evidence": []}]
 
 
 @pytest.mark.parametrize(("shared", "block", "together"), [(1, 4, 3), (12, 4, 8), (10_000, 16, 500)])
@@ -170,7 +170,7 @@ def test_copy_of_an_example_finds_it_by_rare_words(spark):
     rng = random.Random(13)
     # Made-up set: each toxic text has an insult of its own, so that no word alone tells the labels apart.
     rows = [(i, sentence(rng, 30) + (f" insult{chr(97 + i // 4)}" if i % 4 == 0 else ""), "x") for i in range(100)]
-    model = toxicity.train(spark.createDataFrame(rows, DOCS), spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(100)], "doc_id long, toxic int"))
+    model = toxicity.train(spark.createDataFrame(rows, DOCS), spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(100)], "doc_id long, toxic int")).load()
     evidence = model.score(pa.array([text for _, text, _ in rows])).field("evidence").to_pylist()
     assert [found[0] for found in evidence] == list(range(100))
 

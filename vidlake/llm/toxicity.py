@@ -15,6 +15,7 @@ block; blocks that can't hold a neighbour are skipped.  Terms that many examples
 share have their weights in a matrix, so texts are compared many at a time.
 """
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass, field, replace
 from statistics import NormalDist
@@ -66,7 +67,7 @@ def count_terms(texts: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.n
 
 @dataclass
 class ToxicityModel:
-    """Indexed examples; ``column`` scores a column of texts."""
+    """Indexed examples; ``score`` works on an array of texts."""
 
     base_rate: float = 0.0
     neighbours: int = 15
@@ -172,14 +173,26 @@ class ToxicityModel:
         listed = pa.ListArray.from_arrays(pa.array(borders), pa.array(np.concatenate([np.zeros(0, dtype=np.int64), *evidence])))
         return pa.StructArray.from_arrays([pa.array(scores, pa.float64()), listed], ["score", "evidence"])
 
+
+@dataclass
+class TrainedModel:
+    """A model as the driver holds it: pickled by the executor that built it, and its calibration."""
+
+    pickled: bytes
+    curve: tuple[float, float] = (1.0, 0.0)
+
+    def load(self) -> ToxicityModel:
+        return replace(pickle.loads(self.pickled), curve=self.curve)
+
     def column(self, text: Column) -> Column:
         """struct(score, evidence) of a column of texts.  Texts without a known term get the base rate."""
         shared = _context().broadcast(self)
 
         @F.arrow_udf("score double, evidence array<long>")
         def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            model = shared.value.load()
             for texts in batches:
-                yield pa.concat_arrays([shared.value.score(group) for group in in_groups(texts, GROUP_BYTES, 1024)] or [shared.value.score(texts)])
+                yield pa.concat_arrays([model.score(group) for group in in_groups(texts, GROUP_BYTES, 1024)] or [model.score(texts)])
 
         return score(text)
 
@@ -217,7 +230,7 @@ def with_copies_marked(examples: DataFrame) -> DataFrame:
     return examples.withColumn("copy", smallest_hash("text"))
 
 
-def terms_of_examples(examples: DataFrame) -> pa.Table:
+def terms_of_examples(examples: DataFrame) -> DataFrame:
     """One row: the sorted terms of all examples, and who holds which how often.
 
     One task counts them, as the examples are few.  They are numbered in the
@@ -238,7 +251,7 @@ def terms_of_examples(examples: DataFrame) -> pa.Table:
 
     schema = "terms array<string>, holders array<long>, numbers array<long>, counts array<long>, doc_id array<long>, toxic array<long>, copy array<long>"
     typed = examples.select(F.col("doc_id").cast("long"), F.col("toxic").cast("long"), "copy", "text")
-    return typed.coalesce(1).mapInArrow(count, schema).toArrow()
+    return stored(typed.coalesce(1).mapInArrow(count, schema), "toxicity-terms")
 
 
 def telling_weights(holders: np.ndarray, numbers: np.ndarray, toxic: np.ndarray, copies: np.ndarray, size: int) -> np.ndarray:
@@ -286,13 +299,15 @@ def in_similar_order(holders: np.ndarray, numbers: np.ndarray, values: np.ndarra
     return np.lexsort(heaviest[::-1])
 
 
-def train(documents: DataFrame, labels: DataFrame, per_label: int = 2500, neighbours: int = 15) -> ToxicityModel:
+def train(documents: DataFrame, labels: DataFrame, per_label: int = 2500, neighbours: int = 15) -> TrainedModel:
     """Index at most ``per_label`` documents (doc_id, text) of each label (doc_id, toxic).
 
     Only rows of ``labels`` are learned from.  A document labelled more than
     once counts as toxic if any of its labels says so; null labels and ids and
     labels without a document are left out.  Without examples of both labels the model gives
     every text the share of toxic labels (0 without any).
+
+    One executor builds the index; the driver only passes it on.
     """
     known = {0: 0, 1: 0} | {r["toxic"]: r["count"] for r in labels.where("toxic IN (0, 1)").groupBy("toxic").count().collect()}
     model = ToxicityModel(known[1] / max(1, known[0] + known[1]), neighbours)
@@ -300,34 +315,46 @@ def train(documents: DataFrame, labels: DataFrame, per_label: int = 2500, neighb
     texts = stored(with_copies_marked(texts), "toxicity-examples")
     sizes = {0: 0, 1: 0} | {r["toxic"]: r["count"] for r in texts.groupBy("toxic").count().collect()}
     if not all(sizes.values()):
-        return model
-    found = terms_of_examples(texts)
-    holders, numbers, counts, ids, toxic, copies = (found[c].combine_chunks().values.to_numpy() for c in ("holders", "numbers", "counts", "doc_id", "toxic", "copy"))
-    model.vocabulary = found["terms"].combine_chunks().values
-    df, documents_seen = document_frequencies(documents.select("text"), model.vocabulary)
-    telling = telling_weights(holders, numbers, toxic, copies, len(df))
-    model.idf = (np.log((1 + documents_seen) / (1 + df)) + 1.0) * telling
+        return TrainedModel(pickle.dumps(model))
+    standing = np.array([known[0] / sizes[0], known[1] / sizes[1]])  # labelled documents behind an example, by label
+    terms = terms_of_examples(texts)
+    df, documents_seen = document_frequencies(documents.select("text"), terms.select("terms").toArrow()["terms"].combine_chunks().values)
 
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                index_examples(model, batch, df, documents_seen, standing)
+                yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(model, protocol=5)], pa.binary())], ["model"])
+
+    trained = TrainedModel(terms.mapInArrow(build, "model binary").first()["model"])
+    votes = votes_of_examples(texts, trained)
+    toxic = votes["toxic"].to_numpy(dtype=int)
+    weight = standing[toxic] / votes.groupby("copy")["copy"].transform("size").to_numpy()
+    return replace(trained, curve=fit_curve(_logit(votes["vote"].to_numpy()), toxic.astype(float), weight))
+
+
+def index_examples(model: ToxicityModel, row: pa.RecordBatch, df: np.ndarray, documents_seen: int, standing: np.ndarray) -> None:
+    """Fill the model from the row of ``terms_of_examples`` and the document frequencies of its terms."""
+    holders, numbers, counts, ids, toxic, copies = (row.column(c).values.to_numpy() for c in ("holders", "numbers", "counts", "doc_id", "toxic", "copy"))
+    model.vocabulary = row.column("terms").values
+    model.idf = (np.log((1 + documents_seen) / (1 + df)) + 1.0) * telling_weights(holders, numbers, toxic, copies, len(df))
     values = (1.0 + np.log(counts)) * model.idf[numbers]
     lengths = np.sqrt(np.bincount(holders, weights=values**2, minlength=len(ids)))
     order = in_similar_order(holders, numbers, values, len(ids))
-    place = np.argsort(order)
     model.example_ids, model.toxic, model.copies = ids[order], toxic[order].astype(float), copies[order]
-    model.stands_for = np.where(model.toxic == 1, known[1] / sizes[1], known[0] / sizes[0])
-    model.index(place[holders], numbers, values / lengths[holders])
-    votes = votes_of_examples(texts, model)
-    sharing = dict(zip(*np.unique(copies, return_counts=True), strict=True))
-    weight = np.where(votes["toxic"] == 1, known[1] / sizes[1], known[0] / sizes[0]) / votes["copy"].map(sharing)
-    return replace(model, curve=fit_curve(_logit(votes["vote"].to_numpy()), votes["toxic"].to_numpy(dtype=float), weight.to_numpy()))
+    model.stands_for = standing[toxic[order]]
+    model.index(np.argsort(order)[holders], numbers, values / lengths[holders])
 
 
-def votes_of_examples(examples: DataFrame, model: ToxicityModel) -> pd.DataFrame:
+def votes_of_examples(examples: DataFrame, model: TrainedModel) -> pd.DataFrame:
     """(toxic, copy, vote) of every example with a term, by the others that aren't its copies."""
     shared = _context().broadcast(model)
 
     @F.arrow_udf("double")
-    def vote(texts: pa.Array, copies: pa.Array) -> pa.Array:
-        return pa.array([v and v[0] for v in shared.value.votes(texts, copies.to_numpy())], pa.float64())
+    def vote(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        index = shared.value.load()
+        for texts, copies in batches:
+            yield pa.array([v and v[0] for v in index.votes(texts, copies.to_numpy())], pa.float64())
 
     parts = examples.repartition(examples.sparkSession.sparkContext.defaultParallelism)
     return parts.select("toxic", "copy", vote("text", "copy").alias("vote")).where("vote IS NOT NULL").orderBy("copy", "toxic", "vote").toPandas()
