@@ -16,10 +16,10 @@ share have their weights in a matrix, so texts are compared many at a time.
 """
 
 import pickle
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field, replace
 from statistics import NormalDist
-from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -38,6 +38,7 @@ SHARED = 250  # examples from which on a term's weights lie in the matrix
 DIGITS = 5  # of cosines that count
 LEAST_WEIGHT = 0.05  # of a term that says nothing about the label, against the most telling ones
 GROUP_BYTES = 2 << 20  # of text whose terms are counted together
+PART_BYTES = 1 << 20  # of a packed model, on its way to the driver
 OTHERS = r"[^\pL\pN_]+"  # what parts words
 
 
@@ -176,13 +177,13 @@ class ToxicityModel:
 
 @dataclass
 class TrainedModel:
-    """A model as the driver holds it: pickled by the executor that built it, and its calibration."""
+    """A model as the driver holds it: packed by the executor that built it, and its calibration."""
 
-    pickled: bytes
+    packed: bytes
     curve: tuple[float, float] = (1.0, 0.0)
 
     def load(self) -> ToxicityModel:
-        return replace(pickle.loads(self.pickled), curve=self.curve)
+        return replace(pickle.loads(zlib.decompress(self.packed)), curve=self.curve)
 
     def column(self, text: Column) -> Column:
         """struct(score, evidence) of a column of texts.  Texts without a known term get the base rate."""
@@ -223,7 +224,7 @@ def with_copies_marked(examples: DataFrame) -> DataFrame:
     def smallest_hash(texts: pd.Series) -> pd.Series:
         def smallest(text):
             words = text.lower().split()
-            return min(crc32(" ".join(words[i : i + 5]).encode()) for i in range(max(1, len(words) - 4)))
+            return min(zlib.crc32(" ".join(words[i : i + 5]).encode()) for i in range(max(1, len(words) - 4)))
 
         return texts.map(smallest).astype("int64")
 
@@ -315,7 +316,7 @@ def train(documents: DataFrame, labels: DataFrame, per_label: int = 2500, neighb
     texts = stored(with_copies_marked(texts), "toxicity-examples")
     sizes = {0: 0, 1: 0} | {r["toxic"]: r["count"] for r in texts.groupBy("toxic").count().collect()}
     if not all(sizes.values()):
-        return TrainedModel(pickle.dumps(model))
+        return TrainedModel(packed(model))
     standing = np.array([known[0] / sizes[0], known[1] / sizes[1]])  # labelled documents behind an example, by label
     terms = terms_of_examples(texts)
     df, documents_seen = document_frequencies(documents.select("text"), terms.select("terms").toArrow()["terms"].combine_chunks().values)
@@ -324,15 +325,23 @@ def train(documents: DataFrame, labels: DataFrame, per_label: int = 2500, neighb
         for batch in batches:
             if batch.num_rows:
                 index_examples(model, batch, df, documents_seen, standing)
-                yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(model, protocol=5)], pa.binary())], ["model"])
+                whole = packed(model)
+                parts = [whole[i : i + PART_BYTES] for i in range(0, len(whole), PART_BYTES)]
+                yield pa.RecordBatch.from_arrays([pa.array(range(len(parts)), pa.int32()), pa.array(parts, pa.binary())], ["part", "packed"])
 
-    trained = TrainedModel(terms.mapInArrow(build, "model binary").first()["model"])
+    # In small parts, as the driver's JVM would copy one large value several times.
+    parts = terms.mapInArrow(build, "part int, packed binary").toArrow().sort_by("part")
+    trained = TrainedModel(b"".join(parts["packed"].to_pylist()))
     votes = votes_of_examples(texts, trained)
     toxic = votes["toxic"].to_numpy(dtype=int)
     weight = standing[toxic] / votes.groupby("copy")["copy"].transform("size").to_numpy()
     return replace(trained, curve=fit_curve(_logit(votes["vote"].to_numpy()), toxic.astype(float), weight))
 
 
+def packed(model: ToxicityModel) -> bytes:
+    return zlib.compress(pickle.dumps(model, protocol=5), level=1)
+
+
 def index_examples(model: ToxicityModel, row: pa.RecordBatch, df: np.ndarray, documents_seen: int, standing: np.ndarray) -> None:
     """Fill the model from the row of ``terms_of_examples`` and the document frequencies of its terms."""
     holders, numbers, counts, ids, toxic, copies = (row.column(c).values.to_numpy() for c in ("holders", "numbers", "counts", "doc_id", "toxic", "copy"))
