@@ -14,9 +14,11 @@ evenly over the languages, as feature vectors.
 
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -119,13 +121,15 @@ def inverse_document_frequency(texts: DataFrame) -> np.ndarray:
     return np.log((1 + df[-1]) / (1 + df[:-1])) + 1.0
 
 
-def sample_examples(labelled: DataFrame, examples: int) -> pd.DataFrame:
+def sample_examples(labelled: DataFrame, examples: int) -> pa.Table:
     """About ``examples`` distinct (text, lang) rows as features, the same number
-    of each language where there are enough; which ones depends on a hash only."""
+    of each language where there are enough; which ones depends on a hash only.
+
+    They stay in Arrow's memory: as Python lists they would take ten times as much."""
     distinct = labelled.select("lang", F.xxhash64("text")).distinct()  # copies are picked together, as one
     sizes = distinct.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(examples).collect()
     if not sizes:
-        return pd.DataFrame({"pick": [], "lang": [], "ids": [], "counts": []})
+        return pa.table({"pick": [], "lang": [], "ids": [], "counts": []})
     share = examples / len(sizes)
     rates = F.create_map(*[F.lit(v) for r in sizes for v in (r["lang"], min(1.0, share / r["count"]))])
     pick = F.xxhash64("text", "lang")
@@ -134,9 +138,15 @@ def sample_examples(labelled: DataFrame, examples: int) -> pd.DataFrame:
     def features(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([ngram_features(t) for t in texts], columns=["ids", "counts"])
 
-    picked = labelled.where(F.pmod(pick, F.lit(1 << 20)) < rates[F.col("lang")] * (1 << 20))
+    # 53 bits of the hash are exact as a double, so however small a rate is, the sample keeps its size.
+    picked = labelled.where(F.shiftrightunsigned(pick, 11) < rates[F.col("lang")] * float(1 << 53))
     vectors = picked.select(pick.alias("pick"), "lang", features("text").alias("f"))
-    return vectors.select("pick", "lang", "f.*").dropDuplicates(["pick"]).toPandas().sort_values("pick")
+    return vectors.select("pick", "lang", "f.*").dropDuplicates(["pick"]).toArrow().sort_by("pick")
+
+
+def list_items(column: pa.ChunkedArray) -> list[np.ndarray]:
+    """The lists of an Arrow column as views of its memory."""
+    return [chunk.values.to_numpy()[a:b] for chunk in column.chunks for a, b in pairwise(chunk.offsets.to_numpy())]
 
 
 def train(
@@ -157,13 +167,13 @@ def train(
     """
     labelled = documents.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("text IS NOT NULL AND lang IS NOT NULL")
     rows = sample_examples(labelled, examples)
-    model = LanguageModel(sorted(set(rows["lang"])), np.ones(FEATURES))
+    model = LanguageModel(sorted(set(rows["lang"].to_pylist())), np.ones(FEATURES))
     if not model.languages:
         return model
     model.idf = inverse_document_frequency(labelled.select("text"))
-    ids = [np.asarray(i) for i in rows["ids"]]
-    vectors = [model.vector(i, np.asarray(c)) for i, c in zip(ids, rows["counts"], strict=True)]
-    labels = [model.languages.index(x) for x in rows["lang"]]
+    ids = list_items(rows["ids"])
+    vectors = [model.vector(i, c).astype(np.float32) for i, c in zip(ids, list_items(rows["counts"]), strict=True)]
+    labels = [model.languages.index(x) for x in rows["lang"].to_pylist()]
     order = np.random.default_rng(0).permutation(len(ids))
     kept_back = order[: len(order) // 5]
 
