@@ -1,9 +1,10 @@
-"""Audience reports: streams running at once, and titles that share viewers."""
+"""Audience reports: streams running at once, titles that share viewers, active viewers, and accounts in two places."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vidlake.functions.time import MICROS_PER_DAY
+from vidlake.functions.time import MICROS_PER_DAY, MICROS_PER_HOUR, utc_date
+from vidlake.operators.reports import ALL
 from vidlake.schemas import EVENT_COLUMNS
 
 MICROS_PER_MINUTE = 60_000_000
@@ -87,3 +88,76 @@ def similar_titles(events: DataFrame, top: int = 10, block: int = TITLES_PER_BLO
     both = pairs.select(F.inline(sides), "shared_viewers", "similarity")
     rank = F.row_number().over(Window.partitionBy("movie_id").orderBy(F.desc("similarity"), "similar_movie_id"))
     return both.withColumn("rank", rank).where(F.col("rank") <= top).select("movie_id", "rank", "similar_movie_id", "shared_viewers", "similarity")
+
+
+def active_viewers(events: DataFrame) -> DataFrame:
+    """Distinct viewers of each day, of the 7 and of the 28 days that end with it, per country and overall.
+
+    Days (UTC) are those with an event of the country, or of any under ``All``.
+    Events without a viewer or a time don't count; those without a country count
+    under ``All`` only.
+
+    A viewer's day counts for the following days too, until their next active day
+    takes over.  So each active day adds one viewer at its start and takes one
+    away at its end, and running sums of these changes are exact distinct counts:
+    no day's viewers are ever gathered or copied to other days.
+    """
+    places = F.explode(F.array_compact(F.array(F.lit(ALL), F.col("country")))).alias("country")
+    active = events.where("user_id IS NOT NULL AND timestamp IS NOT NULL").select("user_id", utc_date("timestamp").alias("day"), places).distinct()
+    later = F.lead("day").over(Window.partitionBy("user_id", "country").orderBy("day"))
+    spans = {"daily_viewers": 1, "weekly_viewers": 7, "monthly_viewers": 28}
+
+    def change(at, seen: bool, by: dict):
+        return F.struct(at.alias("event_date"), F.lit(seen).alias("seen"), *(F.lit(by.get(name, 0)).alias(name) for name in spans))
+
+    start = change(F.col("day"), True, dict.fromkeys(spans, 1))
+    ends = [change(F.least(F.date_add("day", days), "later"), False, {name: -1}) for name, days in spans.items()]
+    changes = active.withColumn("later", later).select("country", F.inline(F.array(start, *ends)))
+    days = changes.groupBy("country", "event_date").agg(F.max("seen").alias("seen"), *(F.sum(name).alias(name) for name in spans))
+    so_far = Window.partitionBy("country").orderBy("event_date")
+    return days.select("event_date", "country", "seen", *(F.sum(name).over(so_far).alias(name) for name in spans)).where("seen").drop("seen")
+
+
+def accounts_in_two_places(events: DataFrame) -> DataFrame:
+    """Viewers with events in two countries at most one hour apart, and how many events that concerns.
+
+    Takes clean events, as it counts every row and relies on few countries.
+
+    Within one clock hour any two countries are in conflict.  Across the hour's
+    borders an event is in conflict if it isn't later than an hour after the
+    previous hour's last event elsewhere, or not earlier than an hour before the
+    next hour's first.  So the events are only compared with their hour's limits,
+    and a viewer's window holds one row for each of their hours.
+    """
+    at = F.unix_micros("timestamp")
+    seen = events.where("user_id IS NOT NULL AND country IS NOT NULL AND timestamp IS NOT NULL")
+    seen = seen.select("user_id", "country", at.alias("at"), (at - F.pmod(at, F.lit(MICROS_PER_HOUR))).alias("hour"))
+    visits = seen.groupBy("user_id", "hour", "country").agg(F.min("at").alias("first"), F.max("at").alias("last"))
+    hours = visits.groupBy("user_id", "hour").agg(F.collect_list(F.struct("country", "first", "last")).alias("visits"))
+
+    in_order = Window.partitionBy("user_id").orderBy("hour")
+    before = F.when(F.lag("hour").over(in_order) == F.col("hour") - MICROS_PER_HOUR, F.lag("visits").over(in_order))
+    after = F.when(F.lead("hour").over(in_order) == F.col("hour") + MICROS_PER_HOUR, F.lead("visits").over(in_order))
+    hours = hours.select("user_id", "hour", before.alias("before"), after.alias("after"), (F.size("visits") > 1).alias("together"), F.inline("visits"))
+
+    def elsewhere(visits: str, bound: str):
+        return F.transform(F.filter(visits, lambda v: v["country"] != F.col("country")), lambda v: v[bound])
+
+    limits = hours.select(
+        "user_id",
+        "hour",
+        "country",
+        "together",
+        "first",
+        "last",
+        (F.array_max(elsewhere("before", "last")) + MICROS_PER_HOUR).alias("until"),
+        (F.array_min(elsewhere("after", "first")) - MICROS_PER_HOUR).alias("since"),
+    )
+    limits = limits.where("together OR first <= until OR last >= since").drop("first", "last")
+    conflicts = seen.join(limits, ["user_id", "hour", "country"]).where("together OR at <= until OR at >= since")
+    return conflicts.groupBy("user_id").agg(
+        F.count("*").alias("conflict_events"),
+        F.sort_array(F.collect_set("country")).alias("countries"),
+        F.timestamp_micros(F.min("at")).alias("first_conflict_at"),
+        F.timestamp_micros(F.max("at")).alias("last_conflict_at"),
+    )

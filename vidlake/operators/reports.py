@@ -117,6 +117,13 @@ def views_by_device(metrics: DataFrame) -> DataFrame:
     ).orderBy("device")
 
 
+def rating_bin(low: float = 0.5, high: float = 5.5, width: float = 1.0) -> Column:
+    """Number of the bin that ``avg_rating`` lies in; NULL outside [low, high)."""
+    r = F.col("avg_rating")
+    first_bin = int(round(low + width / 2))
+    return F.when((r >= low) & (r < high), F.floor((r - F.lit(low)) / F.lit(width)) + F.lit(first_bin)).cast("int")
+
+
 def rating_histogram(metrics: DataFrame, low: float = 0.5, high: float = 5.5, width: float = 1.0) -> DataFrame:
     """Metrics rows per one-star bin of ``avg_rating``.
 
@@ -124,15 +131,8 @@ def rating_histogram(metrics: DataFrame, low: float = 0.5, high: float = 5.5, wi
     stars; NULL ratings, ratings outside [low, high) and empty bins are left
     out.  Rows are counted, not events.
     """
-    r = F.col("avg_rating")
-    first_bin = int(round(low + width / 2))
-    bin_no = (F.floor((r - F.lit(low)) / F.lit(width)) + F.lit(first_bin)).cast("int")
-    return (
-        metrics.where(r.isNotNull() & (r >= F.lit(low)) & (r < F.lit(high)))
-        .groupBy(bin_no.alias("rating_bin"))
-        .agg(F.count(F.lit(1)).alias("row_count"))
-        .orderBy("rating_bin")
-    )
+    binned = metrics.select(rating_bin(low, high, width).alias("rating_bin")).where("rating_bin IS NOT NULL")
+    return binned.groupBy("rating_bin").agg(F.count(F.lit(1)).alias("row_count")).orderBy("rating_bin")
 
 
 def country_engagement(metrics: DataFrame) -> DataFrame:
@@ -161,9 +161,11 @@ def _ranked(top: DataFrame, order: list[Column], columns: list[str]) -> DataFram
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), *columns)
 
 
-def top_movies(metrics: DataFrame, k: int = 10) -> DataFrame:
+def top_movies(metrics: DataFrame, k: int = 10, extra: tuple[str, ...] = ()) -> DataFrame:
     """The k metrics rows with most views, ranked without regrouping.
 
+    ``extra`` names further columns to keep.
+
     Ties go by day, title, country and device ascending, NULLs first; the
     remaining measures only make the order of identical keys deterministic.
     """
@@ -174,7 +176,7 @@ def top_movies(metrics: DataFrame, k: int = 10) -> DataFrame:
         F.col("watchlist_count").asc_nulls_first(),
         F.col("total_duration").asc_nulls_first(),
     ]
-    columns = [*METRIC_KEYS, "total_views", "avg_rating", "watchlist_count"]
+    columns = [*METRIC_KEYS, "total_views", "avg_rating", "watchlist_count", *extra]
     top = metrics.orderBy(*order).limit(k)
     return _ranked(top, order, columns)
 
