@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from vidlake.llm.licenses import scan_licenses
 from vidlake.llm.url_filter import filter_urls
-from vidlake.llm.vector_search import highest_by_annuli, nearest_by_tree
+from vidlake.llm.vector_search import highest_by_annuli, nearest_by_tree, whole_products
 
 
 def test_longest_fitting_rule_decides(spark):
@@ -103,3 +103,17 @@ def test_rows_of_one_path_are_judged_by_their_own_text(spark):
     rows = [(1, "a/p", "Licensed under the MIT License."), (2, "a/p", "Licensed under CC BY 4.0."), (3, "a/p", "words"), (4, "", "All rights reserved."), (5, "", "words")]
     found = scan_licenses(spark.createDataFrame(rows, "page_id long, path string, text string")).collect()
     assert {r["page_id"]: r["license"] for r in found} == {1: "MIT", 2: "CC-BY-4.0", 3: None, 4: "all-rights-reserved", 5: None}
+
+
+def test_products_of_large_whole_numbers_are_exact(spark):
+    random = np.random.default_rng(5)
+    # Nearly parallel, so that products beyond 2**53 differ in their last digits only.
+    vectors = [(i, [float(x) for x in 1_000_000 + random.integers(0, 3, 4) / 1024]) for i in range(300)]
+    whole = {i: [int(x * 1024) for x in v] for i, v in vectors}
+    expected = set()
+    for q in range(0, 300, 50):
+        scores = sorted((-sum(x * y for x, y in zip(whole[q], v, strict=True)), i) for i, v in whole.items() if i != q)
+        expected |= {(q, rank, i, -s) for rank, (s, i) in enumerate(scores[:10], 1)}
+    frame = spark.createDataFrame(vectors, "vec_id long, embedding array<double>")
+    assert {tuple(r) for r in highest_by_annuli(frame, F.col("vec_id") % 50 == 0, 10).collect()} == expected
+    assert whole_products(np.array([[2.0**40, 1.0]]), np.array([[2.0**40, 1.0]])).tolist() == [2**63 - 1]

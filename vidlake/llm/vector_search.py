@@ -21,7 +21,20 @@ from pyspark.sql import functions as F
 
 SHARD = 8192
 QUERY_BLOCK = 1024
-SLACK = 1e-9  # rounding of the matrix product, far above what 64-bit sums of unit vectors can lose
+
+
+def products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Inner product of each row of ``a`` with that of ``b``."""
+    return (a * b).sum(axis=1)
+
+
+def whole_products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The same for rows of whole numbers, exactly; beyond 64 bits the limit of 64 bits."""
+    if products(np.abs(a), np.abs(b)).max(initial=0.0) < 2**62:
+        return products(a.astype(np.int64), b.astype(np.int64))
+    limits = np.iinfo(np.int64)
+    exact = (sum(int(x) * int(y) for x, y in zip(p, q, strict=True)) for p, q in zip(a, b, strict=True))
+    return np.array([min(max(e, limits.min), limits.max) for e in exact], dtype=np.int64)
 
 
 class Shard:
@@ -52,6 +65,7 @@ class Search:
         self.scores = np.full((len(ids), len(shard.vectors)), -np.inf)
         self.best = np.full((len(ids), k), -np.inf)
         self.reach = np.einsum("ij,ij->i", vectors, vectors) + shard.radius**2
+        self.rounding = 4 * (vectors.shape[1] + 2) * np.finfo(float).eps * self.reach  # most that a product can be off
 
     def visit(self, queries: np.ndarray, rows: np.ndarray) -> None:
         found = self.vectors[queries] @ self.shard.vectors[rows].T
@@ -64,14 +78,14 @@ class Search:
         return np.sqrt(np.maximum(self.reach[queries] - 2 * self.vectors[queries] @ self.shard.vectors[row], 0.0))
 
     def bounds(self, queries: np.ndarray) -> np.ndarray:
-        """How near a vector must be to change the best so far."""
-        return np.sqrt(np.maximum(self.reach[queries] - 2 * self.best[queries].min(axis=1), 0.0)) + SLACK
+        """How near a vector must be to change the best so far, whatever the distances lose by rounding."""
+        return np.sqrt(np.maximum(self.reach[queries] - 2 * self.best[queries].min(axis=1), 0.0)) + 4 * np.sqrt(self.rounding[queries])
 
-    def results(self) -> pd.DataFrame:
+    def results(self, scored=products) -> pd.DataFrame:
         """At least the best ``k`` rows for each query, with scores summed alike for equal vectors."""
-        worst = self.best.min(axis=1)[:, None]
-        q, u = np.nonzero((self.scores >= worst - SLACK * (1 + np.abs(np.where(np.isfinite(worst), worst, 0)))) & np.isfinite(self.scores))
-        score = np.concatenate([np.zeros(0), *((self.vectors[q[i : i + 65536]] * self.shard.vectors[u[i : i + 65536]]).sum(axis=1) for i in range(0, len(q), 65536))])
+        worst = self.best.min(axis=1) - 2 * self.rounding
+        q, u = np.nonzero((self.scores >= worst[:, None]) & np.isfinite(self.scores))
+        score = np.concatenate([scored(self.vectors[q[i : i + 65536]], self.shard.vectors[u[i : i + 65536]]) for i in range(0, max(1, len(q)), 65536)])
         # The smallest ids of equal vectors are enough, one more for the query's own.
         held = np.minimum(self.shard.starts[u + 1] - self.shard.starts[u], self.k + 1)
         at = np.repeat(self.shard.starts[u] - np.append(0, np.cumsum(held)[:-1])[: len(held)], held) + np.arange(held.sum())
@@ -146,14 +160,15 @@ def valid(vector: Column) -> Column:
     return vector.isNotNull() & (F.size(vector) > 0) & F.coalesce(finite, F.lit(False))
 
 
-def top_products(vectors: DataFrame, is_query: Column, k: int, index) -> DataFrame:
+def top_products(vectors: DataFrame, is_query: Column, k: int, index, whole: bool = False) -> DataFrame:
     """(query_id, rank, vec_id, score) of each query's ``k`` largest inner products.
 
     ``vectors`` has vec_id and embedding, an array of finite doubles; vectors of
     different lengths are never compared.  ``is_query`` picks the queries, which
     are searched for among all rows with another id; ties go to the smaller id.
     ``index`` makes an index of a ``Shard``.  Fully repeated rows and null ids
-    count once and not at all.
+    count once and not at all.  With ``whole`` the components are whole numbers
+    and the scores exact 64-bit ones.
     """
     rows = vectors.where("vec_id IS NOT NULL").select("vec_id", F.col("embedding").cast("array<double>").alias("v")).distinct()
     rows = rows.withColumn("length", F.size("v"))
@@ -170,11 +185,11 @@ def top_products(vectors: DataFrame, is_query: Column, k: int, index) -> DataFra
         shard = Shard(candidates["vec_id"].to_numpy(), np.stack(candidates["v"].to_numpy()))
         search = Search(shard, queries["vec_id"].to_numpy(), np.stack(queries["v"].to_numpy()), k)
         index(shard).search(search)
-        return search.results()
+        return search.results(whole_products if whole else products)
 
     keys = ["length", "shard", "block"]
     asked = dealt(rows.where(is_query), "block", blocks, "shard", shards).groupBy(*keys)
-    found = dealt(rows, "shard", shards, "block", blocks).groupBy(*keys).cogroup(asked).applyInPandas(best, "query_id long, vec_id long, score double")
+    found = dealt(rows, "shard", shards, "block", blocks).groupBy(*keys).cogroup(asked).applyInPandas(best, f"query_id long, vec_id long, score {'long' if whole else 'double'}")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score")).select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
@@ -189,5 +204,4 @@ def highest_by_annuli(vectors: DataFrame, is_query: Column, k: int, scale: int =
     """Exact search over vectors rounded down to multiples of 1 / ``scale``, as whole numbers."""
     whole = F.transform(F.col("embedding").cast("array<double>"), lambda x: F.floor(x * scale).cast("double"))
     usable = vectors.where(valid(F.col("embedding"))).select("vec_id", whole.alias("embedding"))
-    found = top_products(usable, is_query, k, PivotAnnuli)
-    return found.withColumn("score", F.col("score").cast("long"))
+    return top_products(usable, is_query, k, PivotAnnuli, whole=True)
