@@ -77,3 +77,8 @@ def test_blocks_of_a_busy_viewers_titles_give_the_same_pairs(spark):
 def test_audience_jobs_match_sql(spark, data_dir, size):
     assert_matches_sql(events.peak_concurrent_streams(spark, f"{data_dir}/{size}"), f"{data_dir}/{size}", events.PEAK_CONCURRENT_STREAMS_SQL)
     assert_matches_sql(events.similar_titles(spark, f"{data_dir}/{size}"), f"{data_dir}/{size}", events.SIMILAR_TITLES_SQL)
+
+
+def test_titles_are_dealt_out_before_they_make_pairs(spark):
+    plan = similar_titles(spark.createDataFrame([], EVENT_SCHEMA).union(spark.createDataFrame([play("u1", utc(2025, 6, 1), 1)], EVENT_SCHEMA)))
+    assert "REPARTITION_BY_NUM" in plan._jdf.queryExecution().executedPlan().toString()

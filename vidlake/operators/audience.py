@@ -66,16 +66,19 @@ def similar_titles(events: DataFrame, top: int = 10, block: int = TITLES_PER_BLO
     Each viewer's titles are cut into blocks.  Pairs within a block are counted
     where it lies; the blocks of a viewer with several meet two by two, dealt
     over all tasks.  Pairs are summed in every task before they are shuffled.
+    Titles are far smaller than the pairs they make, so they are dealt into a
+    fixed number of tasks: merged by their size, a few tasks would hold all sums.
     """
+    tasks = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     viewers = events.where("user_id IS NOT NULL AND movie_id IS NOT NULL").select("user_id", "movie_id").distinct()
     audiences = viewers.groupBy("movie_id").agg(F.count("*").alias("viewers"))
     place = F.row_number().over(Window.partitionBy("user_id").orderBy("movie_id")) - 1
-    blocks = viewers.select("user_id", "movie_id", F.floor(place / block).alias("block")).groupBy("user_id", "block").agg(F.sort_array(F.collect_list("movie_id")).alias("titles"))
+    blocks = viewers.repartition(tasks, "user_id").select("user_id", "movie_id", F.floor(place / block).alias("block")).groupBy("user_id", "block").agg(F.sort_array(F.collect_list("movie_id")).alias("titles"))
     blocks = blocks.withColumn("blocks", F.count("*").over(Window.partitionBy("user_id")))
 
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other")
     met = blocks.where("blocks > 1").select("user_id", "block", "titles", other).where("block != other")
-    met = met.groupBy("user_id", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
+    met = met.withColumns({"i": F.least("block", "other"), "j": F.greatest("block", "other")}).repartition(tasks, "user_id", "i", "j").groupBy("user_id", "i", "j")
     met = met.agg(F.min(F.struct("block", "titles")).alias("low"), F.max(F.struct("block", "titles")).alias("high"))
     across = met.select(F.explode("low.titles").alias("a"), "high.titles").select("a", F.explode("titles").alias("b"))
     within = blocks.select(F.posexplode("titles").alias("place", "a"), "titles").select("a", F.explode(F.expr("slice(titles, place + 2, size(titles))")).alias("b"))
