@@ -76,3 +76,8 @@ def test_conflicts_reach_exactly_one_hour(spark):
 def test_cleaning_jobs_match_sql(spark, data_dir, size):
     assert_matches_sql(cleaning.clean_landed_events(spark, f"{data_dir}/{size}"), f"{data_dir}/{size}", cleaning.CLEAN_LANDED_EVENTS_SQL)
     assert_matches_sql(cleaning.accounts_in_two_places(spark, f"{data_dir}/{size}"), f"{data_dir}/{size}", cleaning.ACCOUNTS_IN_TWO_PLACES_SQL)
+
+
+def test_copies_of_an_event_in_conflict_count_once(spark):
+    events = spark.createDataFrame([event(), event(), event(country="UK")], EVENT_SCHEMA)
+    assert [r["conflict_events"] for r in accounts_in_two_places(events).collect()] == [2]

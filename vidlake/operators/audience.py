@@ -124,7 +124,8 @@ def active_viewers(events: DataFrame) -> DataFrame:
 def accounts_in_two_places(events: DataFrame) -> DataFrame:
     """Viewers with events in two countries at most one hour apart, and how many events that concerns.
 
-    Takes clean events, as it counts every row and relies on few countries.
+    Takes standardised events, as it relies on few countries.  Copies of an event
+    count once; they are only looked for among the events in conflict, which are few.
 
     Within one clock hour any two countries are in conflict.  Across the hour's
     borders an event is in conflict if it isn't later than an hour after the
@@ -134,7 +135,7 @@ def accounts_in_two_places(events: DataFrame) -> DataFrame:
     """
     at = F.unix_micros("timestamp")
     seen = events.where("user_id IS NOT NULL AND country IS NOT NULL AND timestamp IS NOT NULL")
-    seen = seen.select("user_id", "country", at.alias("at"), (at - F.pmod(at, F.lit(MICROS_PER_HOUR))).alias("hour"))
+    seen = seen.select("*", at.alias("at"), (at - F.pmod(at, F.lit(MICROS_PER_HOUR))).alias("hour"))
     visits = seen.groupBy("user_id", "hour", "country").agg(F.min("at").alias("first"), F.max("at").alias("last"))
     hours = visits.groupBy("user_id", "hour").agg(F.collect_list(F.struct("country", "first", "last")).alias("visits"))
 
@@ -157,7 +158,7 @@ def accounts_in_two_places(events: DataFrame) -> DataFrame:
         (F.array_min(elsewhere("after", "first")) - MICROS_PER_HOUR).alias("since"),
     )
     limits = limits.where("together OR first <= until OR last >= since").drop("first", "last")
-    conflicts = seen.join(limits, ["user_id", "hour", "country"]).where("together OR at <= until OR at >= since")
+    conflicts = seen.join(limits, ["user_id", "hour", "country"]).where("together OR at <= until OR at >= since").select(*events.columns, "at").distinct()
     return conflicts.groupBy("user_id").agg(
         F.count("*").alias("conflict_events"),
         F.sort_array(F.collect_set("country")).alias("countries"),

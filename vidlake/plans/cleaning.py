@@ -30,7 +30,7 @@ def active_viewers(spark: SparkSession, root: str) -> DataFrame:
 
 def accounts_in_two_places(spark: SparkSession, root: str) -> DataFrame:
     """Accounts that are probably shared or stolen."""
-    return audience.accounts_in_two_places(clean_events(read_view_events(spark, root)))
+    return audience.accounts_in_two_places(standardised(read_view_events(spark, root)))
 
 
 def _label_sql(column: str, allowed: list[str]) -> str:
