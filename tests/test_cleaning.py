@@ -81,3 +81,8 @@ def test_cleaning_jobs_match_sql(spark, data_dir, size):
 def test_copies_of_an_event_in_conflict_count_once(spark):
     events = spark.createDataFrame([event(), event(), event(country="UK")], EVENT_SCHEMA)
     assert [r["conflict_events"] for r in accounts_in_two_places(events).collect()] == [2]
+
+
+def test_events_are_dealt_into_small_tasks_before_copies_are_sought(spark):
+    plan = clean_events(spark.createDataFrame([event()], EVENT_SCHEMA))._jdf.queryExecution().executedPlan().toString()
+    assert plan.rindex("HashAggregate") < plan.find("REPARTITION_BY_COL")

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from vidlake.operators.quality import LABELLED, RANGED
 from vidlake.schemas import EVENT_COLUMNS
 
+# Tasks over which the copies of one event are spread.
+COPY_SHARES = 32
+
 
 def standard_label(column: str, allowed: list[str]) -> Column:
     """The allowed label that a value equals without outer spaces and ASCII case, else NULL."""
@@ -32,10 +35,15 @@ def standardised(events: DataFrame) -> DataFrame:
 def clean_events(events: DataFrame) -> DataFrame:
     """The standardised events, each once.
 
-    Cleaning clean events changes nothing.  Copies collapse in every task before
-    the shuffle.  Events without a time are set aside by ``unusable_events``.
+    Cleaning clean events changes nothing.  Events without a time are set aside
+    by ``unusable_events``.
+
+    Few events are copies, so a task that looks for them keeps nearly all its rows
+    in memory.  Events are therefore dealt into small tasks first, and copies of
+    one event into several of them, where they collapse before they meet.
     """
-    return standardised(events).distinct()
+    share = F.monotonically_increasing_id() % COPY_SHARES
+    return standardised(events).repartition("user_id", "movie_id", "timestamp", share).distinct()
 
 
 def unusable_events(events: DataFrame) -> DataFrame:
