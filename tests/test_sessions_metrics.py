@@ -134,3 +134,13 @@ def test_hot_pair_numbering_and_plan(spark):
     plan = numbered._jdf.queryExecution().executedPlan().toString()
     raw_windows = [line for line in plan.splitlines() if "Window [" in line and "_within" in line]
     assert raw_windows and all("_g2" in line for line in raw_windows)
+
+
+def test_session_counts_add_three_columns_to_the_moved_events(spark):
+    plans, widths = [assign_sessions(edge_events(spark))._jdf.queryExecution().optimizedPlan()], []
+    while plans:
+        plan = plans.pop()
+        plans += [plan.children().apply(i) for i in range(plan.children().size())]
+        if plan.nodeName() == "Union":
+            widths.append(plan.output().size())
+    assert max(widths) == len(EVENT_COLUMNS) + 3

@@ -12,100 +12,66 @@ example the logged-out viewer on the hit title) holds a large share of all
 events.  The sum is therefore built in three levels whose window partitions
 are bounded by time, not by row count:
 
-1. plays per key and hour, prefixed over the hours of the key (one row per
-   hour the key was active),
-2. plays per key and second, prefixed over the seconds of one hour (at most
-   3,600 rows per window partition),
-3. the events of one key and second, ranged over their exact timestamps.
-
-Each level is a partial+final aggregation or a window over already
-aggregated rows, so no task ever holds more than one second of one key.
+1. plays per key and day, prefixed over the days of the key (one row per
+   day the key was active),
+2. plays per key and slot of ten minutes, prefixed over the slots of one day
+   (at most 144 rows per window partition),
+3. the events of one key and slot, ranged over their exact timestamps.
+
+The first two levels are windows over already aggregated rows, and no window
+partition holds more than ten minutes of one key.  Shorter slots would hold
+one event each: the counts would then be as many rows as the events.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vidlake.functions.time import MICROS_PER_HOUR, MICROS_PER_SECOND
+from vidlake.functions.time import MICROS_PER_DAY
 from vidlake.operators.events import is_play
 from vidlake.schemas import EVENT_COLUMNS
 
 SESSION_KEYS = ("user_id", "movie_id")
-
-# Sorts before every real bucket; stands for a NULL timestamp.
-_EARLIEST = -(2**63)
-
-
-def _null_safe_keys(keys):
-    """Two plain columns per nullable key, so joins and windows on them are
-    ordinary equi-keys while NULL still equals NULL."""
-    cols, names = [], []
-    for k in keys:
-        cols += [F.col(k).isNull().alias(f"_{k}_isnull"), F.coalesce(F.col(k), F.lit("")).alias(f"_{k}_value")]
-        names += [f"_{k}_isnull", f"_{k}_value"]
-    return cols, names
+MICROS_PER_SLOT = 600_000_000
 
 
 def with_running_play_count(
     events: DataFrame,
     keys=SESSION_KEYS,
     output: str = "session_id",
-    coarse_micros: int = MICROS_PER_HOUR,
-    fine_micros: int = MICROS_PER_SECOND,
+    coarse_micros: int = MICROS_PER_DAY,
+    fine_micros: int = MICROS_PER_SLOT,
 ) -> DataFrame:
     """Append ``output`` = plays of the same key at or before each row's time.
 
-    Offsets of a level are handed to the level below by a union rather than a
-    join: one marker row per window partition carries the offset, sorts
-    first, and is dropped afterwards.  Each level is then a single exchange
-    and sort, with no join sort on top.
+    The count before a window partition is handed to the level below by a
+    union rather than a join: one marker row per partition carries it, sorts
+    first, is summed like the others and dropped afterwards.  Each level is
+    then a single exchange and sort.  Grouping and windows take NULL keys and
+    times as equal and sort them first, so rows travel with no columns but
+    their own, their slot, their count and the marker.
     """
-    key_cols, k = _null_safe_keys(keys)
-    micros = F.unix_micros(F.col("timestamp"))
-    base = events.select(
-        "*",
-        *key_cols,
-        is_play("action").alias("_play"),
-        micros.alias("_t"),
-        F.coalesce(F.floor(micros / F.lit(coarse_micros)), F.lit(_EARLIEST)).alias("_g1"),
-        F.coalesce(F.floor(micros / F.lit(fine_micros)), F.lit(_EARLIEST)).alias("_g2"),
-        F.lit(False).alias("_marker"),
-    )
-    fine = base.groupBy(*k, "_g1", "_g2").agg(F.sum("_play").alias("_p2"))
-    coarse = fine.groupBy(*k, "_g1").agg(F.sum("_p2").alias("_p1"))
-
-    before = Window.unboundedPreceding
-    w_coarse = Window.partitionBy(*k).orderBy("_g1").rowsBetween(before, -1)
-    coarse_offsets = coarse.select(
-        *k, "_g1", F.coalesce(F.sum("_p1").over(w_coarse), F.lit(0)).alias("_o1"), F.lit(True).alias("_marker")
-    )
-
-    # Level 2: seconds of one key and hour, after the hour's offset marker.
-    fine_rows = fine.select(*k, "_g1", "_g2", "_p2", F.lit(False).alias("_marker"))
-    level2 = fine_rows.unionByName(coarse_offsets, allowMissingColumns=True)
-    order2 = [F.col("_marker").desc(), F.col("_g2")]
-    w2 = Window.partitionBy(*k, "_g1").orderBy(*order2)
-    fine_offsets = (
-        level2.select(
-            "*",
-            F.max("_o1").over(w2.rowsBetween(before, Window.unboundedFollowing)).alias("_hour_offset"),
-            F.coalesce(F.sum("_p2").over(w2.rowsBetween(before, -1)), F.lit(0)).alias("_prefix"),
-        )
-        .where(~F.col("_marker"))
-        .select(*k, "_g1", "_g2", (F.col("_hour_offset") + F.col("_prefix")).alias("_o2"), F.lit(True).alias("_marker"))
-    )
-
-    # Level 3: events of one key and second, after the second's offset marker.
-    level3 = base.unionByName(fine_offsets, allowMissingColumns=True)
-    w3 = Window.partitionBy(*k, "_g1", "_g2").orderBy(F.col("_marker").desc(), F.col("_t").asc_nulls_first())
-    numbered = level3.select(
-        "*",
-        F.max("_o2").over(w3.rowsBetween(before, Window.unboundedFollowing)).alias("_offset"),
-        F.sum("_play").over(
-            Window.partitionBy(*k, "_g1", "_g2").orderBy(F.col("_marker").desc(), F.col("_t").asc_nulls_first())
-            .rangeBetween(before, Window.currentRow)
-        ).alias("_within"),
-    ).where(~F.col("_marker"))
-    return numbered.select(*events.columns, (F.col("_offset") + F.col("_within")).cast("bigint").alias(output))
+    # A slot belongs to the day in which it begins, so that it has only one.
+    slot = F.floor(F.unix_micros("timestamp") / F.lit(fine_micros))
+    day = F.floor(F.col("_g2") * F.lit(fine_micros) / F.lit(coarse_micros))
+    base = events.select("*", slot.alias("_g2"), is_play("action").cast("bigint").alias("_plays"), F.lit(False).alias("_marker"))
+    slots = base.groupBy(*keys, day.alias("_day"), "_g2").agg(F.sum("_plays").alias("_plays"))
+    days = slots.groupBy(*keys, "_day").agg(F.sum("_plays").alias("_plays"))
+
+    def earlier(window):
+        """The plays of the rows before each row; none before the first."""
+        return F.coalesce(F.sum("_plays").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+    marker = F.lit(True).alias("_marker")
+    before_day = days.select(*keys, "_day", earlier(Window.partitionBy(*keys).orderBy("_day")).alias("_plays"), marker)
+
+    in_day = Window.partitionBy(*keys, "_day").orderBy(F.desc("_marker"), "_g2")
+    level2 = slots.withColumn("_marker", F.lit(False)).unionByName(before_day, allowMissingColumns=True)
+    before_slot = level2.select(*keys, "_g2", earlier(in_day).alias("_plays"), "_marker").where("NOT _marker").withColumn("_marker", marker)
+
+    in_slot = Window.partitionBy(*keys, "_g2").orderBy(F.desc("_marker"), "timestamp")
+    level3 = base.unionByName(before_slot, allowMissingColumns=True)
+    counted = F.sum("_plays").over(in_slot.rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    return level3.withColumn("_within", counted).where("NOT _marker").select(*events.columns, F.col("_within").alias(output))
 
 
 def assign_sessions(events: DataFrame, **grains) -> DataFrame:
