@@ -28,7 +28,10 @@ def _plain_window(events):
     return events.select(*EVENT_COLUMNS, F.sum(play).over(w).cast("bigint").alias("session_id"))
 
 
-@pytest.mark.parametrize("grains", [{}, {"coarse_micros": 10_000_000, "fine_micros": 1_000}])
+@pytest.mark.parametrize(
+    "grains",
+    [{}, {"coarse_micros": 10_000_000, "fine_micros": 1_000}, {"busy_events": 0}, {"busy_events": 0, "coarse_micros": 10_000_000, "fine_micros": 1_000}],
+)
 def test_three_level_count_equals_a_plain_window(spark, data_dir, grains):
     events = read_view_events(spark, f"{data_dir}/odd")
     assert spark_rows(assign_sessions(events, **grains)) == spark_rows(_plain_window(events))
@@ -134,6 +137,17 @@ def test_hot_pair_numbering_and_plan(spark):
     plan = numbered._jdf.queryExecution().executedPlan().toString()
     raw_windows = [line for line in plan.splitlines() if "Window [" in line and "_within" in line]
     assert raw_windows and all("_g2" in line for line in raw_windows)
+    # With the hot pair alone cut into slots, and with all pairs.
+    for busy_events in (1000, 0):
+        assert spark_rows(assign_sessions(events, busy_events=busy_events)) == spark_rows(numbered)
+
+
+def test_events_of_quiet_pairs_are_moved_once(spark):
+    numbered = assign_sessions(edge_events(spark))
+    numbered.collect()
+    plan = numbered._jdf.queryExecution().executedPlan().toString()
+    moved = [line for line in plan.split("Initial Plan")[0].splitlines() if "Exchange hashpartitioning" in line]
+    assert sum("_bucket" not in line for line in moved) == 1
 
 
 def test_session_counts_add_three_columns_to_the_moved_events(spark):

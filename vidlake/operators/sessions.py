@@ -6,11 +6,12 @@ whose timestamp is at or before its own.  Ties share an id, events before the
 first play get 0, NULL keys form their own groups and NULL timestamps count
 as earlier than every other time.
 
-The count is a running sum per (user, title).  A plain window over that key
-puts a whole key into one task, which fails when one viewer/title pair (for
-example the logged-out viewer on the hit title) holds a large share of all
-events.  The sum is therefore built in three levels whose window partitions
-are bounded by time, not by row count:
+The count is a running sum per (user, title), which a plain window over that
+key gives in one exchange.  But that puts a whole key into one task, which fails
+when one viewer/title pair (for example the logged-out viewer on the hit title)
+holds a large share of all events.  Keys are therefore dealt into buckets whose
+events are counted first.  The keys of busy buckets are summed in three levels
+whose window partitions are bounded by time, not by row count:
 
 1. plays per key and day, prefixed over the days of the key (one row per
    day the key was active),
@@ -19,8 +20,9 @@ are bounded by time, not by row count:
 3. the events of one key and slot, ranged over their exact timestamps.
 
 The first two levels are windows over already aggregated rows, and no window
-partition holds more than ten minutes of one key.  Shorter slots would hold
-one event each: the counts would then be as many rows as the events.
+partition holds more than ten minutes of one busy key.  All other keys have a
+single slot with no count before it, so their events are moved once and nothing
+else is moved for them.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -32,6 +34,8 @@ from vidlake.schemas import EVENT_COLUMNS
 
 SESSION_KEYS = ("user_id", "movie_id")
 MICROS_PER_SLOT = 600_000_000
+BUCKETS = 1 << 16
+BUSY_EVENTS = 100_000  # of one bucket, beyond which its keys are cut into slots
 
 
 def with_running_play_count(
@@ -40,6 +44,7 @@ def with_running_play_count(
     output: str = "session_id",
     coarse_micros: int = MICROS_PER_DAY,
     fine_micros: int = MICROS_PER_SLOT,
+    busy_events: int = BUSY_EVENTS,
 ) -> DataFrame:
     """Append ``output`` = plays of the same key at or before each row's time.
 
@@ -50,11 +55,15 @@ def with_running_play_count(
     times as equal and sort them first, so rows travel with no columns but
     their own, their slot, their count and the marker.
     """
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(BUCKETS))
+    busy = events.groupBy(bucket.alias("_bucket")).agg(F.count(F.lit(1)).alias("_events")).where(F.col("_events") > busy_events)
+    dealt = events.join(F.broadcast(busy), bucket == F.col("_bucket"), "left")
     # A slot belongs to the day in which it begins, so that it has only one.
-    slot = F.floor(F.unix_micros("timestamp") / F.lit(fine_micros))
+    slot = F.when(F.col("_bucket").isNotNull(), F.floor(F.unix_micros("timestamp") / F.lit(fine_micros)))
     day = F.floor(F.col("_g2") * F.lit(fine_micros) / F.lit(coarse_micros))
-    base = events.select("*", slot.alias("_g2"), is_play("action").cast("bigint").alias("_plays"), F.lit(False).alias("_marker"))
-    slots = base.groupBy(*keys, day.alias("_day"), "_g2").agg(F.sum("_plays").alias("_plays"))
+    added = [slot.alias("_g2"), is_play("action").cast("bigint").alias("_plays"), F.lit(False).alias("_marker")]
+    base = dealt.select(*events.columns, *added)
+    slots = dealt.where("_bucket IS NOT NULL").select(*keys, *added).groupBy(*keys, day.alias("_day"), "_g2").agg(F.sum("_plays").alias("_plays"))
     days = slots.groupBy(*keys, "_day").agg(F.sum("_plays").alias("_plays"))
 
     def earlier(window):
