@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from vidlake.llm import bpe, language, language_model, toxicity
 from vidlake.llm.near_duplicates import near_duplicates, shingles, sketch
-from vidlake.llm.packing import pack
+from vidlake.llm.packing import WordIds, pack
 
 DOCS = "doc_id long, text string, source string"
 WORDS = "river stone window carry yellow paper quiet morning engine market silver letter garden bridge".split()
@@ -60,6 +60,24 @@ def test_packing_places_every_id_once_without_padding(spark, odd_texts):
     assert pack(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_words_in_any_form_have_the_ids_of_the_library():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        vocabulary = f.read()
+    # Made-up words: composed and decomposed accents, capitals outside ASCII, a final sigma, other scripts.
+    words = ["caf\u00e9", "cafe\u0301", "\u00c9COLE", "\u0130zmir", "\u039f\u0394\u039f\u03a3", "\u03bf\u03b4\u03bf\u03c2", "\u65e5\u672c", "\u01c5ep", "river", "x2y", "don't"]
+    ids, lengths = WordIds(vocabulary).ids_of(pa.array(words))
+    library = Tokenizer.from_str(vocabulary)
+    assert [p.tolist() for p in np.split(ids, np.cumsum(lengths)[:-1])] == [library.encode(w, add_special_tokens=False).ids for w in words]
+
+
+def test_order_of_texts_is_computed_once(spark):
+    # Made-up texts for several ranges.  Spark's range partitioning would compute what it sorts by a second time.
+    rng = random.Random(17)
+    packed = pack(spark.createDataFrame([(i, sentence(rng, 60), "x") for i in range(400)], DOCS), window=256, shard_tokens=1 << 11)
+    assert "rangepartitioning" not in packed._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r["doc_id"] for r in packed.where("start = 0").collect()) == list(range(400))
+
+
 def test_similar_documents_share_windows_among_many_shards(spark):
     rng = random.Random(11)
     # Made-up texts on 40 subjects; half of their words belong to the subject.

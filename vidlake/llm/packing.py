@@ -19,6 +19,7 @@ the next, so a group larger than a shard is cut between its less similar parts.
 
 import json
 import os
+import unicodedata
 from collections.abc import Iterator
 from zlib import crc32
 
@@ -38,6 +39,8 @@ WINDOW = 4096
 SHARD_TOKENS = 1 << 19
 CACHED_WORDS = 1_000_000
 GROUP_BYTES = 8 << 20  # of text whose distinct words are looked up together
+GROUP_TOKENS = 1 << 19  # whose distinct ones are found together
+SAMPLED = 100  # pieces to a range, by which its borders are set
 K1, B = 1.2, 0.75
 DRAWS = 3  # tokens of 16 bits, which fit in a long
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
@@ -60,11 +63,16 @@ class WordIds:
         self.special = [t.content.lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.folds_case = self._ids("ABC") == self._ids("abc")
         # A full stop or comma after a last letter is a token of its own, and needs no second entry for the word.
-        self.stops = {c: self._ids(c)[0] for c in ".," if len(self._ids(c)) == 1 and self._ids(f"ab{c}") == self._ids("ab") + self._ids(c)}
-        suffix = json.loads(vocabulary_json)["model"].get("end_of_word_suffix")
+        self.stops = {c: self._ids(c)[0] for c in ".," if len(self._ids(c)) == 1 and all(self._ids(a + c) == self._ids(a) + self._ids(c) for a in ("ab", "é", "я"))}
+        settings = json.loads(vocabulary_json)
+        suffix = settings["model"].get("end_of_word_suffix")
         self.ends_word = np.zeros(1 << 16, dtype=bool)
         for piece, i in self.tokenizer.get_vocab().items() if suffix else ():
             self.ends_word[i] = piece.endswith(suffix)
+        # Most words are in normal form already, and normalising takes longer than all the rest.
+        steps = (settings.get("normalizer") or {}).get("normalizers") or [settings.get("normalizer")]
+        self.keeps_lower = all(n is None or n["type"] in ("NFC", "Lowercase") or n.get("pattern") == {"Regex": r"\s+"} and n["content"] == " " for n in steps)
+        self.unnormalised = Tokenizer.from_str(json.dumps(settings | {"normalizer": None, "truncation": None, "padding": None}))
         self.words, self.lengths, self.ids = pa.array([], pa.string()), np.zeros(0, dtype=np.int64), np.zeros(0, dtype="<u2")
 
     def _ids(self, text: str) -> list[int]:
@@ -80,7 +88,7 @@ class WordIds:
         for stop, i in self.stops.items():
             ends = np.flatnonzero(pc.ends_with(words, stop).to_numpy(zero_copy_only=False))
             some = words.take(pa.array(ends))
-            whole = pc.match_substring_regex(some, f"[a-z][{stop}]$").to_numpy(zero_copy_only=False)
+            whole = pc.match_substring_regex(some, rf"\pL[{stop}]$").to_numpy(zero_copy_only=False)
             mask = np.zeros(len(words), dtype=bool)
             mask[ends[whole]] = True
             stop_ids[mask] = i
@@ -89,18 +97,22 @@ class WordIds:
 
     def learn(self, words: list[str]) -> None:
         # Purely alphabetic words have one word end each, so many can be encoded as one text.
-        plain, rest = [w for w in words if w.isalpha()], [w for w in words if not w.isalpha()]
+        normal, others, rest = [], [], []
+        for w in words:
+            kind = rest if not w.isalpha() else normal if self.keeps_lower and w == w.lower() and unicodedata.is_normalized("NFC", w) else others
+            kind.append(w)
         lengths, ids = [self.lengths], [self.ids]
-        for i in range(0, len(plain), 500):
-            part = plain[i : i + 500]
-            found = np.array(self._ids(" ".join(part)), dtype="<u2")
-            ends = np.flatnonzero(self.ends_word[found]) + 1
-            if len(ends) != len(part):
-                found, ends = self._one_by_one(part)
-            ids.append(found)
-            lengths.append(np.diff(ends, prepend=0))
+        for tokenizer, some in ((self.unnormalised, normal), (self.tokenizer, others)):
+            for i in range(0, len(some), 500):
+                part = some[i : i + 500]
+                found = np.array(tokenizer.encode_batch_fast([" ".join(part)], add_special_tokens=False)[0].ids, dtype="<u2")
+                ends = np.flatnonzero(self.ends_word[found]) + 1
+                if len(ends) != len(part):
+                    found, ends = self._one_by_one(part)
+                ids.append(found)
+                lengths.append(np.diff(ends, prepend=0))
         found, ends = self._one_by_one(rest)
-        self.words = pa.concat_arrays([self.words, pa.array(plain + rest, pa.string())])
+        self.words = pa.concat_arrays([self.words, pa.array(normal + others + rest, pa.string())])
         self.lengths, self.ids = np.concatenate([*lengths, np.diff(ends, prepend=0)]), np.concatenate([*ids, found])
 
     def _one_by_one(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -119,7 +131,7 @@ class WordIds:
         known, new = found.fill_null(-1).to_numpy().copy(), words.filter(found.is_null())
         if len(new):
             before = len(self.words)
-            self.learn(new.unique().to_pylist())
+            self.learn(new.unique().to_numpy(zero_copy_only=False).tolist())
             known[known < 0] = before + pc.index_in(new, value_set=self.words.slice(before)).to_numpy()
         ends, lengths = np.cumsum(self.lengths)[known], self.lengths[known]
         whole = lengths + (stops >= 0)
@@ -167,14 +179,25 @@ def segments(documents: DataFrame, vocabulary_json: str, end_id: int, window: in
     return documents.mapInArrow(cut, "doc_id long, start long, doc_tokens long, ids binary")
 
 
+def distinct_tokens(pieces: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """(piece, token, occurrences) in order of piece and token, for consecutive groups of pieces."""
+    ends = np.cumsum([len(p) // 2 for p in pieces])
+    cuts = np.union1d(np.flatnonzero(np.diff(ends // GROUP_TOKENS)) + 1, np.arange(1 << 16, len(pieces), 1 << 16)).astype(int)
+    for a, b in zip([0, *cuts], [*cuts, len(pieces)], strict=True):
+        owners = np.repeat(np.arange(b - a, dtype=np.uint32), np.diff(ends[a:b], prepend=ends[a - 1] if a else 0))
+        keys = np.sort(owners << 16 | np.frombuffer(b"".join(pieces[a:b]), dtype="<u2"))
+        first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+        yield a + (keys[first] >> 16).astype(np.int64), (keys[first] & 0xFFFF).astype(np.int64), np.diff(first, append=len(keys))
+
+
 def document_frequencies(pieces: DataFrame, size: int) -> tuple[np.ndarray, int]:
     """For each token id the number of pieces that hold it, and the number of pieces."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen, rows = np.zeros(size, dtype=np.int64), 0
         for batch in batches:
-            for ids in batch["ids"]:
-                seen[np.unique(np.frombuffer(ids, dtype="<u2"))] += 1
+            for _, tokens, _ in distinct_tokens(batch["ids"].tolist()) if len(batch) else ():
+                seen += np.bincount(tokens, minlength=size)
             rows += len(batch)
         ids = np.flatnonzero(seen)
         yield pd.DataFrame({"id": np.append(ids, -1), "df": np.append(seen[ids], rows)})
@@ -185,42 +208,56 @@ def document_frequencies(pieces: DataFrame, size: int) -> tuple[np.ndarray, int]
     return df[:-1], int(df[-1])
 
 
-def likeness_key(ids: np.ndarray, idf: np.ndarray, luck: np.ndarray) -> int:
-    """The tokens that a text draws, one for each column of ``luck``, as one number.
+def likeness_keys(pieces: list[bytes], idf: np.ndarray, luck: np.ndarray) -> np.ndarray:
+    """For each piece the tokens that it draws, one for each column of ``luck``, as one number.
 
     ``luck`` has a row of exponentially distributed numbers for every token.  The token with
     the smallest one for its weight is drawn.
     """
-    ids = np.sort(ids)
-    first = np.flatnonzero(np.append(True, ids[1:] != ids[:-1]))
-    tokens, counts = ids[first], np.diff(first, append=len(ids))
-    drawn = (luck[tokens] / (idf[tokens] * (1 + np.log(counts)))[:, None]).argmin(axis=0)
-    key = 0
-    for token in tokens[drawn].tolist():
-        key = key << 16 | token
-    return key
+    keys = np.zeros(len(pieces), dtype=np.int64)
+    for owners, tokens, counts in distinct_tokens(pieces) if len(pieces) else ():
+        weights = idf[tokens] * (1 + np.log(counts))
+        starts = np.flatnonzero(np.diff(owners, prepend=-1))
+        lengths = np.diff(starts, append=len(owners))
+        for column in luck.T:
+            chances = column[tokens] / weights
+            best = np.flatnonzero(chances == np.repeat(np.minimum.reduceat(chances, starts), lengths))
+            best = best[np.flatnonzero(np.diff(owners[best], prepend=-1))]  # the first of equals
+            keys[owners[best]] = keys[owners[best]] << 16 | tokens[best]
+    return keys
+
+
+def spread(likeness: np.ndarray, pieces: np.ndarray) -> np.ndarray:
+    """The likeness with 15 bits of the piece's number, so that pieces of one likeness can be parted."""
+    return likeness << 15 | (pieces.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(49)).astype(np.int64)
 
 
 class Bm25Index:
     """Inverted index of one shard: for each token id the documents that hold it, with their BM25 weights."""
 
     def __init__(self, documents: list[np.ndarray], idf: np.ndarray, mean_length: float):
-        counted = [np.unique(d, return_counts=True) for d in documents]
-        self.terms = [t for t, _ in counted]
-        holders = np.repeat(np.arange(len(documents)), [len(t) for t in self.terms])
-        tf = np.concatenate([c for _, c in counted]).astype(np.float64)
+        found = list(distinct_tokens([d.tobytes() for d in documents]))
+        holders, terms, tf = (np.concatenate(column) for column in zip(*found, strict=True))
+        self.listed = len(documents)
+        self.terms = np.split(terms, np.searchsorted(holders, np.arange(1, len(documents))))
         norm = K1 * (1 - B + B * np.array([len(d) for d in documents]) / mean_length)
-        terms = np.concatenate(self.terms)
         weights = idf[terms] * tf * (K1 + 1) / (tf + norm[holders])
         order = np.argsort(terms, kind="stable")
         self.holders, self.weights = holders[order], weights[order]
         self.starts = np.searchsorted(terms[order], np.arange(len(idf) + 1))
 
+    def forget(self, unused: np.ndarray) -> None:
+        """Leave the used documents out of the lists."""
+        kept = unused[self.holders]
+        self.holders, self.weights = self.holders[kept], self.weights[kept]
+        self.starts, self.listed = np.append(0, np.cumsum(kept))[self.starts], unused.sum()
+
     def ranked(self, seed: int, unused: np.ndarray) -> np.ndarray:
         """The unused documents, most similar to the seed first; ties keep their order."""
-        low, high = self.starts[self.terms[seed]], self.starts[self.terms[seed].astype(np.int64) + 1]
-        lengths = high - low
-        at = np.repeat(low - np.append(0, np.cumsum(lengths)[:-1]), lengths) + np.arange(lengths.sum())
+        if unused.sum() < 0.9 * self.listed:
+            self.forget(unused)
+        low, high = self.starts[self.terms[seed]], self.starts[self.terms[seed] + 1]
+        at = ranges(low, high)
         scores = np.bincount(self.holders[at], weights=self.weights[at], minlength=len(unused))
         left = np.flatnonzero(unused)
         return left[np.argsort(-scores[left], kind="stable")]
@@ -287,7 +324,7 @@ def pack(documents: DataFrame, tokenizer: str | None = None, end_id: int = 2, wi
     idf = np.log(1 + (count - df + 0.5) / (df + 0.5))
     tokens = pieces.where(~full).agg(F.sum(F.length("ids") / 2).alias("tokens"), F.count("*").alias("rows")).first()
     mean_length = (tokens["tokens"] or 1) / max(1, tokens["rows"])
-    ranges = int((tokens["tokens"] or 0) // (2 * shard_tokens)) + 1
+    shards = int((tokens["tokens"] or 0) // (2 * shard_tokens)) + 1
     # A token of one text only brings nothing together.
     shared = np.where(df > 1, idf, 1e-9)
     luck = np.random.default_rng(0).exponential(size=(size, DRAWS))
@@ -297,9 +334,16 @@ def pack(documents: DataFrame, tokenizer: str | None = None, end_id: int = 2, wi
             crc = [crc32(np.frombuffer(i, dtype="<u2").astype("<u4").tobytes()) for i in p["ids"]]
             yield p[["doc_id", "start", "doc_tokens"]].assign(length=window, ids_crc32=crc, sequence_id=2 * p["piece"], offset=0)
 
-    @F.pandas_udf("long")
-    def likeness(ids: pd.Series) -> pd.Series:
-        return ids.map(lambda i: likeness_key(np.frombuffer(i, dtype="<u2"), shared, luck)).astype("int64")
+    def placed(borders: np.ndarray):
+        """A function of a piece's ids and number: its likeness, and in which range between the borders it lies."""
+
+        @F.pandas_udf("likeness long, range int")
+        def place(ids: pd.Series, piece: pd.Series) -> pd.DataFrame:
+            likeness = likeness_keys(ids.tolist(), shared, luck)
+            found = np.searchsorted(borders, spread(likeness, piece.to_numpy()), side="right")
+            return pd.DataFrame({"likeness": likeness, "range": found.astype(np.int32)})
+
+        return place("ids", "piece")
 
     def packed(shard: pd.DataFrame, first_name: int) -> pd.DataFrame:
         documents = [np.frombuffer(i, dtype="<u2") for i in shard["ids"]]
@@ -337,6 +381,12 @@ def pack(documents: DataFrame, tokenizer: str | None = None, end_id: int = 2, wi
         if waiting:
             yield packed(pd.concat(waiting, ignore_index=True), name)
 
-    order = ["likeness", "piece"]
-    rests = pieces.where(~full).withColumn("likeness", likeness("ids")).repartitionByRange(ranges, *order).sortWithinPartitions(*order)
+    # Ranges of about equal size, by a sample: Spark's own range partitioning would compute every likeness twice.
+    rests, borders = pieces.where(~full), np.zeros(0, dtype=np.int64)
+    if shards > 1:
+        one_in = max(1, tokens["rows"] // (SAMPLED * shards))
+        sample = rests.where(F.pmod(F.xxhash64("piece"), F.lit(one_in)) == 0).select("piece", placed(borders).alias("place")).select("piece", "place.likeness").toPandas()
+        borders = np.sort(spread(sample["likeness"].to_numpy(), sample["piece"].to_numpy()))
+        borders = borders[np.arange(1, shards) * len(borders) // shards] if len(borders) else borders
+    rests = rests.withColumn("place", placed(borders)).repartitionById(shards, F.col("place.range")).sortWithinPartitions("place.likeness", "piece")
     return pieces.where(full).mapInPandas(whole, PIECES).union(rests.mapInPandas(in_shards, PIECES))
