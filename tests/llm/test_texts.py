@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import tracemalloc
 from zlib import crc32
 
 import numpy as np
@@ -184,6 +185,21 @@ def test_skipping_blocks_keeps_the_nearest_examples(monkeypatch, shared, block,
         assert np.allclose(exact[near], cosines[near], atol=2e-5)
 
 
+def test_memory_of_comparing_texts_with_many_rare_terms():
+    # Made-up examples and texts: each of 200 terms is held by 240 of 1,000 examples, and every text has them all.
+    rng = np.random.default_rng(3)
+    terms = np.repeat(np.arange(200), 240)
+    holders = np.concatenate([rng.choice(1000, 240, replace=False) for _ in range(200)])
+    model = toxicity.ToxicityModel(vocabulary=pa.array([f"t{i}" for i in range(200)]), toxic=np.zeros(1000), example_ids=np.arange(1000))
+    model.index(holders, terms, np.full(len(terms), 0.07))
+    tracemalloc.start()
+    for _ in model.cosines(np.repeat(np.arange(256), 200), np.tile(np.arange(200), 256), np.full(256 * 200, 0.07), 256):
+        pass
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 64 << 20
+
+
 def test_copy_of_an_example_finds_it_by_rare_words(spark):
     rng = random.Random(13)
     # Made-up set: each toxic text has an insult of its own, so that no word alone tells the labels apart.

@@ -34,6 +34,7 @@ from vidlake.llm.words import in_groups, ranges, split_words
 PREFIX = 5
 BLOCK = 64  # examples
 TOGETHER = 256  # similar texts that are compared with the same blocks
+FEW = 8  # texts whose rare terms are added up together, as the postings of more would fill the memory
 SHARED = 250  # examples from which on a term's weights lie in the matrix
 DIGITS = 5  # of cosines that count
 LEAST_WEIGHT = 0.05  # of a term that says nothing about the label, against the most telling ones
@@ -122,13 +123,17 @@ class ToxicityModel:
         order = np.argsort(bounds.argmax(axis=1), kind="stable")
         cuts = np.searchsorted(owners, np.arange(count + 1))
         for part in np.split(order, range(TOGETHER, count, TOGETHER)):
-            entries = ranges(cuts[part], cuts[part + 1])
-            row = np.repeat(np.arange(len(part)), cuts[part + 1] - cuts[part])
-            a, b = self.postings_of[terms[entries]], self.postings_of[terms[entries] + 1]
-            postings = ranges(a, b)
-            places = np.repeat(row, b - a) * size + self.holders[postings]
-            rare = np.bincount(places, weights=self.values[postings] * np.repeat(weights[entries], b - a), minlength=len(part) * size)
-            rare = rare.reshape(len(part), blocks, block).astype(np.float64)  # whole numbers, if there are no postings
+            rare = np.zeros((len(part), size))
+            for first in range(0, len(part), FEW):
+                few = part[first : first + FEW]
+                entries = ranges(cuts[few], cuts[few + 1])
+                row = np.repeat(np.arange(len(few)), cuts[few + 1] - cuts[few])
+                a, b = self.postings_of[terms[entries]], self.postings_of[terms[entries] + 1]
+                postings = ranges(a, b)
+                places = np.repeat(row, b - a) * size + self.holders[postings]
+                found = np.bincount(places, weights=self.values[postings] * np.repeat(weights[entries], b - a), minlength=len(few) * size)
+                rare[first : first + FEW] = found.reshape(len(few), size)
+            rare = rare.reshape(len(part), blocks, block)
             bound = bounds[part] + rare.max(axis=2)
             cosines, least = np.zeros_like(rare), np.zeros(len(part))
             promising = np.zeros(blocks, dtype=bool)
