@@ -148,6 +148,18 @@ def test_language_rejects_gibberish_and_learns_from_copied_texts(spark):
     assert nothing.accepts("words") and not nothing.accepts("12 !") and not nothing.accepts(None)
 
 
+def test_language_examples_stay_on_the_executors(spark):
+    # Made-up texts of random letters, so that each has thousands of features.
+    rng = random.Random(5)
+    rows = [("".join(map(chr, rng.choices(range(0x4E00, 0x9000), k=4000))), "ab"[i % 2]) for i in range(300)]
+    texts = spark.createDataFrame(rows, "text string, lang string")
+    tracemalloc.start()
+    assert language.train(texts).languages == ["a", "b"]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 6 << 20
+
+
 def test_toxicity_of_held_out_texts_and_exact_neighbours(spark):
     rng = random.Random(7)
     # "grumbleworth" and "snarkle" stand for insults in this made-up set.

@@ -21,7 +21,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while True:
         both = edges.union(edges.select("b", "a").toDF("a", "b"))
         smallest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
-        edges = _down(both.where("b > a").join(smallest, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).union(smallest))
+        # Stored after each half: one plan for both would read the edges 26 times, which takes the driver much memory.
+        edges = stored(_down(both.where("b > a").join(smallest, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).union(smallest)), "edges")
         smallest = edges.groupBy("a").agg(F.min("b").alias("m"))
         edges = _down(edges.join(smallest, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).union(smallest))
         edges = stored(edges, "edges")

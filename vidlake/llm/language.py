@@ -9,7 +9,8 @@ probabilities.  Whole texts are read, whatever their length.
 Learning gathers two things: the document frequency of every feature over all
 training texts (summed on the executors, at most ``FEATURES`` numbers reach
 the driver), and a bounded sample of about ``examples`` labelled texts, spread
-evenly over the languages, as feature vectors.
+evenly over the languages, as feature vectors.  One executor learns from the
+sample; only the weights reach the driver.
 """
 
 from collections.abc import Iterator
@@ -115,21 +116,20 @@ def inverse_document_frequency(texts: DataFrame) -> np.ndarray:
         ids = np.flatnonzero(seen)
         yield pd.DataFrame({"feature": np.append(ids, -1), "df": np.append(seen[ids], documents)})
 
-    totals = texts.mapInPandas(count, "feature int, df long").groupBy("feature").agg(F.sum("df").alias("df")).toPandas()
+    totals = texts.mapInPandas(count, "feature int, df long").groupBy("feature").agg(F.sum("df").alias("df")).toArrow()
     df = np.zeros(FEATURES + 1)
-    df[totals["feature"]] = totals["df"]  # the number of documents stands last, at -1
+    df[totals["feature"].to_numpy()] = totals["df"].to_numpy()  # the number of documents stands last, at -1
     return np.log((1 + df[-1]) / (1 + df[:-1])) + 1.0
 
 
-def sample_examples(labelled: DataFrame, examples: int) -> pa.Table:
+def sample_examples(labelled: DataFrame, examples: int) -> DataFrame | None:
     """About ``examples`` distinct (text, lang) rows as features, the same number
     of each language where there are enough; which ones depends on a hash only.
-
-    They stay in Arrow's memory: as Python lists they would take ten times as much."""
+    None without any row."""
     distinct = labelled.select("lang", F.xxhash64("text")).distinct()  # copies are picked together, as one
     sizes = distinct.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(examples).collect()
     if not sizes:
-        return pa.table({"pick": [], "lang": [], "ids": [], "counts": []})
+        return None
     share = examples / len(sizes)
     rates = F.create_map(*[F.lit(v) for r in sizes for v in (r["lang"], min(1.0, share / r["count"]))])
     pick = F.xxhash64("text", "lang")
@@ -141,7 +141,7 @@ def sample_examples(labelled: DataFrame, examples: int) -> pa.Table:
     # 53 bits of the hash are exact as a double, so however small a rate is, the sample keeps its size.
     picked = labelled.where(F.shiftrightunsigned(pick, 11) < rates[F.col("lang")] * float(1 << 53))
     vectors = picked.select(pick.alias("pick"), "lang", features("text").alias("f"))
-    return vectors.select("pick", "lang", "f.*").dropDuplicates(["pick"]).toArrow().sort_by("pick")
+    return vectors.select("pick", "lang", "f.*").dropDuplicates(["pick"])
 
 
 def list_items(column: pa.ChunkedArray) -> list[np.ndarray]:
@@ -166,11 +166,29 @@ def train(
     and ``l2`` weigh the elastic-net penalty.
     """
     labelled = documents.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("text IS NOT NULL AND lang IS NOT NULL")
-    rows = sample_examples(labelled, examples)
-    model = LanguageModel(sorted(set(rows["lang"].to_pylist())), np.ones(FEATURES))
-    if not model.languages:
-        return model
-    model.idf = inverse_document_frequency(labelled.select("text"))
+    sample = sample_examples(labelled, examples)
+    if sample is None:
+        return LanguageModel([], np.ones(FEATURES))
+    idf = inverse_document_frequency(labelled.select("text"))
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batches = [b for b in batches if b.num_rows]
+        if batches:
+            # They stay in Arrow's memory: as Python lists they would take ten times as much.
+            model = fit(pa.Table.from_batches(batches).sort_by("pick"), idf, epochs, alpha, l1, l2)
+            rows = [(name, w.tobytes(), model.temperature, model.least_score) for name, w in zip(model.languages, model.weights.T, strict=True)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], ["lang", "weights", "temperature", "least_score"])
+
+    learned = sample.coalesce(1).mapInArrow(learn, "lang string, weights binary, temperature double, least_score double").collect()
+    if not learned:
+        return LanguageModel([], np.ones(FEATURES))
+    weights = np.stack([np.frombuffer(r["weights"], dtype=np.float32) for r in learned], axis=1)
+    return LanguageModel([r["lang"] for r in learned], idf, weights, learned[0]["temperature"], learned[0]["least_score"])
+
+
+def fit(rows: pa.Table, idf: np.ndarray, epochs: int, alpha: float, l1: float, l2: float) -> LanguageModel:
+    """Learn from examples (lang, ids, counts) in the order of their rows."""
+    model = LanguageModel(sorted(set(rows["lang"].to_pylist())), idf)
     ids = list_items(rows["ids"])
     vectors = [model.vector(i, c).astype(np.float32) for i, c in zip(ids, list_items(rows["counts"]), strict=True)]
     labels = [model.languages.index(x) for x in rows["lang"].to_pylist()]

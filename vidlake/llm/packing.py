@@ -36,6 +36,7 @@ from vidlake.llm.stored import stored
 from vidlake.llm.words import in_groups, ranges, split_words
 
 WINDOW = 4096
+IDS = 1 << 16  # most that a vocabulary may have
 SHARD_TOKENS = 1 << 19
 CACHED_WORDS = 1_000_000
 GROUP_BYTES = 8 << 20  # of text whose distinct words are looked up together
@@ -58,7 +59,7 @@ class WordIds:
         self.tokenizer = Tokenizer.from_str(vocabulary_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        if self.tokenizer.get_vocab_size() > 1 << 16:
+        if self.tokenizer.get_vocab_size() > IDS:
             raise ValueError("the vocabulary has more than 65,536 ids")
         self.special = [t.content.lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.folds_case = self._ids("ABC") == self._ids("abc")
@@ -66,7 +67,7 @@ class WordIds:
         self.stops = {c: self._ids(c)[0] for c in ".," if len(self._ids(c)) == 1 and all(self._ids(a + c) == self._ids(a) + self._ids(c) for a in ("ab", "é", "я"))}
         settings = json.loads(vocabulary_json)
         suffix = settings["model"].get("end_of_word_suffix")
-        self.ends_word = np.zeros(1 << 16, dtype=bool)
+        self.ends_word = np.zeros(IDS, dtype=bool)
         for piece, i in self.tokenizer.get_vocab().items() if suffix else ():
             self.ends_word[i] = piece.endswith(suffix)
         # Most words are in normal form already, and normalising takes longer than all the rest.
@@ -202,9 +203,9 @@ def document_frequencies(pieces: DataFrame, size: int) -> tuple[np.ndarray, int]
         ids = np.flatnonzero(seen)
         yield pd.DataFrame({"id": np.append(ids, -1), "df": np.append(seen[ids], rows)})
 
-    totals = pieces.select("ids").mapInPandas(count, "id int, df long").groupBy("id").agg(F.sum("df").alias("df")).toPandas()
+    totals = pieces.select("ids").mapInPandas(count, "id int, df long").groupBy("id").agg(F.sum("df").alias("df")).toArrow()
     df = np.zeros(size + 1, dtype=np.int64)
-    df[totals["id"]] = totals["df"]
+    df[totals["id"].to_numpy()] = totals["df"].to_numpy()
     return df[:-1], int(df[-1])
 
 
@@ -315,19 +316,18 @@ def pack(documents: DataFrame, tokenizer: str | None = None, end_id: int = 2, wi
     """
     with open(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
         vocabulary = f.read()
-    size = max(Tokenizer.from_str(vocabulary).get_vocab_size(), end_id + 1)
     documents = documents.select(F.col("doc_id").cast("long"), "text")
     pieces = stored(segments(documents, vocabulary, end_id, window).withColumn("piece", F.monotonically_increasing_id()), "segments")
     full = F.length("ids") == 2 * window
 
-    df, count = document_frequencies(pieces, size)
+    df, count = document_frequencies(pieces, IDS)
     idf = np.log(1 + (count - df + 0.5) / (df + 0.5))
     tokens = pieces.where(~full).agg(F.sum(F.length("ids") / 2).alias("tokens"), F.count("*").alias("rows")).first()
     mean_length = (tokens["tokens"] or 1) / max(1, tokens["rows"])
     shards = int((tokens["tokens"] or 0) // (2 * shard_tokens)) + 1
     # A token of one text only brings nothing together.
     shared = np.where(df > 1, idf, 1e-9)
-    luck = np.random.default_rng(0).exponential(size=(size, DRAWS))
+    luck = np.random.default_rng(0).exponential(size=(IDS, DRAWS))
 
     def whole(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for p in batches:
@@ -385,7 +385,7 @@ def pack(documents: DataFrame, tokenizer: str | None = None, end_id: int = 2, wi
     rests, borders = pieces.where(~full), np.zeros(0, dtype=np.int64)
     if shards > 1:
         one_in = max(1, tokens["rows"] // (SAMPLED * shards))
-        sample = rests.where(F.pmod(F.xxhash64("piece"), F.lit(one_in)) == 0).select("piece", placed(borders).alias("place")).select("piece", "place.likeness").toPandas()
+        sample = rests.where(F.pmod(F.xxhash64("piece"), F.lit(one_in)) == 0).select("piece", placed(borders).alias("place")).select("piece", "place.likeness").toArrow()
         borders = np.sort(spread(sample["likeness"].to_numpy(), sample["piece"].to_numpy()))
         borders = borders[np.arange(1, shards) * len(borders) // shards] if len(borders) else borders
     rests = rests.withColumn("place", placed(borders)).repartitionById(shards, F.col("place.range")).sortWithinPartitions("place.likeness", "piece")

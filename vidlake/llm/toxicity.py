@@ -25,6 +25,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -182,21 +183,20 @@ class ToxicityModel:
 
 @dataclass
 class TrainedModel:
-    """A model as the driver holds it: packed by the executor that built it, and its calibration."""
+    """A model as the driver holds it: shared as the executor that built it packed it, and its calibration."""
 
-    packed: bytes
+    packed: Broadcast
     curve: tuple[float, float] = (1.0, 0.0)
 
     def load(self) -> ToxicityModel:
-        return replace(pickle.loads(zlib.decompress(self.packed)), curve=self.curve)
+        return replace(pickle.loads(zlib.decompress(self.packed.value)), curve=self.curve)
 
     def column(self, text: Column) -> Column:
         """struct(score, evidence) of a column of texts.  Texts without a known term get the base rate."""
-        shared = _context().broadcast(self)
 
         @F.arrow_udf("score double, evidence array<long>")
         def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            model = shared.value.load()
+            model = self.load()
             for texts in batches:
                 yield pa.concat_arrays([model.score(group) for group in in_groups(texts, GROUP_BYTES, 1024)] or [model.score(texts)])
 
@@ -321,7 +321,7 @@ def train(documents: DataFrame, labels: DataFrame, per_label: int = 2500, neighb
     texts = stored(with_copies_marked(texts), "toxicity-examples")
     sizes = {0: 0, 1: 0} | {r["toxic"]: r["count"] for r in texts.groupBy("toxic").count().collect()}
     if not all(sizes.values()):
-        return TrainedModel(packed(model))
+        return TrainedModel(_context().broadcast(packed(model)))
     standing = np.array([known[0] / sizes[0], known[1] / sizes[1]])  # labelled documents behind an example, by label
     terms = terms_of_examples(texts)
     df, documents_seen = document_frequencies(documents.select("text"), terms.select("terms").toArrow()["terms"].combine_chunks().values)
@@ -336,7 +336,7 @@ def train(documents: DataFrame, labels: DataFrame, per_label: int = 2500, neighb
 
     # In small parts, as the driver's JVM would copy one large value several times.
     parts = terms.mapInArrow(build, "part int, packed binary").toArrow().sort_by("part")
-    trained = TrainedModel(b"".join(parts["packed"].to_pylist()))
+    trained = TrainedModel(_context().broadcast(b"".join(parts["packed"].to_pylist())))
     votes = votes_of_examples(texts, trained)
     toxic = votes["toxic"].to_numpy(dtype=int)
     weight = standing[toxic] / votes.groupby("copy")["copy"].transform("size").to_numpy()
@@ -362,11 +362,10 @@ def index_examples(model: ToxicityModel, row: pa.RecordBatch, df: np.ndarray, do
 
 def votes_of_examples(examples: DataFrame, model: TrainedModel) -> pd.DataFrame:
     """(toxic, copy, vote) of every example with a term, by the others that aren't its copies."""
-    shared = _context().broadcast(model)
 
     @F.arrow_udf("double")
     def vote(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        index = shared.value.load()
+        index = model.load()
         for texts, copies in batches:
             yield pa.array([v and v[0] for v in index.votes(texts, copies.to_numpy())], pa.float64())
 
